@@ -44,23 +44,11 @@ def parse_amount(text: Column) -> Column:
 def parse_invoice_date(text: Column) -> Column:
     """The typed date, or NULL unless it is a real ``YYYY-MM-DD`` or ``DD/MM/YYYY`` date."""
     return (
-        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-        .when(text.rlike(DMY_DATE_PATTERN), F.try_to_date(text, F.lit("dd/MM/yyyy")))
+        F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(text.rlike(DMY_DATE_PATTERN), F.try_to_date(text, "dd/MM/yyyy"))
     )
 
 
-def _fold(value: str | None) -> str | None:
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value.casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-
-
-@F.pandas_udf(T.StringType())
-def _fold_udf(values: pd.Series) -> pd.Series:
-    return values.map(_fold)
-
-
 def with_email_key(df: DataFrame, column: str = "email", out: str = "email_key") -> DataFrame:
     """Add the email compared without case or accents.
 
@@ -69,7 +57,17 @@ def with_email_key(df: DataFrame, column: str = "email", out: str = "email_key")
     addresses, nearly all of them, are folded JVM-side with ``lower``; only
     the others go through an Arrow-batched Python function.
     """
+    def fold(value: str | None) -> str | None:
+        if value is None:
+            return None
+        decomposed = unicodedata.normalize("NFD", value.casefold())
+        return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+
+    def fold_batch(values: pd.Series) -> pd.Series:
+        return values.map(fold)
+
+    fold_udf = F.pandas_udf(fold_batch, T.StringType())
     ascii_only = F.col(column).rlike(r"^[\x00-\x7F]*$")
     plain = df.where(ascii_only).withColumn(out, F.lower(F.col(column)))
-    other = df.where(~ascii_only).withColumn(out, _fold_udf(F.col(column)))
+    other = df.where(~ascii_only).withColumn(out, fold_udf(F.col(column)))
     return plain.unionByName(other)
