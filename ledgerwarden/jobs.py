@@ -515,3 +515,83 @@ def reports_to_reissue(spark: SparkSession, tables: str) -> DataFrame:
     _, first = _intake_inputs(spark, tables)
     accepted = screen(first, read_table(spark, tables, "live_clients")).where(F.col("reason").isNull())
     return late_invoices(accepted)
+
+
+# Streaming intake
+
+
+def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) -> str:
+    from ledgerwarden.streaming.intake import read_feed, stream_ingest
+
+    base = _out(spark, out_dir, "intake-stream")
+    state = read_state(spark, tables)
+    query = stream_ingest(
+        spark,
+        read_feed(spark, tables),
+        state.live_clients,
+        state.live_invoices,
+        state.archived_invoices,
+        base,
+        f"{base}/_checkpoint",
+    )
+    query.awaitTermination()
+    return base
+
+
+def stream_ingest_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Read the intake feed in ``tables`` as a stream until it is drained; return what it accepted."""
+    from ledgerwarden.streaming.intake import accepted_so_far
+
+    base = _run_intake_stream(spark, tables, out_dir)
+    return accepted_so_far(spark, base).select("intake_id", "invoice_id", "client_id", "amount", "invoice_date")
+
+
+def stream_monthly_revenue(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly revenue of both tiers kept current with the invoices the intake stream accepts."""
+    from ledgerwarden.streaming.intake import revenue_with_stream, streamed_totals
+
+    base = _run_intake_stream(spark, tables, out_dir)
+    return revenue_with_stream(
+        read_table(spark, tables, "live_invoices"),
+        read_table(spark, tables, "archived_invoices"),
+        streamed_totals(spark, base),
+    )
+
+
+# Approximate statistics and models
+
+
+def approx_active_identities_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct paying clients per month over both tiers."""
+    from ledgerwarden.plans.analytics import active_identities_per_month
+
+    return active_identities_per_month(read_state(spark, tables))
+
+
+def approx_amount_quantiles_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice amounts per year."""
+    from ledgerwarden.plans.analytics import amount_quantiles_per_year
+
+    return amount_quantiles_per_year(read_state(spark, tables))
+
+
+def approx_inactivity_quantiles(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Approximate spread of days since the last invoice among live clients."""
+    from ledgerwarden.plans.analytics import inactivity_quantiles
+
+    return inactivity_quantiles(read_state(spark, tables), as_of)
+
+
+def lapse_risk_model(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Each live client's probability of lapsing into the archive within a year."""
+    from ledgerwarden.plans.analytics import lapse_risk
+
+    scores, _ = lapse_risk(read_state(spark, tables), as_of)
+    return scores
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables: str, as_of: str = AS_OF, horizon: int = 6) -> DataFrame:
+    """Revenue forecast for the ``horizon`` months starting with the month of ``as_of``."""
+    from ledgerwarden.plans.analytics import forecast_revenue
+
+    return forecast_revenue(read_state(spark, tables), as_of, horizon)
