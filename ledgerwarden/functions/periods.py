@@ -108,7 +108,7 @@ def from_args(args: list[str] | tuple[str, ...], as_of: str | _dt.date) -> Perio
 # Column versions, for validating stored requests in bulk.
 
 def _month_ok(month_digits: Column) -> Column:
-    return month_digits.cast("int").between(1, 12)
+    return month_digits.try_cast("int").between(1, 12)
 
 
 def request_rejection(args: Column) -> Column:
@@ -119,9 +119,9 @@ def request_rejection(args: Column) -> Column:
     taken exactly as stored, without trimming.
     """
     n = F.size(args)
-    one, two = F.element_at(args, 1), F.element_at(args, 2)
-    one_shape = one.rlike(r"^[0-9]{6}$")
-    range_shape = one.rlike(r"^[0-9]{4}-[0-9]{2}$") & two.rlike(r"^[0-9]{4}-[0-9]{2}$")
+    one, two = F.try_element_at(args, F.lit(1)), F.try_element_at(args, F.lit(2))
+    one_shape = one.rlike(r"^[0-9]{6}\z")
+    range_shape = one.rlike(r"^[0-9]{4}-[0-9]{2}\z") & two.rlike(r"^[0-9]{4}-[0-9]{2}\z")
     return (
         F.when(n >= 3, F.lit("argument_count"))
         .when((n == 1) & ~F.coalesce(one_shape, F.lit(False)), F.lit("format"))
@@ -137,7 +137,7 @@ def request_rejection(args: Column) -> Column:
 def request_first_day(args: Column, run_date: Column) -> Column:
     """First day of a valid request's period."""
     n = F.size(args)
-    one = F.element_at(args, 1)
+    one = F.try_element_at(args, F.lit(1))
     return (
         F.when(n == 0, F.add_months(F.trunc(run_date, "MM"), -1))
         .when(n == 1, F.to_date(F.concat(F.substring(one, 1, 4), F.lit("-"), F.substring(one, 5, 2), F.lit("-01"))))
@@ -148,7 +148,7 @@ def request_first_day(args: Column, run_date: Column) -> Column:
 def request_last_day(args: Column, run_date: Column) -> Column:
     """Last day of a valid request's period."""
     n = F.size(args)
-    two = F.element_at(args, 2)
+    two = F.try_element_at(args, F.lit(2))
     return (
         F.when(n == 0, F.date_sub(F.trunc(run_date, "MM"), 1))
         .when(n == 1, F.last_day(request_first_day(args, run_date)))

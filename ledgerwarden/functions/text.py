@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Canonical lower- or upper-case UUID text: 8-4-4-4-12 hexadecimal digits.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Typed amounts: optional minus, digits, then a point or a comma and one or
 # two decimals, once the blank, no-break and narrow no-break spaces are gone.
-AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?\z"
 AMOUNT_SPACES = r"[\x{0020}\x{00A0}\x{202F}]"
 AMOUNT_LIMIT = 100_000_000
 
 # Typed invoice dates: ISO or day/month/year.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DMY_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DMY_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def random_uuid() -> Column:
@@ -67,7 +67,7 @@ def with_email_key(df: DataFrame, column: str = "email", out: str = "email_key")
         return values.map(fold)
 
     fold_udf = F.pandas_udf(fold_batch, T.StringType())
-    ascii_only = F.col(column).rlike(r"^[\x00-\x7F]*$")
+    ascii_only = F.col(column).rlike(r"^[\x00-\x7F]*\z")
     plain = df.where(ascii_only).withColumn(out, F.lower(F.col(column)))
     other = df.where(~ascii_only).withColumn(out, fold_udf(F.col(column)))
     return plain.unionByName(other)

@@ -747,3 +747,41 @@ def upcoming_archival(
             F.coalesce("invoices_expiring", F.lit(0)).cast("long").alias("invoices_expiring"),
         )
     )
+
+
+def rule_counts(state: State, as_of: str | _dt.date, policy: Policy = Policy()) -> DataFrame:
+    """One row counting what the retention rules at ``as_of`` would do to ``state``.
+
+    ``clients, invoices`` (distinct live rows), ``lapsed_clients`` (inactive
+    with a dated invoice), ``never_invoiced`` (inactive without one),
+    ``invoices_inactive``, ``invoices_expired``, ``expired_owners``,
+    ``invoices_live_after`` and ``total_revenue`` (exact sum of the live
+    amounts). Nothing is written.
+    """
+    activity, _, planned = retention_changes(state, as_of, policy)
+    client_counts = activity.agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count(F.when(F.col("inactive") & F.col("last_invoice_date").isNotNull(), 1)).alias("lapsed_clients"),
+        F.count(F.when(F.col("inactive") & F.col("last_invoice_date").isNull(), 1)).alias("never_invoiced"),
+    )
+    invoice_counts = planned.agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count(F.when(F.col("fate") == "inactive", 1)).alias("invoices_inactive"),
+        F.count(F.when(F.col("fate") == "expired", 1)).alias("invoices_expired"),
+        F.count_distinct(F.when(F.col("fate") == "expired", F.col("client_id"))).alias("expired_owners"),
+        F.count(F.when(F.col("fate") == "live", 1)).alias("invoices_live_after"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.MONEY_SUM).alias("total_revenue"),
+    )
+    columns = [
+        "clients",
+        "invoices",
+        "lapsed_clients",
+        "never_invoiced",
+        "invoices_inactive",
+        "invoices_expired",
+        "expired_owners",
+        "invoices_live_after",
+        "total_revenue",
+    ]
+    combined = client_counts.unionByName(invoice_counts, allowMissingColumns=True)
+    return combined.agg(*[F.max(c).alias(c) for c in columns])
