@@ -235,7 +235,7 @@ def retain(
             "archived_invoices": state.archived_invoices.unionByName(moved),
         }
         if policy.inactive_years is not None:
-            inactive_ids = activity.where("inactive").select("client_id")
+            inactive_ids = subject_map.where(F.col("reason") == "inactive").select("client_id")
             tables["live_clients"] = state.live_clients.join(inactive_ids, "client_id", "left_anti")
         write_state(spark, base, tables)
     finally:

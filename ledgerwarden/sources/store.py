@@ -18,17 +18,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 MANIFEST = "_tables"
 
-_MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -114,20 +106,53 @@ def store_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     return target
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step: a unique temporary name, then a rename."""
+    fs, target = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    temporary = jvm.org.apache.hadoop.fs.Path(f"{path}.{attempt_name()}.tmp")
+    stream = fs.create(temporary, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(temporary, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def write_manifest(spark: SparkSession, location: str, tables: dict[str, list[str]]) -> None:
-    """Commit a result set: the folders that make up each of its tables."""
-    rows = [(name, path) for name, paths in tables.items() for path in paths]
-    spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-        f"{location.rstrip('/')}/{MANIFEST}"
-    )
+    """Commit a result set: the folders that make up each of its tables.
+
+    The manifest is one small file, ``<location>/_tables``, with a
+    ``table<TAB>folder`` line per folder; it appears in a single rename, so a
+    reader sees either no result set or a complete one.
+    """
+    lines = [f"{name}\t{path}" for name, paths in tables.items() for path in paths]
+    if exists(spark, f"{location.rstrip('/')}/{MANIFEST}"):
+        raise FileExistsError(f"{location} already holds a committed result set")
+    _write_text(spark, f"{location.rstrip('/')}/{MANIFEST}", "\n".join(lines) + "\n")
 
 
 def read_manifest(spark: SparkSession, location: str) -> dict[str, list[str]] | None:
     """The committed manifest of a result set, or None if it has none."""
-    path = f"{location.rstrip('/')}/{MANIFEST}"
-    if not is_committed(spark, path):
+    text = _read_text(spark, f"{location.rstrip('/')}/{MANIFEST}")
+    if text is None:
         return None
     tables: dict[str, list[str]] = {}
-    for row in spark.read.schema(_MANIFEST_SCHEMA).json(path).collect():
-        tables.setdefault(row.table_name, []).append(row.path)
+    for line in text.splitlines():
+        if line.strip():
+            name, path = line.split("\t", 1)
+            tables.setdefault(name, []).append(path)
     return tables

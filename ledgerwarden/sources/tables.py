@@ -22,10 +22,12 @@ from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
 
 
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, location: str, table: str, manifest: dict[str, list[str]] | None = None
+) -> DataFrame:
     """Scan one table of a landed folder or of a result set."""
     schema = schemas.TABLES[table]
-    manifest = store.read_manifest(spark, location)
+    manifest = manifest if manifest is not None else store.read_manifest(spark, location)
     if manifest is not None:
         paths = manifest.get(table)
         if not paths:
@@ -36,7 +38,8 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def read_state(spark: SparkSession, location: str) -> State:
     """The four tables of both tiers at ``location``."""
-    return State(**{name: read_table(spark, location, name) for name in schemas.STATE_TABLES})
+    manifest = store.read_manifest(spark, location)
+    return State(**{name: read_table(spark, location, name, manifest) for name in schemas.STATE_TABLES})
 
 
 def table_paths(spark: SparkSession, location: str, table: str) -> list[str]:
