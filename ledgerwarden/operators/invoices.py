@@ -56,6 +56,20 @@ def live_not_archived(live_invoices: DataFrame, archived_invoices: DataFrame) ->
     )
 
 
+def ids_in_range_of(archived_invoices: DataFrame, live: DataFrame) -> DataFrame:
+    """Archived ids within the smallest and largest id of ``live``.
+
+    Only those can cancel a live invoice of ``live``. The bounds are two
+    numbers from a filtered scan; as literals they reach the archive's scan,
+    whose Parquet statistics then skip the row groups outside them.
+    """
+    low, high = live.agg(F.min("invoice_id"), F.max("invoice_id")).first()
+    ids = archived_invoices.select("invoice_id")
+    if low is None:
+        return ids.where(F.lit(False))
+    return ids.where(F.col("invoice_id").between(F.lit(low), F.lit(high)))
+
+
 def all_invoices(
     live_invoices: DataFrame,
     archived_invoices: DataFrame,
@@ -65,16 +79,19 @@ def all_invoices(
 
     Columns: invoice_id, tier ('live' or 'archived'), invoice_date, amount.
     Distinct invoices with equal date and amount stay separate rows. With a
-    period, both tiers are filtered at their scans; the anti-join still uses
-    every archived id, so a live copy whose archived twin lies outside the
-    period does not come back.
+    period, both tiers are filtered at their scans; the anti-join uses every
+    archived id in the id range of the period's live invoices, whatever the
+    archived copy's date, so a live copy whose archived twin is dated outside
+    the period does not come back.
     """
     live = live_invoices.select("invoice_id", "invoice_date", "amount")
     archived = archived_invoices.select("invoice_id", "invoice_date", "amount")
+    archived_ids = archived_invoices
     if period is not None:
         live = in_period(live, period)
         archived = in_period(archived, period)
-    live = live_not_archived(live, archived_invoices).select(
+        archived_ids = ids_in_range_of(archived_invoices, live)
+    live = live_not_archived(live, archived_ids).select(
         "invoice_id", F.lit("live").alias("tier"), "invoice_date", "amount"
     )
     archived = archived.select("invoice_id", F.lit("archived").alias("tier"), "invoice_date", "amount")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -35,15 +36,14 @@ def monthly_identities(state: State) -> DataFrame:
     """``month_day, identity``: who paid in each month, once per tier.
 
     A live invoice's identity is its client; an archived invoice's is the
-    client of its pseudonym, else the pseudonym itself. Pairs are made
-    distinct per tier before the archive's pseudonyms are resolved, so a
-    very large account weighs one row per month in that join.
+    client of its pseudonym, else the pseudonym itself. Pairs may repeat;
+    the archive's pairs are made distinct before its pseudonyms are
+    resolved, so a very large account weighs one row per month in that join.
     """
     live = (
         live_not_archived(state.live_invoices, state.archived_invoices)
         .where(F.col("invoice_date").isNotNull() & F.col("client_id").isNotNull())
         .select(month_start(F.col("invoice_date")).alias("month_day"), F.col("client_id").cast("string").alias("identity"))
-        .distinct()
     )
     owners = state.archived_clients.select(F.col("anon_id").alias("_anon"), F.col("client_id").alias("_owner"))
     archived = (
@@ -62,7 +62,7 @@ def active_identities_per_month(state: State, rsd: float = 0.01) -> DataFrame:
     HyperLogLog++ with relative error ``rsd``; months whose estimate is
     small are recounted exactly over their own rows only.
     """
-    pairs = monthly_identities(state)
+    pairs = monthly_identities(state).persist(StorageLevel.MEMORY_AND_DISK)
     approx = pairs.groupBy("month_day").agg(F.approx_count_distinct("identity", rsd).alias("owners"))
     small = approx.where(F.col("owners") < EXACT_BELOW).select("month_day")
     exact = (
