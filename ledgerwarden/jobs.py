@@ -47,10 +47,17 @@ def annual_report(spark: SparkSession, tables: str, year: int | str = 2025) -> D
 # Retention
 
 
-def run_retention(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
-    """The daily retention run at ``as_of``; returns the resulting rows."""
+def run_retention(
+    spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None, share_archive: bool = False
+) -> DataFrame:
+    """The daily retention run at ``as_of``; returns the resulting rows.
+
+    ``share_archive`` makes the result reference the archive folders of
+    ``tables`` and write only the rows this run adds (keep those folders).
+    """
     state = read_state(spark, tables)
-    result = retention.retain(spark, state, as_of, _out(spark, out_dir, "retention"))
+    archive_from = tables if share_archive in (True, "true", "True", "1") else None
+    result = retention.retain(spark, state, as_of, _out(spark, out_dir, "retention"), archive_from=archive_from)
     return retention.state_rows(result)
 
 

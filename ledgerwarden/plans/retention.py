@@ -44,7 +44,7 @@ from ledgerwarden.operators.activity import is_inactive, last_activity
 from ledgerwarden.operators.invoices import distinct_invoices
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, write_state
+from ledgerwarden.sources.tables import read_state, table_paths, write_state
 
 MOVING = ("inactive", "expired")
 
@@ -202,6 +202,7 @@ def retain(
     as_of: str | _dt.date,
     out_dir: str,
     policy: Policy = Policy(),
+    archive_from: str | None = None,
 ) -> State:
     """Run retention at ``as_of`` and commit the resulting tables to ``out_dir``.
 
@@ -210,6 +211,13 @@ def retain(
     tables already committed, so it ends with the same tables. A committed
     ``out_dir`` is refused. With phase B alone the live client table is
     neither read nor written.
+
+    Archive rows never change in a run, only grow. By default both archive
+    tables are copied into ``out_dir``, so the result stands alone. With
+    ``archive_from`` (the location ``state`` was read from, a result set
+    whose archive folders are kept), the new result references those
+    folders and writes only the rows this run adds: a daily run then
+    rewrites the live tier but not the archive.
     """
     base = out_dir.rstrip("/")
     if store.read_manifest(spark, base) is not None:
@@ -229,15 +237,20 @@ def retain(
             "invoice_id", "anon_id", "amount", "invoice_date", stamp.alias("archived_at")
         )
         new_clients = subject_map.where("is_new").select("client_id", "anon_id", "archived_at")
-        tables = {
-            "live_invoices": live_invoices,
-            "archived_clients": state.archived_clients.unionByName(new_clients),
-            "archived_invoices": state.archived_invoices.unionByName(moved),
-        }
+        shared: dict[str, list[str]] = {}
+        if archive_from is None:
+            tables = {
+                "live_invoices": live_invoices,
+                "archived_clients": state.archived_clients.unionByName(new_clients),
+                "archived_invoices": state.archived_invoices.unionByName(moved),
+            }
+        else:
+            tables = {"live_invoices": live_invoices, "archived_clients": new_clients, "archived_invoices": moved}
+            shared = {name: table_paths(spark, archive_from, name) for name in ("archived_clients", "archived_invoices")}
         if policy.inactive_years is not None:
             inactive_ids = subject_map.where(F.col("reason") == "inactive").select("client_id")
             tables["live_clients"] = state.live_clients.join(inactive_ids, "client_id", "left_anti")
-        write_state(spark, base, tables)
+        write_state(spark, base, tables, extra_paths=shared)
     finally:
         classified.unpersist()
     result = read_state(spark, base)

@@ -77,8 +77,8 @@ def test_amount_text(spark):
         "123.45": Decimal("123.45"),
         "123,45": Decimal("123.45"),
         "1 234,56": Decimal("1234.56"),
-        "1 234,5": Decimal("1234.50"),
-        "1 234": Decimal("1234.00"),
+        "1\u00a0234,5": Decimal("1234.50"),
+        "1\u202f234": Decimal("1234.00"),
         " 12.3 ": Decimal("12.30"),
         "-7": Decimal("-7.00"),
         "99999999.99": Decimal("99999999.99"),

@@ -125,3 +125,19 @@ def test_purge_after_run(spark, after_run):
     _, purged = retention.purge_archive(spark, after_run, AS_OF, store.new_work_dir(spark, "seed-purge"))
     rows = {(r.table_name, r.row_id) for r in purged.collect()}
     assert rows == {("archived_invoices", i) for i in range(17, 22)} | {("archived_clients", c) for c in (1, 9, 10)}
+
+
+def test_shared_archive_writes_only_new_rows(spark, after_run):
+    base = store.new_work_dir(spark, "seed-base")
+    from ledgerwarden.sources.tables import write_state
+
+    state = seed_state(spark)
+    write_state(spark, base, {name: state.table(name) for name in ("live_clients", "live_invoices", "archived_clients", "archived_invoices")})
+    first = store.new_work_dir(spark, "seed-shared-1")
+    one = retention.retain(spark, read_state(spark, base), AS_OF, first, archive_from=base)
+    second = store.new_work_dir(spark, "seed-shared-2")
+    two = retention.retain(spark, one, "2027-03-23", second, archive_from=first)
+    assert totals(two.archived_invoices) == (13, Decimal("3624.95"))
+    assert ids(two.archived_clients, "client_id") == [1, 6, 7, 8, 9, 10]
+    manifest = store.read_manifest(spark, second)
+    assert len(manifest["archived_invoices"]) == 3 and any(p.startswith(base) for p in manifest["archived_invoices"])
