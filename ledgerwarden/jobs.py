@@ -602,3 +602,10 @@ def monthly_revenue_forecast(spark: SparkSession, tables: str, as_of: str = AS_O
     from ledgerwarden.plans.analytics import forecast_revenue
 
     return forecast_revenue(read_state(spark, tables), as_of, horizon)
+
+
+def purge_dry_run(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Per year, the archived invoices, money and clients the purge at ``as_of`` would delete."""
+    return retention.purge_preview(
+        read_table(spark, tables, "archived_clients"), read_table(spark, tables, "archived_invoices"), as_of
+    )

@@ -798,3 +798,27 @@ def rule_counts(state: State, as_of: str | _dt.date, policy: Policy = Policy())
     ]
     combined = client_counts.unionByName(invoice_counts, allowMissingColumns=True)
     return combined.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def purge_preview(archived_clients: DataFrame, archived_invoices: DataFrame, as_of: str | _dt.date, years: int = schemas.TOTAL_YEARS) -> DataFrame:
+    """What the purge at ``as_of`` would delete, per year, without writing.
+
+    ``year, invoices, amount, clients``: the archived invoices dated that
+    year and their money, and the archived clients whose latest archived
+    invoice (or, without one, whose archive day) falls in that year.
+    """
+    clients, invoices = purge_plan(archived_clients, archived_invoices, as_of, years)
+    latest = archived_invoices.groupBy("anon_id").agg(F.max("invoice_date").alias("_latest"))
+    client_years = clients.join(latest, "anon_id", "left").select(
+        F.date_format(F.coalesce("_latest", utc_date(F.col("archived_at"))), "yyyy").alias("year"),
+        F.lit(1).alias("_client"),
+    )
+    invoice_years = invoices.select(F.date_format("invoice_date", "yyyy").alias("year"), "amount")
+    both = invoice_years.select("year", "amount", F.lit(None).cast("int").alias("_client")).unionByName(
+        client_years.select("year", F.lit(None).cast(schemas.MONEY).alias("amount"), "_client")
+    )
+    return both.groupBy("year").agg(
+        F.count("amount").alias("invoices"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.MONEY_SUM).alias("amount"),
+        F.count("_client").alias("clients"),
+    )
