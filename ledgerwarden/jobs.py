@@ -10,8 +10,6 @@ they wrote, read back from storage.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwarden.functions import periods
@@ -468,9 +466,7 @@ def ingest_invoice_intake(spark: SparkSession, tables: str, out_dir: str | None
 
     state = read_state(spark, tables)
     handled = None
-    from ledgerwarden.sources import store as _store
-
-    if _store.read_manifest(spark, tables) is not None:
+    if store.read_manifest(spark, tables) is not None:
         handled = read_table(spark, tables, "intake_accepted").select("intake_id").unionByName(
             read_table(spark, tables, "intake_quarantine").select("intake_id")
         )
