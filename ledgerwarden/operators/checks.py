@@ -100,21 +100,28 @@ def check_references(state: State) -> DataFrame:
 
     Live invoices whose non-null client is not a live client; archived
     invoices whose pseudonym, compared exactly, is no archived client's.
+    The owners referenced are first reduced to distinct keys (a partial
+    aggregate, however many invoices one owner has) and checked against
+    the owner table; only the missing keys are joined back to the
+    invoices. They should be few, so AQE broadcasts them and the invoice
+    table is not shuffled by owner.
     """
+    live_owners = state.live_invoices.where(F.col("client_id").isNotNull()).select("client_id").distinct()
+    missing_clients = live_owners.join(state.live_clients.select("client_id"), "client_id", "left_anti")
     live = (
-        state.live_invoices.where(F.col("client_id").isNotNull())
-        .select("invoice_id", "client_id")
-        .join(state.live_clients.select("client_id"), "client_id", "left_anti")
+        state.live_invoices.select("invoice_id", "client_id")
+        .join(missing_clients, "client_id", "left_semi")
         .select(
             F.lit("live_invoices").alias("table_name"),
             F.col("invoice_id").alias("row_id"),
             F.col("client_id").cast("string").alias("missing_key"),
         )
     )
+    archive_owners = state.archived_invoices.where(F.col("anon_id").isNotNull()).select("anon_id").distinct()
+    missing_anons = archive_owners.join(state.archived_clients.select("anon_id"), "anon_id", "left_anti")
     archived = (
-        state.archived_invoices.where(F.col("anon_id").isNotNull())
-        .select("invoice_id", "anon_id")
-        .join(state.archived_clients.select("anon_id"), "anon_id", "left_anti")
+        state.archived_invoices.select("invoice_id", "anon_id")
+        .join(missing_anons, "anon_id", "left_semi")
         .select(
             F.lit("archived_invoices").alias("table_name"),
             F.col("invoice_id").alias("row_id"),

@@ -39,9 +39,15 @@ def screen(messages: DataFrame, live_clients: DataFrame) -> DataFrame:
 
     reason is NULL for an accepted message, else 'client' (no owner, or one
     that is not a live client), 'amount' (not a valid amount below 100
-    million) or 'date' (not a real date in either accepted form).
+    million) or 'date' (not a real date in either accepted form). The
+    owners named in the messages are looked up in the client table as a
+    set of distinct ids; a day's feed names few clients, so AQE broadcasts
+    that set and the client table is scanned without a shuffle.
     """
-    known = live_clients.select("client_id", F.lit(True).alias("_known"))
+    owners = messages.where(F.col("client_id").isNotNull()).select("client_id").distinct()
+    known = live_clients.select("client_id").join(owners, "client_id", "left_semi").select(
+        "client_id", F.lit(True).alias("_known")
+    )
     checked = messages.join(known, "client_id", "left")
     amount = parse_amount(F.col("amount_text"))
     day = parse_invoice_date(F.col("invoice_date_text"))
