@@ -48,6 +48,37 @@ from ledgerwarden.sources.tables import read_state, table_paths, write_state
 
 MOVING = ("inactive", "expired")
 
+# The rows of a run at 2026-07-01 without the pseudonym column, whose new
+# values are random: DuckDB SQL over the four tables, used by the tests.
+RUN_ROWS_WITHOUT_PSEUDONYMS_SQL = """WITH live_once AS (SELECT DISTINCT invoice_id, amount, invoice_date, client_id FROM live_invoices),
+last AS (SELECT c.client_id, max(i.invoice_date) AS last_invoice_date
+         FROM live_clients c LEFT JOIN live_invoices i ON i.client_id = c.client_id GROUP BY c.client_id),
+inactive AS (SELECT * FROM last WHERE last_invoice_date IS NULL OR last_invoice_date < DATE '2023-07-01'),
+fate AS (
+  SELECT l.*, CASE
+    WHEN EXISTS (SELECT 1 FROM archived_invoices a WHERE a.invoice_id = l.invoice_id) THEN 'leftover'
+    WHEN l.client_id IN (SELECT client_id FROM inactive) AND l.amount IS NOT NULL AND l.invoice_date IS NOT NULL THEN 'inactive'
+    WHEN l.client_id IN (SELECT client_id FROM inactive) THEN 'deleted'
+    WHEN l.client_id IS NOT NULL AND l.amount IS NOT NULL AND l.invoice_date < DATE '2016-07-01' THEN 'expired'
+    ELSE 'live' END AS fate
+  FROM live_once l),
+subjects AS (
+  SELECT client_id, 'inactive' AS reason FROM inactive
+  UNION ALL
+  SELECT DISTINCT client_id, 'expired' FROM fate WHERE fate = 'expired'),
+new_subjects AS (SELECT * FROM subjects s WHERE NOT EXISTS (SELECT 1 FROM archived_clients a WHERE a.client_id = s.client_id))
+SELECT 'live_clients' AS table_name, client_id AS row_id, client_id, CAST(NULL AS DECIMAL(10,2)) AS amount,
+       CAST(NULL AS DATE) AS invoice_date, CAST(NULL AS TIMESTAMP) AS archived_at
+FROM live_clients WHERE client_id NOT IN (SELECT client_id FROM inactive)
+UNION ALL SELECT 'live_invoices', invoice_id, client_id, amount, invoice_date, NULL FROM fate WHERE fate = 'live'
+UNION ALL SELECT 'archived_clients', client_id, client_id, NULL, NULL, archived_at AT TIME ZONE 'UTC' FROM archived_clients
+UNION ALL SELECT 'archived_clients', client_id, client_id, NULL, NULL, TIMESTAMP '2026-07-01 00:00:00' FROM new_subjects
+UNION ALL SELECT 'archived_invoices', a.invoice_id, c.client_id, a.amount, a.invoice_date, a.archived_at AT TIME ZONE 'UTC'
+FROM archived_invoices a LEFT JOIN archived_clients c ON c.anon_id = a.anon_id
+UNION ALL SELECT 'archived_invoices', invoice_id, client_id, amount, invoice_date, TIMESTAMP '2026-07-01 00:00:00'
+FROM fate WHERE fate IN ('inactive', 'expired')
+"""
+
 
 @dataclass(frozen=True)
 class Policy:
