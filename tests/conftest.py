@@ -20,7 +20,11 @@ def spark():
     session = build_session(
         "local[4]",
         app_name="ledgerwarden-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": checkpoints},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": f"{checkpoints}/warehouse",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
