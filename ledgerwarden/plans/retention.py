@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from ledgerwarden import schemas
 from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight
 from ledgerwarden.functions.text import random_uuid
-from ledgerwarden.operators.activity import is_inactive, last_activity
+from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity
 from ledgerwarden.operators.invoices import distinct_invoices
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
@@ -171,13 +171,17 @@ def resolve_subjects(state: State, subject_rows: DataFrame, as_of: str | _dt.dat
     )
 
 
-def classify_invoices(state: State, subject_map: DataFrame, as_of: str | _dt.date, policy: Policy) -> DataFrame:
+def classify_invoices(
+    state: State, subject_map: DataFrame, as_of: str | _dt.date, policy: Policy, require_pseudonyms: bool = True
+) -> DataFrame:
     """Every distinct live invoice with its ``fate`` and its owner's ``anon_id``.
 
     fate: 'leftover' (already archived: dropped), 'inactive' (moves with its
     inactive client), 'deleted' (an undated or unpriced invoice of an
     inactive client, deleted with it), 'expired' (an old invoice that moves
-    on its own) or 'live'.
+    on its own) or 'live'. With ``require_pseudonyms`` a moving invoice
+    whose owner has no pseudonym in ``subject_map`` fails the job, so no
+    invoice can reach the archive unlinked.
     """
     archived_ids = state.archived_invoices.select("invoice_id", F.lit(True).alias("_leftover"))
     owners = subject_map.select(
@@ -199,10 +203,12 @@ def classify_invoices(state: State, subject_map: DataFrame, as_of: str | _dt.dat
     )
     invoices = invoices.withColumn("fate", fate)
     moving = F.col("fate").isin(*MOVING)
-    checked_anon = F.when(
-        moving & F.col("anon_id").isNull(),
-        F.raise_error(F.lit("a moving invoice has no pseudonym")).cast("string"),
-    ).otherwise(F.col("anon_id"))
+    checked_anon = F.col("anon_id")
+    if require_pseudonyms:
+        checked_anon = F.when(
+            moving & F.col("anon_id").isNull(),
+            F.raise_error(F.lit("a moving invoice has no pseudonym")).cast("string"),
+        ).otherwise(F.col("anon_id"))
     return invoices.select(
         "invoice_id", "amount", "invoice_date", "client_id", checked_anon.alias("anon_id"), "fate"
     )
@@ -221,9 +227,7 @@ def retention_changes(state: State, as_of: str | _dt.date, policy: Policy = Poli
     subject_map = subject_rows.join(existing, "client_id", "left").withColumn(
         "is_new", F.col("anon_id").isNull()
     )
-    planned = classify_invoices(
-        state, subject_map.withColumn("anon_id", F.coalesce("anon_id", F.lit(""))), as_of, policy
-    )
+    planned = classify_invoices(state, subject_map, as_of, policy, require_pseudonyms=False)
     return activity, subject_map, planned
 
 
@@ -766,9 +770,6 @@ def upcoming_archival(
     included. The calendar is generated from the two bounds, and the counts
     are grouped by their computed day and joined to it.
     """
-    from ledgerwarden.functions.dates import first_day_older_than
-    from ledgerwarden.operators.activity import lapse_dates
-
     start = as_date(as_of)
     spark = clients.sparkSession
     calendar = spark.range(1, days + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_date"))
