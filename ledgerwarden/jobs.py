@@ -11,12 +11,16 @@ they wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerwarden import schemas
 from ledgerwarden.functions import periods
+from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import reports, retention
+from ledgerwarden.plans import analytics, integrity, intake, reports, retention
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, read_table
+from ledgerwarden.sources.tables import read_state, read_table, table_paths
+from ledgerwarden.streaming import intake as intake_stream
 
 AS_OF = "2026-07-01"
 
@@ -87,18 +91,14 @@ def single_month_report(spark: SparkSession, tables: str, period: str = "202502"
 
 def monthly_revenue_all_time(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue and invoice count per calendar month over the whole history of both tiers."""
-    from ledgerwarden.operators.revenue import revenue_totals
-
-    return revenue_totals(
+    return revenue.revenue_totals(
         inv.countable_invoices(read_table(spark, tables, "live_invoices"), read_table(spark, tables, "archived_invoices"))
     )
 
 
 def monthly_revenue_by_tier(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly revenue split between the live and the archive tier."""
-    from ledgerwarden.operators.revenue import monthly_revenue_by_tier as by_tier
-
-    return by_tier(
+    return revenue.monthly_revenue_by_tier(
         inv.countable_invoices(read_table(spark, tables, "live_invoices"), read_table(spark, tables, "archived_invoices"))
     )
 
@@ -226,40 +226,33 @@ def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir:
 
 def revenue_conservation_audit(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue over both tiers before and after a retention run, month by month."""
-    from pyspark.sql import functions as F
 
-    from ledgerwarden.operators.revenue import revenue_totals
-    from ledgerwarden.schemas import MONEY_SUM
 
     state = read_state(spark, tables)
     after_state = retention.retain(spark, state, as_of, _out(spark, out_dir, "retention"))
-    before = revenue_totals(inv.countable_invoices(state.live_invoices, state.archived_invoices))
-    after = revenue_totals(inv.countable_invoices(after_state.live_invoices, after_state.archived_invoices))
+    before = revenue.revenue_totals(inv.countable_invoices(state.live_invoices, state.archived_invoices))
+    after = revenue.revenue_totals(inv.countable_invoices(after_state.live_invoices, after_state.archived_invoices))
     joined = before.select("year", "month", F.col("revenue").alias("before")).join(
         after.select("year", "month", F.col("revenue").alias("after")), ["year", "month"], "full_outer"
     )
-    zero = F.lit(0).cast(MONEY_SUM)
+    zero = F.lit(0).cast(schemas.MONEY_SUM)
     return joined.select(
         "year",
         "month",
         F.coalesce("before", zero).alias("before"),
         F.coalesce("after", zero).alias("after"),
-        (F.coalesce("after", zero) - F.coalesce("before", zero)).cast(MONEY_SUM).alias("difference"),
+        (F.coalesce("after", zero) - F.coalesce("before", zero)).cast(schemas.MONEY_SUM).alias("difference"),
     )
 
 
 def last_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Latest live invoice date of every live client."""
-    from ledgerwarden.operators.activity import last_activity as activity
-
-    return activity(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"))
+    return activity.last_activity(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"))
 
 
 def inactive_clients(spark: SparkSession, tables: str, as_of: str = AS_OF, years: int = 3) -> DataFrame:
     """Live clients with no live invoice in the last ``years`` years at ``as_of``."""
-    from ledgerwarden.operators.activity import inactive_clients as inactive
-
-    return inactive(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"), as_of, years)
+    return activity.inactive_clients(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"), as_of, years)
 
 
 def expired_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF, years: int = 10) -> DataFrame:
@@ -269,11 +262,9 @@ def expired_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF, years
 
 def invoices_of_inactive_clients(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Every live invoice of the clients inactive at ``as_of``, whatever its age."""
-    from ledgerwarden.operators.activity import inactive_clients as inactive
-
     clients = read_table(spark, tables, "live_clients")
     invoices = read_table(spark, tables, "live_invoices")
-    return inv.invoices_of(invoices, inactive(clients, invoices, as_of)).select(
+    return inv.invoices_of(invoices, activity.inactive_clients(clients, invoices, as_of)).select(
         "invoice_id", "client_id", "amount", "invoice_date"
     )
 
@@ -284,33 +275,24 @@ def pseudonymise_clients(spark: SparkSession, tables: str, as_of: str = AS_OF) -
     The UUIDs are drawn anew on every evaluation of the result; store it
     before relying on the values twice.
     """
-    from ledgerwarden.operators.pseudonyms import pseudonymise_clients as pseudonymise
-    from ledgerwarden.operators.activity import inactive_clients as inactive
-
     clients = read_table(spark, tables, "live_clients")
-    return pseudonymise(inactive(clients, read_table(spark, tables, "live_invoices"), as_of), as_of)
+    return pseudonyms.pseudonymise_clients(activity.inactive_clients(clients, read_table(spark, tables, "live_invoices"), as_of), as_of)
 
 
 def resolve_anon_ids(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """The whole pseudonym mapping after get-or-create for the subjects of a run at ``as_of``."""
-    from ledgerwarden.operators.pseudonyms import resolve_anon_ids as resolve
-
     state = read_state(spark, tables)
-    return resolve(spark, state, as_of, _out(spark, out_dir, "pseudonyms"))
+    return pseudonyms.resolve_anon_ids(spark, state, as_of, _out(spark, out_dir, "pseudonyms"))
 
 
 def pseudonymise_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """The invoices a run at ``as_of`` moves, as archive rows under their owner's pseudonym."""
-    from ledgerwarden.operators.pseudonyms import pseudonymise_invoices as pseudonymise
-
     state = read_state(spark, tables)
-    return pseudonymise(spark, state, as_of, _out(spark, out_dir, "pseudonyms"))
+    return pseudonyms.pseudonymise_invoices(spark, state, as_of, _out(spark, out_dir, "pseudonyms"))
 
 
 def delete_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """The live invoices left once the complete expired ones are removed by key."""
-    from pyspark.sql import functions as F
-
     invoices = read_table(spark, tables, "live_invoices")
     doomed = inv.expired_invoices(invoices, as_of).where(F.col("client_id").isNotNull() & F.col("amount").isNotNull())
     return inv.delete_invoices(invoices, doomed).select("invoice_id", "amount", "invoice_date", "client_id")
@@ -318,13 +300,11 @@ def delete_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF) -> Dat
 
 def delete_clients_cascade(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """The live rows left once the clients inactive at ``as_of`` and their invoices are removed."""
-    from pyspark.sql import functions as F
 
-    from ledgerwarden.operators.activity import inactive_clients as inactive
 
     clients = read_table(spark, tables, "live_clients")
     invoices = read_table(spark, tables, "live_invoices")
-    kept_clients, kept_invoices = inv.delete_clients(clients, invoices, inactive(clients, invoices, as_of))
+    kept_clients, kept_invoices = inv.delete_clients(clients, invoices, activity.inactive_clients(clients, invoices, as_of))
     return kept_clients.select(F.lit("live_clients").alias("table_name"), F.col("client_id").alias("row_id")).unionByName(
         kept_invoices.select(F.lit("live_invoices").alias("table_name"), F.col("invoice_id").alias("row_id"))
     )
@@ -332,9 +312,7 @@ def delete_clients_cascade(spark: SparkSession, tables: str, as_of: str = AS_OF)
 
 def clients_lapsing_within(spark: SparkSession, tables: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     """Active clients who become inactive within ``days`` days unless they buy again."""
-    from ledgerwarden.operators.activity import clients_lapsing_within as lapsing
-
-    return lapsing(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"), as_of, days)
+    return activity.clients_lapsing_within(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"), as_of, days)
 
 
 def upcoming_archival_by_day(spark: SparkSession, tables: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
@@ -361,10 +339,8 @@ def dedupe_landed_invoices(spark: SparkSession, tables: str) -> DataFrame:
 
 def highest_used_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Highest client and invoice ids ever used in either tier."""
-    from ledgerwarden.plans.intake import highest_used_ids as highest
-
     state = read_state(spark, tables)
-    return highest(state.live_clients, state.live_invoices, state.archived_clients, state.archived_invoices)
+    return intake.highest_used_ids(state.live_clients, state.live_invoices, state.archived_clients, state.archived_invoices)
 
 
 # Integrity and privacy
@@ -372,105 +348,78 @@ def highest_used_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_columns(spark: SparkSession, tables: str) -> DataFrame:
     """Missing required values and over-long strings in the four tables."""
-    from ledgerwarden.operators.checks import check_all_columns
-
-    return check_all_columns(read_state(spark, tables))
+    return checks.check_all_columns(read_state(spark, tables))
 
 
 def check_unique_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Repeated primary keys and repeated pseudonyms."""
-    from ledgerwarden.operators.checks import check_unique_keys as unique
-
-    return unique(read_state(spark, tables))
+    return checks.check_unique_keys(read_state(spark, tables))
 
 
 def check_email_unique(spark: SparkSession, tables: str) -> DataFrame:
     """Live clients whose emails are equal up to case and accents."""
-    from ledgerwarden.operators.checks import check_email_unique as emails
-
-    return emails(read_table(spark, tables, "live_clients"))
+    return checks.check_email_unique(read_table(spark, tables, "live_clients"))
 
 
 def check_references(spark: SparkSession, tables: str) -> DataFrame:
     """Invoices whose owner is missing, in either tier."""
-    from ledgerwarden.operators.checks import check_references as references
-
-    return references(read_state(spark, tables))
+    return checks.check_references(read_state(spark, tables))
 
 
 def invoices_in_both_tiers(spark: SparkSession, tables: str) -> DataFrame:
     """Invoices present in both tiers and whether the copies agree."""
-    from ledgerwarden.operators.checks import invoices_in_both_tiers as both
-
-    return both(read_state(spark, tables))
+    return checks.invoices_in_both_tiers(read_state(spark, tables))
 
 
 def integrity_report(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Every integrity check in one job; findings written per check, counts returned."""
-    from ledgerwarden.plans.integrity import integrity_report as report
-
-    return report(spark, read_state(spark, tables), _out(spark, out_dir, "integrity"))
+    return integrity.integrity_report(spark, read_state(spark, tables), _out(spark, out_dir, "integrity"))
 
 
 def archive_privacy_check(spark: SparkSession, tables: str) -> DataFrame:
     """Pseudonyms in proper form, one per client, and no undeclared archive column."""
-    from ledgerwarden.operators.checks import archive_privacy_check as privacy
-    from ledgerwarden.sources.tables import table_paths
-
     raw_clients = spark.read.parquet(*table_paths(spark, tables, "archived_clients"))
     raw_invoices = spark.read.parquet(*table_paths(spark, tables, "archived_invoices"))
-    return privacy(raw_clients, raw_invoices)
+    return checks.archive_privacy_check(raw_clients, raw_invoices)
 
 
 def load_landed_exports(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Load landed tables into typed tier tables, quarantining rows that break constraints."""
-    from ledgerwarden.plans.integrity import load_landed_exports as load
-
-    return load(spark, read_state(spark, tables), _out(spark, out_dir, "loaded"))
+    return integrity.load_landed_exports(spark, read_state(spark, tables), _out(spark, out_dir, "loaded"))
 
 
 def drop_personal_columns(spark: SparkSession, tables: str) -> DataFrame:
     """The live invoice table with every personal or unclassified column stripped."""
-    from ledgerwarden.operators.privacy import drop_personal_columns as drop
-
-    return drop(read_table(spark, tables, "live_invoices"), "live_invoices")
+    return privacy.drop_personal_columns(read_table(spark, tables, "live_invoices"), "live_invoices")
 
 
 def unlinked_export(spark: SparkSession, tables: str) -> DataFrame:
     """Archived invoices as pseudonym, amount and date only (pseudonymous, not anonymous)."""
-    from ledgerwarden.operators.privacy import unlinked_export as export
-
-    return export(read_table(spark, tables, "archived_invoices"))
+    return privacy.unlinked_export(read_table(spark, tables, "archived_invoices"))
 
 
 def export_reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Per year, how many exported invoices their date and amount still single out."""
-    from ledgerwarden.operators.privacy import reidentification_risk, unlinked_export as export
-
-    return reidentification_risk(export(read_table(spark, tables, "archived_invoices")))
+    return privacy.reidentification_risk(privacy.unlinked_export(read_table(spark, tables, "archived_invoices")))
 
 
 # Intake
 
 
 def _intake_inputs(spark: SparkSession, tables: str):
-    from ledgerwarden.plans.intake import earliest_deliveries
-
-    intake = read_table(spark, tables, "invoice_intake")
-    return intake, earliest_deliveries(intake)
+    feed = read_table(spark, tables, "invoice_intake")
+    return feed, intake.earliest_deliveries(feed)
 
 
 def ingest_invoice_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Batch intake: accepted invoices get new ids and join the live tier; returns them."""
-    from ledgerwarden.plans.intake import ingest
-
     state = read_state(spark, tables)
     handled = None
     if store.read_manifest(spark, tables) is not None:
         handled = read_table(spark, tables, "intake_accepted").select("intake_id").unionByName(
             read_table(spark, tables, "intake_quarantine").select("intake_id")
         )
-    target = ingest(
+    target = intake.ingest(
         spark,
         tables,
         read_table(spark, tables, "invoice_intake"),
@@ -487,12 +436,10 @@ def ingest_invoice_intake(spark: SparkSession, tables: str, out_dir: str | None
 
 def intake_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Intake messages refused, with the first rule each breaks."""
-    from pyspark.sql import functions as F
 
-    from ledgerwarden.plans.intake import screen
 
     _, first = _intake_inputs(spark, tables)
-    return screen(first, read_table(spark, tables, "live_clients")).where(F.col("reason").isNotNull()).select(
+    return intake.screen(first, read_table(spark, tables, "live_clients")).where(F.col("reason").isNotNull()).select(
         "intake_id", "received_at", "amount_text", "invoice_date_text", "reason"
     )
 
@@ -504,33 +451,28 @@ def assign_invoice_ids(spark: SparkSession, tables: str, out_dir: str | None = N
 
 def intake_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Feed messages delivered more than once, and whether all copies are equal."""
-    from ledgerwarden.plans.intake import redeliveries
-
-    return redeliveries(read_table(spark, tables, "invoice_intake"))
+    return intake.redeliveries(read_table(spark, tables, "invoice_intake"))
 
 
 def reports_to_reissue(spark: SparkSession, tables: str) -> DataFrame:
     """Months whose report was already due when accepted invoices for them arrived."""
-    from pyspark.sql import functions as F
 
-    from ledgerwarden.plans.intake import late_invoices, screen
 
     _, first = _intake_inputs(spark, tables)
-    accepted = screen(first, read_table(spark, tables, "live_clients")).where(F.col("reason").isNull())
-    return late_invoices(accepted)
+    accepted = intake.screen(first, read_table(spark, tables, "live_clients")).where(F.col("reason").isNull())
+    return intake.late_invoices(accepted)
 
 
 # Streaming intake
 
 
 def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) -> str:
-    from ledgerwarden.streaming.intake import read_feed, stream_ingest
 
     base = _out(spark, out_dir, "intake-stream")
     state = read_state(spark, tables)
-    query = stream_ingest(
+    query = intake_stream.stream_ingest(
         spark,
-        read_feed(spark, tables),
+        intake_stream.read_feed(spark, tables),
         state.live_clients,
         state.live_invoices,
         state.archived_invoices,
@@ -543,21 +485,17 @@ def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) ->
 
 def stream_ingest_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Read the intake feed in ``tables`` as a stream until it is drained; return what it accepted."""
-    from ledgerwarden.streaming.intake import accepted_so_far
-
     base = _run_intake_stream(spark, tables, out_dir)
-    return accepted_so_far(spark, base).select("intake_id", "invoice_id", "client_id", "amount", "invoice_date")
+    return intake_stream.accepted_so_far(spark, base).select("intake_id", "invoice_id", "client_id", "amount", "invoice_date")
 
 
 def stream_monthly_revenue(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue of both tiers kept current with the invoices the intake stream accepts."""
-    from ledgerwarden.streaming.intake import revenue_with_stream, streamed_totals
-
     base = _run_intake_stream(spark, tables, out_dir)
-    return revenue_with_stream(
+    return intake_stream.revenue_with_stream(
         read_table(spark, tables, "live_invoices"),
         read_table(spark, tables, "archived_invoices"),
-        streamed_totals(spark, base),
+        intake_stream.streamed_totals(spark, base),
     )
 
 
@@ -566,38 +504,28 @@ def stream_monthly_revenue(spark: SparkSession, tables: str, out_dir: str | None
 
 def approx_active_identities_per_month(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate distinct paying clients per month over both tiers."""
-    from ledgerwarden.plans.analytics import active_identities_per_month
-
-    return active_identities_per_month(read_state(spark, tables))
+    return analytics.active_identities_per_month(read_state(spark, tables))
 
 
 def approx_amount_quantiles_per_year(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of invoice amounts per year."""
-    from ledgerwarden.plans.analytics import amount_quantiles_per_year
-
-    return amount_quantiles_per_year(read_state(spark, tables))
+    return analytics.amount_quantiles_per_year(read_state(spark, tables))
 
 
 def approx_inactivity_quantiles(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Approximate spread of days since the last invoice among live clients."""
-    from ledgerwarden.plans.analytics import inactivity_quantiles
-
-    return inactivity_quantiles(read_state(spark, tables), as_of)
+    return analytics.inactivity_quantiles(read_state(spark, tables), as_of)
 
 
 def lapse_risk_model(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
     """Each live client's probability of lapsing into the archive within a year."""
-    from ledgerwarden.plans.analytics import lapse_risk
-
-    scores, _ = lapse_risk(read_state(spark, tables), as_of)
+    scores, _ = analytics.lapse_risk(read_state(spark, tables), as_of)
     return scores
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables: str, as_of: str = AS_OF, horizon: int = 6) -> DataFrame:
     """Revenue forecast for the ``horizon`` months starting with the month of ``as_of``."""
-    from ledgerwarden.plans.analytics import forecast_revenue
-
-    return forecast_revenue(read_state(spark, tables), as_of, horizon)
+    return analytics.forecast_revenue(read_state(spark, tables), as_of, horizon)
 
 
 def purge_dry_run(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
