@@ -608,10 +608,12 @@ def replay_daily(
     archive row carries the midnight of the first run day that archived it.
     The plan of the whole range is computed in one pass and stored once with
     the new pseudonyms, so each subject keeps one UUID throughout. Each
-    day's changes (new pseudonyms, moved invoices, removed rows) are then
-    committed to ``root/day=<d>`` in day order; the final tables are written
-    to ``root/final``. A replay stopped midway, started again on the same
-    ``root``, reuses the stored plan and resumes at the first uncommitted day.
+    day's changes (new pseudonyms, moved invoices, removed rows) are written
+    once, partitioned by day, and then committed in day order: the marker
+    ``root/day=<d>`` names the folder of that day's changes. The final
+    tables are written to ``root/final``. A replay stopped midway, started
+    again on the same ``root``, reuses the stored plan and changes and
+    resumes at the first uncommitted day.
     """
     base = root.rstrip("/")
     first_day, last_day = as_date(first), as_date(last)
@@ -669,12 +671,14 @@ def replay_daily(
             )
         )
     )
-    changes_path = store.store_once(spark, changes, f"{base}/_work/changes")
-    changes = spark.read.parquet(changes_path)
+    changes_path = store.committed_attempt(spark, f"{base}/_work/changes")
+    if changes_path is None:
+        changes_path = f"{base}/_work/changes/{store.attempt_name()}"
+        changes.write.mode("errorifexists").partitionBy("day").parquet(changes_path)
     for day in _days(first_day, last_day):
-        day_dir = f"{base}/day={day.isoformat()}"
-        if store.committed_attempt(spark, day_dir) is None:
-            store.store_once(spark, changes.where(F.col("day") == F.lit(day)), day_dir)
+        marker = f"{base}/day={day.isoformat()}"
+        if not store.exists(spark, marker):
+            store.write_text(spark, marker, f"{changes_path}/day={day.isoformat()}\n")
 
     moved = classified.where(F.col("fate").isin(*MOVING)).select(
         "invoice_id", "anon_id", "amount", "invoice_date", utc_midnight(F.col("move_day")).alias("archived_at")
@@ -694,6 +698,22 @@ def replay_daily(
     return read_state(spark, final_dir)
 
 
+def day_changes(spark: SparkSession, root: str, day: str | _dt.date) -> DataFrame | None:
+    """The committed changes of one replayed day, or None if it is not committed.
+
+    ``table_name, row_id, client_id, anon_id, action``: new pseudonyms,
+    clients and invoices archived, and invoices dropped on that day.
+    """
+    folder = store.read_text(spark, f"{root.rstrip('/')}/day={as_date(day).isoformat()}")
+    if folder is None:
+        return None
+    folder = folder.strip()
+    schema = "table_name string, row_id bigint, client_id bigint, anon_id string, action string"
+    if not store.exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def last_run_day(state: State) -> _dt.date | None:
     """The latest UTC day of a recorded ``archived_at`` in the archive."""
     days = (

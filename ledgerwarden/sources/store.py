@@ -106,7 +106,7 @@ def store_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     return target
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in one step: a unique temporary name, then a rename."""
     fs, target = _path(spark, path)
     jvm = spark.sparkContext._jvm
@@ -120,7 +120,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _path(spark, path)
     if not fs.exists(hpath):
         return None
@@ -142,12 +142,12 @@ def write_manifest(spark: SparkSession, location: str, tables: dict[str, list[st
     lines = [f"{name}\t{path}" for name, paths in tables.items() for path in paths]
     if exists(spark, f"{location.rstrip('/')}/{MANIFEST}"):
         raise FileExistsError(f"{location} already holds a committed result set")
-    _write_text(spark, f"{location.rstrip('/')}/{MANIFEST}", "\n".join(lines) + "\n")
+    write_text(spark, f"{location.rstrip('/')}/{MANIFEST}", "\n".join(lines) + "\n")
 
 
 def read_manifest(spark: SparkSession, location: str) -> dict[str, list[str]] | None:
     """The committed manifest of a result set, or None if it has none."""
-    text = _read_text(spark, f"{location.rstrip('/')}/{MANIFEST}")
+    text = read_text(spark, f"{location.rstrip('/')}/{MANIFEST}")
     if text is None:
         return None
     tables: dict[str, list[str]] = {}

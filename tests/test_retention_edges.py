@@ -117,6 +117,10 @@ def test_replay_started_again_returns_committed_result(spark):
     assert sorted(map(tuple, first.archived_clients.collect())) == sorted(map(tuple, again.archived_clients.collect()))
     days = [n for n in store.list_children(spark, root) if n.startswith("day=")]
     assert len(days) == 6
+    changed = retention.day_changes(spark, root, "2026-01-10")
+    assert {(r.table_name, r.action) for r in changed.collect()} >= {("live_clients", "archive"), ("archived_clients", "new_pseudonym")}
+    assert retention.day_changes(spark, root, "2026-01-11").count() == 0
+    assert retention.day_changes(spark, root, "2026-02-01") is None
 
 
 def test_phase_b_policy_guard():
