@@ -25,8 +25,9 @@ CHECK_NAMES = ("columns", "unique_keys", "email_unique", "references", "both_tie
 def integrity_report(spark: SparkSession, state: State, out_dir: str) -> DataFrame:
     """``check_name, findings`` for the five checks, always five rows.
 
-    Each check's findings are written to ``out_dir/<check_name>``; the counts
-    are read back from what was written.
+    All findings are written in one job to ``out_dir``, partitioned by
+    ``check_name`` (one folder per check, each finding a JSON text of its
+    row); the counts are then read back from what was written.
     """
     found = {
         "columns": checks.check_all_columns(state),
@@ -35,14 +36,20 @@ def integrity_report(spark: SparkSession, state: State, out_dir: str) -> DataFra
         "references": checks.check_references(state),
         "both_tiers": checks.invoices_in_both_tiers(state),
     }
+    findings = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            df.select(F.lit(name).alias("check_name"), F.to_json(F.struct(*df.columns)).alias("finding"))
+            for name, df in found.items()
+        ],
+    )
     base = out_dir.rstrip("/")
-    counts = []
-    for name in CHECK_NAMES:
-        path = store.store_once(spark, found[name], f"{base}/{name}")
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("check_name")))
-    rows = reduce(lambda a, b: a.unionByName(b), counts)
+    path = store.committed_attempt(spark, base)
+    if path is None:
+        path = f"{base}/{store.attempt_name()}"
+        findings.write.mode("errorifexists").partitionBy("check_name").parquet(path)
     names = spark.createDataFrame([(n,) for n in CHECK_NAMES], "check_name string")
-    tally = rows.groupBy("check_name").agg(F.count(F.lit(1)).alias("findings"))
+    tally = spark.read.parquet(path).groupBy("check_name").agg(F.count(F.lit(1)).alias("findings"))
     return names.join(tally, "check_name", "left").select(
         "check_name", F.coalesce("findings", F.lit(0)).cast("long").alias("findings")
     )
