@@ -141,3 +141,12 @@ def test_shared_archive_writes_only_new_rows(spark, after_run):
     assert ids(two.archived_clients, "client_id") == [1, 6, 7, 8, 9, 10]
     manifest = store.read_manifest(spark, second)
     assert len(manifest["archived_invoices"]) == 3 and any(p.startswith(base) for p in manifest["archived_invoices"])
+
+
+def test_checks_stay_empty_after_a_run(after_run):
+    from ledgerwarden.operators import checks
+
+    assert checks.check_all_columns(after_run).count() == 0
+    assert checks.check_unique_keys(after_run).count() == 0
+    assert checks.check_references(after_run).count() == 0
+    assert checks.invoices_in_both_tiers(after_run).count() == 0
