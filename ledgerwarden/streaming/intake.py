@@ -10,6 +10,10 @@ in arrival order. Two queries are provided:
   id used so far and appends them to the live tier; refused messages go to
   a quarantine. Every batch's output is committed under its batch id, so a
   batch replayed after a failure finds its output and writes nothing twice.
+  Earlier batches are looked up only within the batch's own range of
+  message ids (ids grow with time, so Parquet statistics skip the other
+  batches' files), and the highest id assigned so far is kept in a one-line
+  marker per batch.
 * running monthly revenue: every batch also commits the monthly totals of
   the invoices it accepted, so the current revenue is the totals of both
   tiers plus the sum of the committed batch totals, and a restart resumes
@@ -18,6 +22,7 @@ in arrival order. Two queries are provided:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +93,23 @@ def stream_ingest(
         accepted_dir = f"{base}/accepted/batch={batch_id:012d}"
         refused_dir = f"{base}/quarantine/batch={batch_id:012d}"
         totals_dir = f"{base}/totals/batch={batch_id:012d}"
-        if all(store.committed_attempt(spark, d) for d in (accepted_dir, refused_dir, totals_dir)):
+        high_water = f"{base}/ids/batch={batch_id:012d}"
+        if all(store.committed_attempt(spark, d) for d in (accepted_dir, refused_dir, totals_dir)) and store.exists(
+            spark, high_water
+        ):
             return
-        done_accepted = accepted_so_far(spark, base)
-        handled = done_accepted.select("intake_id").unionByName(quarantined_so_far(spark, base).select("intake_id"))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        low, high = batch.agg(F.min("intake_id"), F.max("intake_id")).first()
+        if low is None:
+            low = high = 0
+        in_range = F.col("intake_id").between(F.lit(low), F.lit(high))
+        handled = (
+            accepted_so_far(spark, base).where(in_range).select("intake_id")
+            .unionByName(quarantined_so_far(spark, base).where(in_range).select("intake_id"))
+        )
         messages = earliest_deliveries(batch).join(handled, "intake_id", "left_anti")
         screened = screen(messages, live_clients)
-        assigned = done_accepted.agg(F.max("invoice_id")).first()[0]
-        after = max(table_max, int(assigned) if assigned is not None else 0)
+        after = max(table_max, _highest_assigned(spark, base, batch_id))
         numbered = with_new_ids(
             screened.where(F.col("reason").isNull()).select(
                 "intake_id", "client_id", "amount", "invoice_date", "received_at"
@@ -106,12 +120,28 @@ def stream_ingest(
         store.store_once(spark, month_totals(stored), totals_dir)
         refused = screened.where(F.col("reason").isNotNull()).select(*schemas.INTAKE_QUARANTINE.fieldNames())
         store.store_once(spark, refused, refused_dir)
+        top = stored.agg(F.max("invoice_id")).first()[0]
+        if not store.exists(spark, high_water):
+            store.write_text(spark, high_water, f"{max(after, int(top) if top is not None else 0)}\n")
+        batch.unpersist()
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _highest_assigned(spark: SparkSession, base: str, batch_id: int) -> int:
+    """The highest invoice id the batches before ``batch_id`` assigned (0 if none).
+
+    Each batch leaves it in a one-line marker, so this reads one small file
+    instead of every accepted invoice.
+    """
+    earlier = [n for n in store.list_children(spark, f"{base}/ids") if n.startswith("batch=") and n < f"batch={batch_id:012d}"]
+    if not earlier:
+        return 0
+    return int(store.read_text(spark, f"{base}/ids/{earlier[-1]}").strip())
+
+
 def month_totals(accepted: DataFrame) -> DataFrame:
     """``month_day, revenue, invoices`` of accepted invoices: one row per month."""
     return accepted.groupBy(F.trunc("invoice_date", "MM").alias("month_day")).agg(
