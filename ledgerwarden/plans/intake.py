@@ -120,13 +120,17 @@ def ingest(
     ``out_dir`` becomes a result set whose ``live_invoices`` are the tables'
     live invoices plus the accepted ones, with the ``intake_accepted`` and
     ``intake_quarantine`` ledgers extended. Ids already in a ledger
-    (``handled``) are skipped, and the numbered rows are stored once before
+    (``handled``) are skipped - the ledger is read only within the range of
+    the intake's message ids - and the numbered rows are stored once before
     anything else reads them, so restarting gives the same ids.
     """
     base = out_dir.rstrip("/")
     messages = earliest_deliveries(intake)
     if handled is not None:
-        messages = messages.join(handled.select("intake_id"), "intake_id", "left_anti")
+        low, high = intake.agg(F.min("intake_id"), F.max("intake_id")).first()
+        if low is not None:
+            earlier = handled.select("intake_id").where(F.col("intake_id").between(F.lit(low), F.lit(high)))
+            messages = messages.join(earlier, "intake_id", "left_anti")
     screened = screen(messages, live_clients)
     after = highest_invoice_id(spark, live_invoices, archived_invoices)
     numbered = with_new_ids(
