@@ -25,14 +25,6 @@ def as_date(value: str | _dt.date) -> _dt.date:
     return _dt.date.fromisoformat(value)
 
 
-def date_lit(value: str | _dt.date) -> Column:
-    return F.lit(as_date(value))
-
-
-def months_before(day: Column, months: int) -> Column:
-    return F.add_months(day, -months)
-
-
 def years_before(day: Column, years: int) -> Column:
     """``day`` minus whole years, as calendar months."""
     return F.add_months(day, -12 * years)

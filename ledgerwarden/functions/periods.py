@@ -29,14 +29,6 @@ class Period:
     first: _dt.date
     last: _dt.date
 
-    @property
-    def start_month(self) -> _dt.date:
-        return self.first
-
-    @property
-    def end_month(self) -> _dt.date:
-        return self.last.replace(day=1)
-
     def label(self) -> str:
         """``MM/YY au MM/YY``, as printed in the report header."""
         return f"{self.first:%m/%y} au {self.last:%m/%y}"

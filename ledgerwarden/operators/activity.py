@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwarden.functions.dates import as_date, first_day_older_than
+from ledgerwarden.functions.dates import as_date, first_day_older_than, years_before
 
 
 def last_invoice_dates(invoices: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def last_activity(clients: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def is_inactive(last_invoice_date, as_of: str | _dt.date, years: int = 3):
     """No invoice on or after ``as_of`` minus ``years``, or none at all."""
-    cutoff = F.add_months(F.lit(as_date(as_of)), -12 * years)
+    cutoff = years_before(F.lit(as_date(as_of)), years)
     return F.col(last_invoice_date).isNull() | (F.col(last_invoice_date) < cutoff)
 
 

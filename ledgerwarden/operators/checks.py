@@ -17,9 +17,6 @@ from ledgerwarden import schemas
 from ledgerwarden.functions.text import UUID_PATTERN, with_email_key
 from ledgerwarden.schemas import State
 
-VIOLATION_COLUMNS = ("table_name", "row_id", "column_name", "problem")
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -16,10 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwarden.functions import periods
-from ledgerwarden.functions.dates import as_date
-
-LIVE_COLUMNS = ("invoice_id", "amount", "invoice_date", "client_id")
-
+from ledgerwarden.functions.dates import as_date, years_before
 
 def distinct_invoices(invoices: DataFrame) -> DataFrame:
     """One row per landed invoice: repeated deliveries collapse to one."""
@@ -114,7 +111,7 @@ def expired_invoices(invoices: DataFrame, as_of: str | _dt.date, years: int = 10
 
     The owner's activity does not matter; undated rows never qualify.
     """
-    cutoff = F.add_months(F.lit(as_date(as_of)), -12 * years)
+    cutoff = years_before(F.lit(as_date(as_of)), years)
     return (
         distinct_invoices(invoices.where(F.col("invoice_date") < cutoff))
         .select("invoice_id", "client_id", "amount", "invoice_date")

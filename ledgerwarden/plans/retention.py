@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwarden import schemas
-from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight
+from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight, years_before
 from ledgerwarden.functions.text import random_uuid
 from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity
 from ledgerwarden.operators.invoices import distinct_invoices
@@ -120,7 +120,7 @@ def _complete():
 def _expired(as_of, policy: Policy):
     if policy.invoice_years is None:
         return F.lit(False)
-    cutoff = F.add_months(F.lit(as_date(as_of)), -12 * policy.invoice_years)
+    cutoff = years_before(F.lit(as_date(as_of)), policy.invoice_years)
     return F.col("invoice_date") < cutoff
 
 
@@ -415,7 +415,7 @@ def purge_plan(archived_clients: DataFrame, archived_invoices: DataFrame, as_of:
     ``archived_at`` is; a client with neither stays. A purged client's
     invoices are all older than the cutoff, so none is left without it.
     """
-    cutoff = F.add_months(F.lit(as_date(as_of)), -12 * years)
+    cutoff = years_before(F.lit(as_date(as_of)), years)
     invoices = archived_invoices.where(F.col("invoice_date") < cutoff)
     latest = archived_invoices.groupBy("anon_id").agg(F.max("invoice_date").alias("_latest"))
     clients = archived_clients.join(latest, "anon_id", "left").where(

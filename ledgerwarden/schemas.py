@@ -177,21 +177,6 @@ INACTIVE_YEARS = 3
 INVOICE_YEARS = 10
 TOTAL_YEARS = 10
 
-# Shape of every row-level output of a retention job: the four tables as one
-# union, tagged with the table they belong to.
-STATE_ROWS = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("row_id", T.LongType()),
-        T.StructField("client_id", T.LongType()),
-        T.StructField("anon_id", T.StringType()),
-        T.StructField("amount", MONEY),
-        T.StructField("invoice_date", T.DateType()),
-        T.StructField("archived_at", T.TimestampType()),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class State:
     """The four tables of both tiers, as DataFrames."""

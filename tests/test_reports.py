@@ -132,3 +132,11 @@ def test_request_batch_renders_each_request(spark, seed):
     assert set(by_request) == {1, 2, 3}
     rejected = {r.request_id: r.reason for r in reports.rejected_requests(requests).collect()}
     assert rejected == {4: "month", 5: "argument_count", 6: "format"}
+
+
+def test_period_from_command_line_arguments():
+    assert periods.from_args([], "2026-03-31") == periods.previous_month("2026-03-31")
+    assert periods.from_args(["202502"], "2026-03-31") == periods.single_month("202502")
+    assert periods.from_args(["2025-01", "2025-03"], "2026-03-31").label() == "01/25 au 03/25"
+    with pytest.raises(ValueError):
+        periods.from_args(["2025-01", "2025-02", "2025-03"], "2026-03-31")
