@@ -19,9 +19,11 @@ The job is a handful of Spark jobs whatever the number of clients. The
 latest invoice per client is a partial aggregate; the invoice table is
 collapsed on ``invoice_id`` and flagged against the archive's ids on that
 same partitioning; one join on ``client_id`` with the subjects (split by AQE
-when one account is very large) decides each invoice's fate. New pseudonyms
-are written and read back before any invoice uses them, so both archive
-tables agree even when tasks are recomputed.
+when one account is very large) decides each invoice's fate. The rows that
+move are found again from a scan filtered to old invoices and owners among
+the stored inactive subjects, instead of caching the whole table. New
+pseudonyms are written and read back before any invoice uses them, so both
+archive tables agree even when tasks are recomputed.
 
 Erasure is not complete when the job returns: the input location still
 holds the personal data of the archived clients. Switch readers to the new
@@ -33,7 +35,6 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,6 +215,21 @@ def classify_invoices(
     )
 
 
+def moving_candidates(state: State, subject_map: DataFrame, as_of: str | _dt.date, policy: Policy) -> DataFrame:
+    """The live invoice rows that can move in this run, found without a full shuffle.
+
+    An invoice moves only if it is old enough to expire or its owner is an
+    inactive subject. The date test is pushed to the scan; the owner test
+    joins the stored inactive subjects, which AQE broadcasts when they are
+    few, as on a normal day. ``classify_invoices`` on these rows gives the
+    same fate as on the whole table, since a row's fate depends only on the
+    row, its owner and the archive.
+    """
+    inactive = subject_map.where(F.col("reason") == "inactive").select("client_id", F.lit(True).alias("_lapsed"))
+    flagged = state.live_invoices.join(inactive, "client_id", "left")
+    return flagged.where(F.coalesce("_lapsed", F.lit(False)) | _expired(as_of, policy)).drop("_lapsed")
+
+
 def retention_changes(state: State, as_of: str | _dt.date, policy: Policy = Policy()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What a run would change, without drawing pseudonyms or writing.
 
@@ -262,32 +278,30 @@ def retain(
     stored = store.store_once(spark, resolve_subjects(state, subject_rows, as_of), f"{base}/_work/subjects")
     subject_map = spark.read.parquet(stored)
 
-    classified = classify_invoices(state, subject_map, as_of, policy).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stamp = as_of_timestamp(as_of)
-        live_invoices = classified.where(F.col("fate") == "live").select(
-            "invoice_id", "amount", "invoice_date", "client_id"
-        )
-        moved = classified.where(F.col("fate").isin(*MOVING)).select(
-            "invoice_id", "anon_id", "amount", "invoice_date", stamp.alias("archived_at")
-        )
-        new_clients = subject_map.where("is_new").select("client_id", "anon_id", "archived_at")
-        shared: dict[str, list[str]] = {}
-        if archive_from is None:
-            tables = {
-                "live_invoices": live_invoices,
-                "archived_clients": state.archived_clients.unionByName(new_clients),
-                "archived_invoices": state.archived_invoices.unionByName(moved),
-            }
-        else:
-            tables = {"live_invoices": live_invoices, "archived_clients": new_clients, "archived_invoices": moved}
-            shared = {name: table_paths(spark, archive_from, name) for name in ("archived_clients", "archived_invoices")}
-        if policy.inactive_years is not None:
-            inactive_ids = subject_map.where(F.col("reason") == "inactive").select("client_id")
-            tables["live_clients"] = state.live_clients.join(inactive_ids, "client_id", "left_anti")
-        write_state(spark, base, tables, extra_paths=shared)
-    finally:
-        classified.unpersist()
+    stamp = as_of_timestamp(as_of)
+    live_invoices = classify_invoices(state, subject_map, as_of, policy).where(F.col("fate") == "live").select(
+        "invoice_id", "amount", "invoice_date", "client_id"
+    )
+    moved = (
+        classify_invoices(state.replace(live_invoices=moving_candidates(state, subject_map, as_of, policy)), subject_map, as_of, policy)
+        .where(F.col("fate").isin(*MOVING))
+        .select("invoice_id", "anon_id", "amount", "invoice_date", stamp.alias("archived_at"))
+    )
+    new_clients = subject_map.where("is_new").select("client_id", "anon_id", "archived_at")
+    shared: dict[str, list[str]] = {}
+    if archive_from is None:
+        tables = {
+            "live_invoices": live_invoices,
+            "archived_clients": state.archived_clients.unionByName(new_clients),
+            "archived_invoices": state.archived_invoices.unionByName(moved),
+        }
+    else:
+        tables = {"live_invoices": live_invoices, "archived_clients": new_clients, "archived_invoices": moved}
+        shared = {name: table_paths(spark, archive_from, name) for name in ("archived_clients", "archived_invoices")}
+    if policy.inactive_years is not None:
+        inactive_ids = subject_map.where(F.col("reason") == "inactive").select("client_id")
+        tables["live_clients"] = state.live_clients.join(inactive_ids, "client_id", "left_anti")
+    write_state(spark, base, tables, extra_paths=shared)
     result = read_state(spark, base)
     if policy.inactive_years is None:
         result = result.replace(live_clients=state.live_clients)
