@@ -83,3 +83,34 @@ def test_stream_appends_each_message_once_across_restarts(spark, tmp_path):
     accepted = accepted_so_far(spark, out).orderBy("intake_id").collect()
     assert [r.intake_id for r in accepted] == [1, 3]
     assert len({r.invoice_id for r in accepted}) == 2 and min(r.invoice_id for r in accepted) > 21
+
+
+def test_stream_batch_replayed_after_a_crash_appends_nothing_twice(spark, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    os.makedirs(feed_dir)
+    state = seed_state(spark)
+    out = str(tmp_path / "out")
+    checkpoint = str(tmp_path / "checkpoint")
+    _write_feed(
+        spark,
+        feed_dir,
+        "invoice_intake-1.parquet",
+        [(10, T(2026, 7, 1, 1), 1, "3,50", "2026-06-30"), (11, T(2026, 7, 1, 2), 2, "4", "2026-06-29")],
+    )
+
+    def run():
+        query = stream_ingest(
+            spark, read_feed(spark, feed_dir), state.live_clients, state.live_invoices, state.archived_invoices, out, checkpoint
+        )
+        query.awaitTermination()
+
+    run()
+    before = sorted((r.intake_id, r.invoice_id) for r in accepted_so_far(spark, out).collect())
+    # Forget that batch 0 finished, as if the job died after its sink wrote.
+    for name in ("0", ".0.crc"):
+        path = os.path.join(checkpoint, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    run()
+    after = sorted((r.intake_id, r.invoice_id) for r in accepted_so_far(spark, out).collect())
+    assert before == after and [i for i, _ in after] == [10, 11]
