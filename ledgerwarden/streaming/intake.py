@@ -110,12 +110,14 @@ def stream_ingest(
         messages = earliest_deliveries(batch).join(handled, "intake_id", "left_anti")
         screened = screen(messages, live_clients)
         after = max(table_max, _highest_assigned(spark, base, batch_id))
-        numbered = with_new_ids(
+        staged = store.store_once(
+            spark,
             screened.where(F.col("reason").isNull()).select(
                 "intake_id", "client_id", "amount", "invoice_date", "received_at"
             ),
-            after,
-        ).select(*schemas.INTAKE_ACCEPTED.fieldNames())
+            f"{base}/_staging/batch={batch_id:012d}",
+        )
+        numbered = with_new_ids(spark, staged, after).select(*schemas.INTAKE_ACCEPTED.fieldNames())
         stored = spark.read.parquet(store.store_once(spark, numbered, accepted_dir))
         store.store_once(spark, month_totals(stored), totals_dir)
         refused = screened.where(F.col("reason").isNotNull()).select(*schemas.INTAKE_QUARANTINE.fieldNames())

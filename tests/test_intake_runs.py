@@ -29,6 +29,7 @@ def test_batch_ingest_then_rerun_appends_nothing(spark, sf0001):
     ).agg(F.max("invoice_id")).first()[0]
     assert rows and min(r.invoice_id for r in rows) > highest
     assert len({r.invoice_id for r in rows}) == len(rows) == len({r.intake_id for r in rows})
+    assert sorted(r.invoice_id for r in rows) == list(range(highest + 1, highest + 1 + len(rows)))
     live = read_table(spark, first_dir, "live_invoices")
     assert live.count() == spark.read.parquet(f"{sf0001}/live_invoices.parquet").count() + len(rows)
     again = jobs.ingest_invoice_intake(spark, first_dir, store.new_work_dir(spark, "ingest-again"))
@@ -82,7 +83,7 @@ def test_stream_appends_each_message_once_across_restarts(spark, tmp_path):
     query.awaitTermination()
     accepted = accepted_so_far(spark, out).orderBy("intake_id").collect()
     assert [r.intake_id for r in accepted] == [1, 3]
-    assert len({r.invoice_id for r in accepted}) == 2 and min(r.invoice_id for r in accepted) > 21
+    assert sorted(r.invoice_id for r in accepted) == [22, 23]
 
 
 def test_stream_batch_replayed_after_a_crash_appends_nothing_twice(spark, tmp_path):
