@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -32,22 +31,30 @@ QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 
 
-def monthly_identities(state: State) -> DataFrame:
+def monthly_identities(state: State, months: list[_dt.date] | None = None) -> DataFrame:
     """``month_day, identity``: who paid in each month, once per tier.
 
     A live invoice's identity is its client; an archived invoice's is the
     client of its pseudonym, else the pseudonym itself. Pairs may repeat;
     the archive's pairs are made distinct before its pseudonyms are
     resolved, so a very large account weighs one row per month in that join.
+    With ``months``, only invoices of those months are read; live copies are
+    still checked against every archived id.
     """
+    live_rows = state.live_invoices
+    archived_rows = state.archived_invoices
+    if months is not None:
+        wanted = month_start(F.col("invoice_date")).isin([F.lit(m) for m in months])
+        live_rows = live_rows.where(wanted)
+        archived_rows = archived_rows.where(wanted)
     live = (
-        live_not_archived(state.live_invoices, state.archived_invoices)
+        live_not_archived(live_rows, state.archived_invoices)
         .where(F.col("invoice_date").isNotNull() & F.col("client_id").isNotNull())
         .select(month_start(F.col("invoice_date")).alias("month_day"), F.col("client_id").cast("string").alias("identity"))
     )
     owners = state.archived_clients.select(F.col("anon_id").alias("_anon"), F.col("client_id").alias("_owner"))
     archived = (
-        state.archived_invoices.where(F.col("invoice_date").isNotNull())
+        archived_rows.where(F.col("invoice_date").isNotNull())
         .select(month_start(F.col("invoice_date")).alias("month_day"), "anon_id")
         .distinct()
         .join(owners, F.col("anon_id") == F.col("_anon"), "left")
@@ -59,21 +66,34 @@ def monthly_identities(state: State) -> DataFrame:
 def active_identities_per_month(state: State, rsd: float = 0.01) -> DataFrame:
     """``year, month, owners``: approximate distinct paying clients per month.
 
-    HyperLogLog++ with relative error ``rsd``; months whose estimate is
-    small are recounted exactly over their own rows only.
+    HyperLogLog++ with relative error ``rsd`` over all months; months whose
+    estimate is small are then recounted exactly, reading only their own
+    invoices, so nothing is cached. The per-month estimates - one row per
+    month of history, whatever the data size - are collected to choose
+    those months and merge their exact counts.
     """
-    pairs = monthly_identities(state).persist(StorageLevel.MEMORY_AND_DISK)
-    approx = pairs.groupBy("month_day").agg(F.approx_count_distinct("identity", rsd).alias("owners"))
-    small = approx.where(F.col("owners") < EXACT_BELOW).select("month_day")
-    exact = (
-        pairs.join(F.broadcast(small), "month_day", "left_semi")
+    approx = (
+        monthly_identities(state)
         .groupBy("month_day")
-        .agg(F.countDistinct("identity").alias("_exact"))
+        .agg(F.approx_count_distinct("identity", rsd).alias("owners"))
     )
-    return approx.join(exact, "month_day", "left").select(
+    estimates = approx.collect()
+    small = sorted(r.month_day for r in estimates if r.owners < EXACT_BELOW)
+    exact = {}
+    if small:
+        exact = {
+            r.month_day: r.owners
+            for r in monthly_identities(state, small)
+            .groupBy("month_day")
+            .agg(F.countDistinct("identity").alias("owners"))
+            .collect()
+        }
+    rows = [(r.month_day, exact.get(r.month_day, r.owners)) for r in estimates]
+    spark = state.live_invoices.sparkSession
+    return spark.createDataFrame(rows, "month_day date, owners long").select(
         year_text(F.col("month_day")).alias("year"),
         month_text(F.col("month_day")).alias("month"),
-        F.coalesce("_exact", "owners").cast("long").alias("owners"),
+        "owners",
     )
 
 
