@@ -42,7 +42,7 @@ from ledgerwarden import schemas
 from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight, years_before
 from ledgerwarden.functions.text import random_uuid
 from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity
-from ledgerwarden.operators.invoices import distinct_invoices
+from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import read_state, table_paths, write_state
@@ -130,18 +130,19 @@ def subjects(state: State, as_of: str | _dt.date, policy: Policy, activity: Data
 
     ``reason`` is 'inactive' for inactive clients and 'expired' for the
     other owners of moving old invoices (active clients, or owners unknown to
-    the live client table).
+    the live client table). The old invoices are a date-filtered slice, so
+    only archived ids within that slice's id range are read to drop those
+    already archived.
     """
     activity = activity if activity is not None else client_activity(state, as_of, policy)
     inactive = activity.where("inactive").select("client_id", F.lit("inactive").alias("reason"))
     if policy.invoice_years is None:
         return inactive
+    expiring = state.live_invoices.where(
+        F.col("client_id").isNotNull() & _complete() & _expired(as_of, policy)
+    ).select("invoice_id", "client_id")
     expired_owners = (
-        state.live_invoices.where(
-            F.col("client_id").isNotNull() & _complete() & _expired(as_of, policy)
-        )
-        .select("invoice_id", "client_id")
-        .join(state.archived_invoices.select("invoice_id"), "invoice_id", "left_anti")
+        expiring.join(ids_in_range_of(state.archived_invoices, expiring), "invoice_id", "left_anti")
         .select("client_id")
         .distinct()
         .join(inactive.select("client_id"), "client_id", "left_anti")
