@@ -32,3 +32,16 @@ def test_reports_and_checks_have_no_cartesian(spark, sf001):
     for name in ("report_requests_batch", "client_tier_status", "check_references", "monthly_revenue_all_time"):
         text = plan(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_old_invoice_check_reads_an_id_range_of_the_archive(spark, sf001):
+    state = read_state(spark, sf001)
+    text = plan(retention.subjects(state, "2026-07-01", retention.Policy()))
+    archive_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "archived_invoices" in line]
+    assert any("GreaterThanOrEqual(invoice_id" in line and "LessThanOrEqual(invoice_id" in line for line in archive_scans)
+
+
+def test_report_reads_an_id_range_of_the_archive(spark, sf001):
+    text = plan(jobs.revenue_report(spark, sf001))
+    id_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "ReadSchema: struct<invoice_id:bigint>" in line]
+    assert id_scans and all("GreaterThanOrEqual(invoice_id" in line for line in id_scans)
