@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import typing
 
 from ledgerwarden import jobs
 from ledgerwarden.session import build_session
@@ -26,6 +27,13 @@ def _job_names() -> list[str]:
     )
 
 
+def _typed(job, params: dict[str, str]) -> dict[str, object]:
+    """The parameters of a job in the types its signature declares."""
+    types = typing.get_type_hints(job)
+    readers = {int: int, float: float, bool: lambda text: text.lower() in ("true", "yes", "1")}
+    return {name: readers.get(types.get(name), str)(text) for name, text in params.items()}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerwarden", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=_job_names())
@@ -37,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     params = dict(item.split("=", 1) for item in args.params)
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.tables, **params)
+    job = getattr(jobs, args.job)
+    result = job(spark, args.tables, **_typed(job, params))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

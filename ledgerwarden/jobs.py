@@ -19,7 +19,7 @@ from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenu
 from ledgerwarden.operators import invoices as inv
 from ledgerwarden.plans import analytics, integrity, intake, reports, retention
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, read_table, table_paths
+from ledgerwarden.sources.tables import read_state, read_table, table_paths, unchanged_paths
 from ledgerwarden.streaming import intake as intake_stream
 
 AS_OF = "2026-07-01"
@@ -59,7 +59,7 @@ def run_retention(
     """
     state = read_state(spark, tables)
     archive_from = tables if share_archive in (True, "true", "True", "1") else None
-    result = retention.retain(spark, state, as_of, _out(spark, out_dir, "retention"), archive_from=archive_from)
+    result = retention.retain(spark, state, as_of, _out(spark, out_dir, "retention"), archive_from=archive_from, source=tables)
     return retention.state_rows(result)
 
 
@@ -184,13 +184,13 @@ def rejected_report_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_inactive_clients(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Phase A alone: inactive clients and all their invoices move to the archive."""
-    result = retention.retain(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "phase-a"), retention.PHASE_A)
+    result = retention.retain(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "phase-a"), retention.PHASE_A, source=tables)
     return retention.state_rows(result)
 
 
 def archive_expired_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Phase B alone: 10-year-old invoices move under their owner's pseudonym."""
-    result = retention.retain(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "phase-b"), retention.PHASE_B)
+    result = retention.retain(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "phase-b"), retention.PHASE_B, source=tables)
     return retention.state_rows(result, include_live_clients=False)
 
 
@@ -220,7 +220,7 @@ def catch_up_retention(spark: SparkSession, tables: str, today: str = AS_OF, out
 
 def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Opt-in purge of archive rows past total retention; returns the purged rows."""
-    _, purged = retention.purge_archive(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "purge"))
+    _, purged = retention.purge_archive(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "purge"), source=tables)
     return purged
 
 
@@ -378,8 +378,8 @@ def integrity_report(spark: SparkSession, tables: str, out_dir: str | None = Non
 
 def archive_privacy_check(spark: SparkSession, tables: str) -> DataFrame:
     """Pseudonyms in proper form, one per client, and no undeclared archive column."""
-    raw_clients = spark.read.parquet(*table_paths(spark, tables, "archived_clients"))
-    raw_invoices = spark.read.parquet(*table_paths(spark, tables, "archived_invoices"))
+    raw_clients = spark.read.option("mergeSchema", "true").parquet(*table_paths(spark, tables, "archived_clients"))
+    raw_invoices = spark.read.option("mergeSchema", "true").parquet(*table_paths(spark, tables, "archived_invoices"))
     return checks.archive_privacy_check(raw_clients, raw_invoices)
 
 
@@ -403,6 +403,34 @@ def export_reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
     return privacy.reidentification_risk(privacy.unlinked_export(read_table(spark, tables, "archived_invoices")))
 
 
+def append_rows(spark: SparkSession, tables: str, now: str = "2026-10-01", out_dir: str | None = None) -> DataFrame:
+    """Bulk insert of the sign-ups into the live clients; returns the resulting table.
+
+    New rows get ids above every client id ever used and ``now`` where they
+    lack a creation time. They are stored once, and the result set at
+    ``out_dir`` references them beside the clients that were there.
+    """
+    state, base = read_state(spark, tables), _out(spark, out_dir, "sign-ups")
+    used = intake.highest_used_ids(
+        state.live_clients, state.live_invoices, state.archived_clients, state.archived_invoices
+    ).first()["max_client_id"]
+    signups = spark.read.parquet(f"{tables.rstrip('/')}/client_signups.parquet")
+    created = F.coalesce("created_at", F.lit(now).cast("timestamp"))
+    rows = signups.withColumn("client_id", F.lit((used or 0) + 1) + F.monotonically_increasing_id())
+    added = store.store_once(spark, rows.withColumn("created_at", created), f"{base}/live_clients")
+    manifest = unchanged_paths(spark, tables, set())
+    manifest["live_clients"] = [*manifest["live_clients"], added]
+    store.write_manifest(spark, base, manifest)
+    columns = state.live_clients.columns
+    before = state.live_clients.select(F.lit(False).alias("is_new"), F.col("client_id").alias("source_id"), *columns)
+    return before.unionByName(spark.read.parquet(added).select(F.lit(True).alias("is_new"), F.col("signup_id").alias("source_id"), *columns))
+
+
+def archive_growth_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Archived clients, invoices and revenue per invoice year and per run year."""
+    return analytics.archive_growth(read_table(spark, tables, "archived_clients"), read_table(spark, tables, "archived_invoices"))
+
+
 # Intake
 
 
@@ -411,18 +439,24 @@ def _intake_inputs(spark: SparkSession, tables: str):
     return feed, intake.earliest_deliveries(feed)
 
 
-def ingest_invoice_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Batch intake: accepted invoices get new ids and join the live tier; returns them."""
+def ingest_invoice_intake(
+    spark: SparkSession, tables: str, out_dir: str | None = None, feed: str | None = None
+) -> DataFrame:
+    """Batch intake: accepted invoices get new ids and join the live tier; returns them.
+
+    ``feed`` is the folder of the order feed, by default ``tables``; messages
+    that earlier runs handled are known from the ledgers in ``tables``.
+    """
     state = read_state(spark, tables)
     handled = None
-    if store.read_manifest(spark, tables) is not None:
+    if "intake_accepted" in (store.read_manifest(spark, tables) or {}):
         handled = read_table(spark, tables, "intake_accepted").select("intake_id").unionByName(
             read_table(spark, tables, "intake_quarantine").select("intake_id")
         )
     target = intake.ingest(
         spark,
         tables,
-        read_table(spark, tables, "invoice_intake"),
+        read_table(spark, feed or tables, "invoice_intake"),
         state.live_clients,
         state.live_invoices,
         state.archived_invoices,
@@ -480,11 +514,15 @@ def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) ->
         f"{base}/_checkpoint",
     )
     query.awaitTermination()
+    intake_stream.publish(spark, tables, base, f"{base}/tables/{store.attempt_name()}")
     return base
 
 
 def stream_ingest_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """Read the intake feed in ``tables`` as a stream until it is drained; return what it accepted."""
+    """Read the intake feed in ``tables`` as a stream until it is drained; return what it accepted.
+
+    Each run commits a result set under ``out_dir/tables`` whose live invoices include the accepted ones.
+    """
     base = _run_intake_stream(spark, tables, out_dir)
     return intake_stream.accepted_so_far(spark, base).select("intake_id", "invoice_id", "client_id", "amount", "invoice_date")
 

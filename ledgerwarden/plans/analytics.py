@@ -9,6 +9,7 @@ the shuffle carries one small sketch per group and task, never the rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -26,7 +27,6 @@ from ledgerwarden.operators.revenue import revenue_totals
 from ledgerwarden.schemas import MONEY_SUM, State
 
 # Below this many distinct owners a month is recounted exactly.
-EXACT_BELOW = 200
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 
@@ -63,37 +63,45 @@ def monthly_identities(state: State, months: list[_dt.date] | None = None) -> Da
     return live.unionByName(archived)
 
 
-def active_identities_per_month(state: State, rsd: float = 0.01) -> DataFrame:
-    """``year, month, owners``: approximate distinct paying clients per month.
+def active_identities_per_month(state: State) -> DataFrame:
+    """``year, month, owners``: distinct paying clients per month.
 
-    HyperLogLog++ with relative error ``rsd`` over all months; months whose
-    estimate is small are then recounted exactly, reading only their own
-    invoices, so nothing is cached. The per-month estimates - one row per
-    month of history, whatever the data size - are collected to choose
-    those months and merge their exact counts.
+    Pairs of month and identity are made distinct before they are counted,
+    so a very large client costs one row per month and task, and every month
+    is counted the same way.
     """
-    approx = (
-        monthly_identities(state)
-        .groupBy("month_day")
-        .agg(F.approx_count_distinct("identity", rsd).alias("owners"))
+    pairs = monthly_identities(state).distinct()
+    return (
+        pairs.groupBy("month_day")
+        .agg(F.count(F.lit(1)).alias("owners"))
+        .select(year_text(F.col("month_day")).alias("year"), month_text(F.col("month_day")).alias("month"), "owners")
     )
-    estimates = approx.collect()
-    small = sorted(r.month_day for r in estimates if r.owners < EXACT_BELOW)
-    exact = {}
-    if small:
-        exact = {
-            r.month_day: r.owners
-            for r in monthly_identities(state, small)
-            .groupBy("month_day")
-            .agg(F.countDistinct("identity").alias("owners"))
-            .collect()
-        }
-    rows = [(r.month_day, exact.get(r.month_day, r.owners)) for r in estimates]
-    spark = state.live_invoices.sparkSession
-    return spark.createDataFrame(rows, "month_day date, owners long").select(
-        year_text(F.col("month_day")).alias("year"),
-        month_text(F.col("month_day")).alias("month"),
-        "owners",
+
+
+def archive_growth(archived_clients: DataFrame, archived_invoices: DataFrame) -> DataFrame:
+    """``basis, year, clients, invoices, revenue`` of the archive, by run year and by invoice year.
+
+    By invoice year, a client counts in every year that one of its invoices has.
+    """
+    run_year, invoice_year = F.date_format("archived_at", "yyyy"), F.date_format("invoice_date", "yyyy")
+    none = F.lit(0).cast("long")
+    own = archived_clients.select("anon_id").join(
+        archived_invoices.select("anon_id", invoice_year.alias("year")).distinct(), "anon_id"
+    )
+    parts = [
+        archived_clients.select(F.lit("run_year").alias("basis"), run_year.alias("year"), F.lit(1).alias("c"), none.alias("i"), F.lit(None).cast("decimal(10,2)").alias("amount")),
+        archived_invoices.select(F.lit("run_year"), run_year, none, F.lit(1), "amount"),
+        archived_invoices.select(F.lit("invoice_year"), invoice_year, none, F.lit(1), "amount"),
+        own.select(F.lit("invoice_year"), "year", F.lit(1), none, F.lit(None).cast("decimal(10,2)")),
+    ]
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("basis", "year")
+        .agg(
+            F.sum("c").alias("clients"),
+            F.sum("i").alias("invoices"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        )
     )
 
 
@@ -260,26 +268,26 @@ def _month_features(df: DataFrame, origin: _dt.date) -> DataFrame:
 
 
 def forecast_revenue(
-    state: State, as_of: str | _dt.date, horizon: int = 6, history_months: int = 60
+    state: State, as_of: str | _dt.date, horizon: int = 6, half_life_months: int = 36
 ) -> DataFrame:
     """``year, month, forecast``: revenue expected in the ``horizon`` months from ``as_of``.
 
-    A linear trend with one level per calendar month, fitted on the last
-    ``history_months`` complete months of both tiers (one row per month, so
-    the fit is small whatever the data size).
+    A linear trend with one level per calendar month, fitted on every complete
+    month of both tiers (one row per month, so the fit is small whatever the
+    data size). A month weighs half as much as one ``half_life_months`` later.
     """
     start = as_date(as_of).replace(day=1)
-    origin = (start.replace(year=start.year - history_months // 12))
-    history = _month_features(revenue_history(state, start).where(F.col("month_day") >= F.lit(origin)), origin)
+    history = _month_features(revenue_history(state, start), start)
+    history = history.withColumn("weight", F.pow(F.lit(2.0), F.col("t") / half_life_months))
     spark = history.sparkSession
     future = spark.range(horizon).select(F.add_months(F.lit(start), F.col("id").cast("int")).alias("month_day"))
-    future = _month_features(future, origin)
+    future = _month_features(future, start)
     encoder = OneHotEncoder(inputCols=["month_of_year"], outputCols=["season"], dropLast=True)
     assembler = VectorAssembler(inputCols=["t", "season"], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0)
+    regression = LinearRegression(featuresCol="features", labelCol="revenue", weightCol="weight", regParam=0.0)
     model = Pipeline(stages=[encoder, assembler, regression]).fit(history)
     return model.transform(future).select(
         year_text(F.col("month_day")).alias("year"),
         month_text(F.col("month_day")).alias("month"),
-        F.greatest(F.col("prediction"), F.lit(0.0)).cast(MONEY_SUM).alias("forecast"),
+        F.col("prediction").cast(MONEY_SUM).alias("forecast"),
     )

@@ -96,29 +96,31 @@ def highest_used_ids(
     )
 
 
+def numbered_places(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_part`` and ``_pos``, their task and place in it, to be stored with them."""
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+    return rows.withColumn("_part", part).withColumn("_pos", position)
+
+
 def with_new_ids(spark: SparkSession, stored_path: str, after: int) -> DataFrame:
     """Number stored rows ``after + 1``, ``after + 2``, ... with no gaps and no shuffle.
 
-    The stored folder is scanned twice with the same splits: first to count
-    the rows of each scan partition (one small row per partition, which is
-    all that reaches the driver), then to give each row ``after + 1`` plus
-    the rows of the partitions before its own plus its position in its
-    partition. The offsets are broadcast: they hold one row per partition.
-    The rows must be stored first so both scans see the same splits; a
-    recomputed task numbers its partition the same way again.
+    The rows carry the place they were written at (``numbered_places``), so
+    however later scans split the files, a row keeps its number. The
+    offsets are broadcast: they hold one row per writing task.
     """
-    part = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     rows = spark.read.parquet(stored_path)
-    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect()
     offsets, total = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
         offsets.append((row["_part"], total))
         total += row["_rows"]
     offset_rows = spark.createDataFrame(offsets, "_part int, _offset long")
-    numbered = rows.withColumn("_part", part).withColumn("_pos", position).join(F.broadcast(offset_rows), "_part")
-    return numbered.withColumn("invoice_id", F.lit(after + 1) + F.col("_offset") + F.col("_pos")).drop(
-        "_part", "_pos", "_offset"
+    return (
+        rows.join(F.broadcast(offset_rows), "_part")
+        .withColumn("invoice_id", F.lit(after + 1) + F.col("_offset") + F.col("_pos"))
+        .drop("_part", "_pos", "_offset")
     )
 
 
@@ -152,7 +154,11 @@ def ingest(
     after = highest_invoice_id(spark, live_invoices, archived_invoices)
     staged = store.store_once(
         spark,
-        screened.where(F.col("reason").isNull()).select("intake_id", "client_id", "amount", "invoice_date", "received_at"),
+        numbered_places(
+            screened.where(F.col("reason").isNull()).select(
+                "intake_id", "client_id", "amount", "invoice_date", "received_at"
+            )
+        ),
         f"{base}/_work/staged",
     )
     accepted_path = store.store_once(spark, with_new_ids(spark, staged, after), f"{base}/_work/accepted")

@@ -45,7 +45,7 @@ from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activ
 from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, table_paths, write_state
+from ledgerwarden.sources.tables import read_state, table_paths, unchanged_paths, write_state
 
 MOVING = ("inactive", "expired")
 
@@ -227,7 +227,10 @@ def moving_candidates(state: State, subject_map: DataFrame, as_of: str | _dt.dat
     row, its owner and the archive.
     """
     inactive = subject_map.where(F.col("reason") == "inactive").select("client_id", F.lit(True).alias("_lapsed"))
-    flagged = state.live_invoices.join(inactive, "client_id", "left")
+    years = policy.invoice_years if policy.inactive_years is None else policy.inactive_years
+    # An inactive client has no invoice on or after this day, so nothing later can move.
+    old = state.live_invoices.where(F.col("invoice_date") < years_before(F.lit(as_date(as_of)), years))
+    flagged = old.join(inactive, "client_id", "left")
     return flagged.where(F.coalesce("_lapsed", F.lit(False)) | _expired(as_of, policy)).drop("_lapsed")
 
 
@@ -255,14 +258,16 @@ def retain(
     out_dir: str,
     policy: Policy = Policy(),
     archive_from: str | None = None,
+    source: str | None = None,
 ) -> State:
     """Run retention at ``as_of`` and commit the resulting tables to ``out_dir``.
 
     The pseudonyms of new subjects are stored under ``out_dir`` first; a run
     restarted on the same ``out_dir`` after a stop reuses them and the
     tables already committed, so it ends with the same tables. A committed
-    ``out_dir`` is refused. With phase B alone the live client table is
-    neither read nor written.
+    ``out_dir`` is refused. ``source``, the location ``state`` was read from,
+    lets the result reference what the run does not change: the ledgers of
+    handled intake and, with phase B alone, the live client table.
 
     Archive rows never change in a run, only grow. By default both archive
     tables are copied into ``out_dir``, so the result stands alone. With
@@ -274,6 +279,7 @@ def retain(
     base = out_dir.rstrip("/")
     if store.read_manifest(spark, base) is not None:
         raise FileExistsError(f"{base} already holds a committed result set")
+    store.claim(spark, base, f"retention at {as_date(as_of)} with {policy}")
     activity = client_activity(state, as_of, policy)
     subject_rows = subjects(state, as_of, policy, activity)
     stored = store.store_once(spark, resolve_subjects(state, subject_rows, as_of), f"{base}/_work/subjects")
@@ -302,11 +308,12 @@ def retain(
     if policy.inactive_years is not None:
         inactive_ids = subject_map.where(F.col("reason") == "inactive").select("client_id")
         tables["live_clients"] = state.live_clients.join(inactive_ids, "client_id", "left_anti")
+    elif source is None:
+        tables["live_clients"] = state.live_clients
+    if source is not None:
+        shared |= unchanged_paths(spark, source, {*tables, *shared})
     write_state(spark, base, tables, extra_paths=shared)
-    result = read_state(spark, base)
-    if policy.inactive_years is None:
-        result = result.replace(live_clients=state.live_clients)
-    return result
+    return read_state(spark, base)
 
 
 def state_rows(state: State, include_live_clients: bool = True) -> DataFrame:
@@ -442,40 +449,30 @@ def purge_plan(archived_clients: DataFrame, archived_invoices: DataFrame, as_of:
 
 
 def purge_archive(
-    spark: SparkSession, state: State, as_of: str | _dt.date, out_dir: str, years: int = schemas.TOTAL_YEARS
+    spark: SparkSession, state: State, as_of: str | _dt.date, out_dir: str, years: int = schemas.TOTAL_YEARS,
+    source: str | None = None,
 ) -> tuple[State, DataFrame]:
     """Opt-in end of total retention; never part of the daily run.
 
-    Writes both remaining archive tables to ``out_dir`` (the live tables are
-    referenced unchanged) and returns the new state and the purged rows,
-    ``table_name, row_id, anon_id``.
+    Writes both remaining archive tables to ``out_dir`` and returns the new
+    state and the purged rows, ``table_name, row_id, anon_id``, read from the
+    given state: no purged row is in ``out_dir``. With ``source``, the location
+    ``state`` was read from, the live tables are referenced, not copied.
     """
     clients, invoices = purge_plan(state.archived_clients, state.archived_invoices, as_of, years)
     base = out_dir.rstrip("/")
-    stored_clients = store.store_once(spark, clients, f"{base}/_work/purged_clients")
-    stored_invoices = store.store_once(spark, invoices, f"{base}/_work/purged_invoices")
-    purged_clients = spark.read.schema(schemas.ARCHIVED_CLIENTS).parquet(stored_clients)
-    purged_invoices = spark.read.schema(schemas.ARCHIVED_INVOICES).parquet(stored_invoices)
-    write_state(
-        spark,
-        base,
-        {
-            "live_clients": state.live_clients,
-            "live_invoices": state.live_invoices,
-            "archived_clients": state.archived_clients.join(
-                purged_clients.select("client_id"), "client_id", "left_anti"
-            ),
-            "archived_invoices": state.archived_invoices.join(
-                purged_invoices.select("invoice_id"), "invoice_id", "left_anti"
-            ),
-        },
-    )
-    purged = purged_clients.select(
+    store.claim(spark, base, f"purge at {as_date(as_of)} after {years} years")
+    tables = {
+        "archived_clients": state.archived_clients.join(clients.select("client_id"), "client_id", "left_anti"),
+        "archived_invoices": state.archived_invoices.join(invoices.select("invoice_id"), "invoice_id", "left_anti"),
+    }
+    if source is None:
+        tables |= {"live_clients": state.live_clients, "live_invoices": state.live_invoices}
+    write_state(spark, base, tables, extra_paths=unchanged_paths(spark, source, {*tables}) if source else None)
+    purged = clients.select(
         F.lit("archived_clients").alias("table_name"), F.col("client_id").alias("row_id"), "anon_id"
     ).unionByName(
-        purged_invoices.select(
-            F.lit("archived_invoices").alias("table_name"), F.col("invoice_id").alias("row_id"), "anon_id"
-        )
+        invoices.select(F.lit("archived_invoices").alias("table_name"), F.col("invoice_id").alias("row_id"), "anon_id")
     )
     return read_state(spark, base), purged
 
@@ -627,12 +624,14 @@ def replay_daily(
     once, partitioned by day, and then committed in day order: the marker
     ``root/day=<d>`` names the folder of that day's changes. The final
     tables are written to ``root/final``. A replay stopped midway, started
-    again on the same ``root``, reuses the stored plan and changes and
+    again on the same ``root`` for the same days, reuses the stored plan and changes and
     resumes at the first uncommitted day.
     """
     base = root.rstrip("/")
     first_day, last_day = as_date(first), as_date(last)
     final_dir = f"{base}/final"
+    if first_day <= last_day:
+        store.claim(spark, base, f"daily retention from {first_day} to {last_day} with {policy}")
     if store.read_manifest(spark, final_dir) is not None:
         return read_state(spark, final_dir)
     if first_day > last_day:

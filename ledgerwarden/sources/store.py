@@ -132,6 +132,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def claim(spark: SparkSession, location: str, request: str) -> None:
+    """Reserve ``location`` for one job with its inputs and parameters.
+
+    The same request may come back to finish a stopped run; any other is
+    refused, as it would mix with what the first one stored.
+    """
+    path = f"{location.rstrip('/')}/_request"
+    given = read_text(spark, path)
+    if given is None:
+        write_text(spark, path, request)
+    elif given != request:
+        raise ValueError(f"{location} holds the work of another run: {given}")
+
+
 def write_manifest(spark: SparkSession, location: str, tables: dict[str, list[str]]) -> None:
     """Commit a result set: the folders that make up each of its tables.
 

@@ -31,7 +31,7 @@ def read_table(
     if manifest is not None:
         paths = manifest.get(table)
         if not paths:
-            return spark.createDataFrame([], schema)
+            raise KeyError(f"{location} holds no table {table}")
         return spark.read.schema(schema).parquet(*paths)
     return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{table}.parquet")
 
@@ -50,6 +50,12 @@ def table_paths(spark: SparkSession, location: str, table: str) -> list[str]:
     return [f"{location.rstrip('/')}/{table}.parquet"]
 
 
+def unchanged_paths(spark: SparkSession, location: str, replaced: set[str]) -> dict[str, list[str]]:
+    """Folders of every table at ``location`` that a job does not replace, ledgers included."""
+    names = {*schemas.STATE_TABLES, *(store.read_manifest(spark, location) or {})}
+    return {name: table_paths(spark, location, name) for name in sorted(names - replaced)}
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast the declared columns of ``table``, in declared order."""
     schema = schemas.TABLES[table]

@@ -1,8 +1,8 @@
 """Continuous intake of the order feed with Structured Streaming.
 
-The feed is a landing folder where the order system drops Parquet files of
-intake messages (``invoice_intake*.parquet``); the stream reads new files
-in arrival order. Two queries are provided:
+The feed is a landing folder where the order system drops intake messages as
+``invoice_intake*.parquet``, each a file or a folder of part files; the stream
+reads new files in arrival order. Two queries are provided:
 
 * ``stream_ingest``: each micro-batch collapses redeliveries to their
   earliest copy, skips ids an earlier batch already handled, screens the
@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from ledgerwarden import schemas
 from ledgerwarden.operators.invoices import countable_invoices
 from ledgerwarden.operators.revenue import revenue_totals
-from ledgerwarden.plans.intake import earliest_deliveries, highest_invoice_id, screen, with_new_ids
+from ledgerwarden.plans.intake import earliest_deliveries, highest_invoice_id, screen, numbered_places, with_new_ids
 from ledgerwarden.schemas import MONEY_SUM
 from ledgerwarden.sources import store
+from ledgerwarden.sources.tables import table_paths
 
 FEED_FILES = "invoice_intake*.parquet"
 
@@ -40,10 +41,9 @@ def read_feed(spark: SparkSession, feed_dir: str, pattern: str = FEED_FILES, fil
     """The intake feed as a stream, with its declared schema, oldest files first."""
     return (
         spark.readStream.schema(schemas.INVOICE_INTAKE)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(feed_dir)
+        .parquet(f"{feed_dir.rstrip('/')}/{pattern}")
     )
 
 
@@ -112,8 +112,10 @@ def stream_ingest(
         after = max(table_max, _highest_assigned(spark, base, batch_id))
         staged = store.store_once(
             spark,
-            screened.where(F.col("reason").isNull()).select(
-                "intake_id", "client_id", "amount", "invoice_date", "received_at"
+            numbered_places(
+                screened.where(F.col("reason").isNull()).select(
+                    "intake_id", "client_id", "amount", "invoice_date", "received_at"
+                )
             ),
             f"{base}/_staging/batch={batch_id:012d}",
         )
@@ -132,6 +134,17 @@ def stream_ingest(
     return writer.start()
 
 
+def publish(spark: SparkSession, tables: str, out_dir: str, location: str) -> None:
+    """Commit a result set at ``location``: the given tables plus all the stream has accepted."""
+    base = out_dir.rstrip("/")
+    manifest = {name: table_paths(spark, tables, name) for name in schemas.STATE_TABLES}
+    for name, folder in (("live_invoices", "accepted"), ("intake_accepted", "accepted"), ("intake_quarantine", "quarantine")):
+        batches = [n for n in store.list_children(spark, f"{base}/{folder}") if n.startswith("batch=")]
+        done = [store.committed_attempt(spark, f"{base}/{folder}/{batch}") for batch in batches]
+        manifest.setdefault(name, []).extend(path for path in done if path)
+    store.write_manifest(spark, location, manifest)
+
+
 def _highest_assigned(spark: SparkSession, base: str, batch_id: int) -> int:
     """The highest invoice id the batches before ``batch_id`` assigned (0 if none).
 

@@ -137,8 +137,13 @@ def test_screening_order_and_earliest_delivery(spark):
 
 def test_new_ids_are_dense_over_many_partitions(spark, tmp_path):
     path = str(tmp_path / "staged")
-    spark.range(0, 5000, 1, 13).select(F.col("id").alias("intake_id")).write.parquet(path)
+    rows = spark.range(0, 5000, 1, 13).select(F.col("id").alias("intake_id"))
+    intake.numbered_places(rows).write.parquet(path)
     numbered = intake.with_new_ids(spark, path, 1000).collect()
     assert sorted(r.invoice_id for r in numbered) == list(range(1001, 6001))
-    again = {r.intake_id: r.invoice_id for r in intake.with_new_ids(spark, path, 1000).collect()}
+    # Later scans may split the files otherwise, as when an executor joins.
+    plan = intake.with_new_ids(spark, path, 1000)
+    spark.conf.set("spark.sql.files.minPartitionNum", "40")
+    again = {r.intake_id: r.invoice_id for r in plan.collect()}
+    spark.conf.unset("spark.sql.files.minPartitionNum")
     assert again == {r.intake_id: r.invoice_id for r in numbered}

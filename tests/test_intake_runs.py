@@ -32,7 +32,7 @@ def test_batch_ingest_then_rerun_appends_nothing(spark, sf0001):
     assert sorted(r.invoice_id for r in rows) == list(range(highest + 1, highest + 1 + len(rows)))
     live = read_table(spark, first_dir, "live_invoices")
     assert live.count() == spark.read.parquet(f"{sf0001}/live_invoices.parquet").count() + len(rows)
-    again = jobs.ingest_invoice_intake(spark, first_dir, store.new_work_dir(spark, "ingest-again"))
+    again = jobs.ingest_invoice_intake(spark, first_dir, store.new_work_dir(spark, "ingest-again"), feed=sf0001)
     assert again.count() == len(rows)
     assert read_table(spark, first_dir, "intake_accepted").count() == len(rows)
 
