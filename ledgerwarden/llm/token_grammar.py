@@ -159,6 +159,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     totals = shards.groupBy("place").agg(F.sum("n_ids").alias("total"))
     before = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("place", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    # Stored, the few totals have a known size and are broadcast; the ids stay where they are decoded.
+    shards = shards.join(tables.stored(offsets, "token-offsets"), "place")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,19 +171,16 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(np.asarray(shard["lengths"].as_py(), np.int64))
                 starts = np.concatenate([np.zeros(1, np.int64), ends[:-1]])
                 raw = ids.astype("<u4").tobytes()
-                n = len(ends)
+                first = shard["before"].as_py() + shard["start"].as_py()
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "place": pa.array([shard["place"].as_py()] * n, pa.int64()),
                         "doc_id": shard["keys"].values,
-                        "start": pa.array(starts + shard["start"].as_py(), pa.int64()),
+                        "start": pa.array(starts + first, pa.int64()),
                         "ids": pa.array([raw[a * 4 : b * 4] for a, b in zip(starts, ends)], pa.binary()),
                     }
                 )
 
-    schema = f"place bigint, doc_id {key}, start bigint, ids binary"
-    rows = shards.mapInArrow(run, schema).join(offsets, "place")
-    return rows.select("doc_id", (F.col("before") + F.col("start")).alias("start"), "ids")
+    return shards.mapInArrow(run, f"doc_id {key}, start bigint, ids binary")
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
