@@ -403,6 +403,11 @@ def export_reidentification_risk(spark: SparkSession, tables: str) -> DataFrame:
     return privacy.reidentification_risk(privacy.unlinked_export(read_table(spark, tables, "archived_invoices")))
 
 
+def k_anonymous_export(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """Archived invoices in groups that each cover at least ``k`` clients, coarser where needed."""
+    return privacy.k_anonymous_export(read_table(spark, tables, "archived_invoices"), k)
+
+
 def append_rows(spark: SparkSession, tables: str, now: str = "2026-10-01", out_dir: str | None = None) -> DataFrame:
     """Bulk insert of the sign-ups into the live clients; returns the resulting table.
 
@@ -431,6 +436,11 @@ def archive_growth_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.archive_growth(read_table(spark, tables, "archived_clients"), read_table(spark, tables, "archived_invoices"))
 
 
+def revenue_by_cohort(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per year of clients grouped by the year they first bought, over both tiers."""
+    return analytics.cohort_revenue(read_state(spark, tables))
+
+
 # Intake
 
 

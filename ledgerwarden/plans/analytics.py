@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwarden.functions.dates import as_date, month_start, month_text, year_text
@@ -26,7 +26,6 @@ from ledgerwarden.operators.invoices import countable_invoices, live_not_archive
 from ledgerwarden.operators.revenue import revenue_totals
 from ledgerwarden.schemas import MONEY_SUM, State
 
-# Below this many distinct owners a month is recounted exactly.
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 
@@ -105,6 +104,32 @@ def archive_growth(archived_clients: DataFrame, archived_invoices: DataFrame) ->
     )
 
 
+def cohort_revenue(state: State) -> DataFrame:
+    """``cohort, year, clients, invoices, revenue``: clients by the year of their first invoice.
+
+    A client is followed across both tiers through its pseudonym; a pseudonym
+    without a client stands for itself. Invoices are summed per owner and year
+    before pseudonyms are resolved, so a large account weighs a row per year.
+    """
+    counted = F.col("amount").isNotNull() & F.col("invoice_date").isNotNull()
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("amount").alias("sum")]
+    year = year_text(F.col("invoice_date")).alias("year")
+    live = live_not_archived(state.live_invoices, state.archived_invoices).where(counted & F.col("client_id").isNotNull())
+    owners = state.archived_clients.groupBy("anon_id").agg(F.min("client_id").alias("client_id"))
+    archived = state.archived_invoices.where(counted).groupBy("anon_id", year).agg(*sums).join(owners, "anon_id", "left")
+    unmatched = F.when(F.col("client_id").isNull(), F.col("anon_id"))
+    both = live.groupBy("client_id", year).agg(*sums).withColumn("anon", F.lit(None).cast("string")).unionByName(
+        archived.select("client_id", "year", "n", "sum", unmatched.alias("anon"))
+    )
+    yearly = both.groupBy("client_id", "anon", "year").agg(F.sum("n").alias("n"), F.sum("sum").alias("sum"))
+    first = F.min("year").over(Window.partitionBy("client_id", "anon"))
+    return (
+        yearly.withColumn("cohort", first)
+        .groupBy("cohort", "year")
+        .agg(F.count(F.lit(1)).alias("clients"), F.sum("n").alias("invoices"), F.sum("sum").cast(MONEY_SUM).alias("revenue"))
+    )
+
+
 def amount_quantiles_per_year(state: State) -> DataFrame:
     """``year, invoices, p50, p90, p99`` of invoice amounts per calendar year."""
     invoices = countable_invoices(state.live_invoices, state.archived_invoices)
