@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwarden.llm import tables
 
 
+def with_smallest(edges: DataFrame) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``b`` of each ``a``.
+
+    The minima are stored and joined back, so that Spark can split the join for
+    a node with very many neighbours; a window would sort them all in one task.
+    """
+    return edges.join(tables.stored(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest-links"), "a")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every linked node.
 
     ``links`` has columns ``a`` and ``b`` of one orderable type. Each round hangs
     the neighbours of every node on the smallest of them, first the larger
     neighbours, then the others, until nothing moves. Paths shrink by a factor
-    each round, so long chains take few rounds.
+    each round, so long chains take few rounds. Without links there are no rows.
     """
-    smallest = F.min("b").over(Window.partitionBy("a"))
     edges = tables.stored(links.where("a != b").select("a", "b").distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.withColumn("m", F.least("a", smallest)).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        down = large.distinct().where("a != b")
-        small = down.withColumn("m", smallest).select(
+        large = with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        small = with_smallest(large.distinct().where("a != b")).select(
             F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e")
         )
         edges = tables.stored(small.select("e.a", F.col("e.m").alias("b")).where("a != b").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if now == before:
+        if now == before or not now[0]:
             break
         before = now
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("root", F.col("node"))

@@ -48,7 +48,7 @@ def lexicon(documents: DataFrame, text: str = "text", rarest: float = 0.001, com
     found = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
     band = found.where((F.col("count") >= rarest * total) & (F.col("count") <= max(1.0, commonest * total)))
     slot = F.col("term").bitwiseAND((1 << SLOT_BITS) - 1)
-    bit = F.expr(f"shiftleft(1L, cast(term & 63 as int))")
+    bit = F.expr("shiftleft(1L, cast(term & 63 as int))")
     filled = band.groupBy(_shift(slot, 6).alias("id")).agg(F.bit_or(bit).alias("bits"))
     places = documents.sparkSession.range(1 << (SLOT_BITS - 6)).join(filled, "id", "left")
     pairs = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
