@@ -5,8 +5,8 @@ Expectation-maximisation then estimates the proportions of the languages in each
 document, for its most likely language alone, the two most likely, and so
 on; the set with the best likelihood after a penalty per language is kept.
 
-The trigram tables are fitted on at most ``max_documents`` labelled documents per
-language, chosen by a hash of their text. A table takes 256 KB per language, so
+The trigram tables are fitted on about ``max_documents`` different labelled texts per
+language, chosen by their hash; copies of a text count once. A table takes 256 KB per language, so
 the model is small enough to go to every task. Texts are always read whole.
 
 Defined results: ``und`` with score 0 for a null text or one without a letter,
@@ -57,7 +57,8 @@ def fit(documents: DataFrame, text: str = "text", label: str = "lang", max_docum
     labelled = documents.select(F.col(label).alias("label"), F.col(text).alias("text")).where(
         F.col("label").isNotNull() & F.col("text").isNotNull()
     )
-    totals = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
+    hashed = labelled.select("label", F.xxhash64("text").alias("hash")).distinct()
+    totals = {row["label"]: row["count"] for row in hashed.groupBy("label").count().collect()}
     if not totals:
         return Model([], np.zeros((SLOTS, 0), np.float32))
     shares = F.create_map(*[F.lit(x) for name, n in totals.items() for x in (name, min(1.0, max_documents / n))])
@@ -67,7 +68,7 @@ def fit(documents: DataFrame, text: str = "text", label: str = "lang", max_docum
         counts = sum(np.bincount(trigram_slots(raw_bytes(t)), minlength=SLOTS) for t in frame["text"])
         return pd.DataFrame({"label": frame["label"].iloc[:1], "counts": [counts.astype("<f4").tobytes()]})
 
-    chosen = labelled.where(draw < F.element_at(shares, F.col("label")))
+    chosen = labelled.where(draw < F.element_at(shares, F.col("label"))).distinct()
     rows = sorted(chosen.groupBy("label").applyInPandas(count, "label string, counts binary").collect())
     counts = np.stack([np.frombuffer(row["counts"], "<f4") for row in rows], axis=1) + 0.5
     return Model([row["label"] for row in rows], np.log(counts / counts.sum(0)).astype(np.float32))
