@@ -3,14 +3,17 @@
 The public byte-pair tokenizers never merge across the border between a
 character and a following space, so a text may be cut there, its pieces
 encoded on their own and the ids joined. Most words of a corpus repeat; a
-worker keeps the ids of the words it has met. Ids are little-endian unsigned
-32-bit integers throughout, as in the stored files.
+worker keeps the ids of the words it has met. A new word of plain letters is one
+unit of every tokenizer here, so it goes straight to the merge rules; splitting
+it first would take most of the time. Ids are little-endian unsigned 32-bit
+integers throughout, as in the stored files.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -18,6 +21,9 @@ import numpy as np
 
 BORDER = re.compile(r"(?<=\S) ")
 BLANK_BEFORE_SPACE = re.compile(r"\s ")
+#: Letters of the Latin-1 range, and ASCII signs without the apostrophe, which may belong to the word.
+LETTERS, SIGNS = "A-Za-zÀ-ÖØ-öø-ÿ", r"[!-&(-/:-@\[-`{-~]"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)({SIGNS}{{0,4}})")
 LONG_WORD = 64
 MARK = "\x01"
 
@@ -46,6 +52,25 @@ class Encoder:
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
         self.mark = self.tokenizer.encode(f" {MARK}", add_special_tokens=False).ids
+        self.forms = self._letter_forms()
+        self.ends = {"": b""}
+
+    def _letter_forms(self) -> dict[int, str] | None:
+        """How the merge rules see a space and each plain letter; None if plain words may be split differently."""
+        added = [token.content.strip() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(re.fullmatch(f"[{LETTERS}]*{SIGNS}*", token) for token in added):
+            return None
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def units(text: str) -> list[str]:
+            return [unit for unit, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        forms = {chr(c): units(chr(c))[0] for c in range(256) if re.match(f"[{LETTERS}]", chr(c))}
+        word = "".join(forms)
+        first, *rest = units(f" {word}!?")
+        if len(rest) != 1 or not first.endswith("".join(forms.values())):
+            return None
+        return str.maketrans({" ": first.removesuffix("".join(forms.values())), **forms})
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """The ids of texts encoded in one piece each."""
@@ -65,7 +90,7 @@ class Encoder:
             self.known.clear()
             unknown = set().union(*pieces)
         long = [word for word in unknown if len(word) > LONG_WORD or MARK in word]
-        self._learn(list(unknown.difference(long)))
+        self._learn(self._learn_plain(unknown.difference(long)))
         self.known.update(zip(long, self.whole([" " + word for word in long])))
         ids = self.known.__getitem__
         for head, parts in zip(heads, pieces):
@@ -73,6 +98,27 @@ class Encoder:
         for word in long:
             del self.known[word]
 
+    def _learn_plain(self, words: set[str]) -> list[str]:
+        """Encode the plain words, with or without signs after them; returns the others."""
+        if self.forms is None:
+            return list(words)
+        others, known, ends, merged = [], self.known, self.ends, self.tokenizer.model.tokenize
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            letters, end = plain.groups()
+            ids = known.get(letters)
+            if ids is None:
+                unit = f" {letters}".translate(self.forms)
+                ids = known[letters] = array("I", [token.id for token in merged(unit)]).tobytes()
+            if end:
+                if end not in ends:
+                    ends[end] = as_bytes(self.tokenizer.encode(f"a{end}", add_special_tokens=False).ids[1:])
+                known[word] = ids + ends[end]
+        return others
+
     def _learn(self, words: list[str]) -> None:
         """Encode many words in one text, told apart by a mark between them."""
         for first in range(0, len(words), 2000):
