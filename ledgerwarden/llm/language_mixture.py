@@ -30,7 +30,7 @@ from ledgerwarden.llm import tables
 SLOTS = 1 << 16
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 def trigram_slots(raw: np.ndarray) -> np.ndarray:
@@ -137,7 +137,8 @@ def detect(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
                     held, size = [], 0
             yield pd.Series(found)
 
-    return documents.withColumn("languages", languages(F.col(text)))
+    # Marked so that a filter on the result stays above it instead of running the function a second time.
+    return documents.withColumn("languages", languages.asNondeterministic()(F.col(text)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
