@@ -17,7 +17,7 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, integrity, intake, reports, retention
+from ledgerwarden.plans import analytics, integrity, intake, reports, retention, signups
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import read_state, read_table, table_paths, unchanged_paths
 from ledgerwarden.streaming import intake as intake_stream
@@ -419,9 +419,9 @@ def append_rows(spark: SparkSession, tables: str, now: str = "2026-10-01", out_d
     used = intake.highest_used_ids(
         state.live_clients, state.live_invoices, state.archived_clients, state.archived_invoices
     ).first()["max_client_id"]
-    signups = spark.read.parquet(f"{tables.rstrip('/')}/client_signups.parquet")
+    forms = read_table(spark, tables, "client_signups")
     created = F.coalesce("created_at", F.lit(now).cast("timestamp"))
-    rows = signups.withColumn("client_id", F.lit((used or 0) + 1) + F.monotonically_increasing_id())
+    rows = forms.withColumn("client_id", F.lit((used or 0) + 1) + F.monotonically_increasing_id())
     added = store.store_once(spark, rows.withColumn("created_at", created), f"{base}/live_clients")
     manifest = unchanged_paths(spark, tables, set())
     manifest["live_clients"] = [*manifest["live_clients"], added]
@@ -431,6 +431,23 @@ def append_rows(spark: SparkSession, tables: str, now: str = "2026-10-01", out_d
     return before.unionByName(spark.read.parquet(added).select(F.lit(True).alias("is_new"), F.col("signup_id").alias("source_id"), *columns))
 
 
+def ingest_client_signups(
+    spark: SparkSession,
+    tables: str,
+    now: str = "2026-10-01 00:00:00+00:00",
+    out_dir: str | None = None,
+    feed: str | None = None,
+) -> DataFrame:
+    """Batch intake of new clients: accepted sign-ups get ids and join the live clients.
+
+    Returns the decision on every sign-up handled so far. ``feed`` is the folder
+    of the sign-ups, by default ``tables``; ``now`` fills missing creation times.
+    """
+    forms = read_table(spark, feed or tables, "client_signups")
+    target = signups.ingest(spark, tables, forms, read_state(spark, tables), now, _out(spark, out_dir, "sign-ups"))
+    return read_table(spark, target, "signup_ledger")
+
+
 def archive_growth_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Archived clients, invoices and revenue per invoice year and per run year."""
     return analytics.archive_growth(read_table(spark, tables, "archived_clients"), read_table(spark, tables, "archived_invoices"))

@@ -97,6 +97,18 @@ INTAKE_QUARANTINE = T.StructType(
     ]
 )
 
+_SIGNUP_FORM = [field for field in LIVE_CLIENTS.fields if field.name != "client_id"]
+CLIENT_SIGNUPS = T.StructType([T.StructField("signup_id", T.LongType()), *_SIGNUP_FORM])
+SIGNUP_QUARANTINE = T.StructType([*CLIENT_SIGNUPS.fields, T.StructField("status", T.StringType())])
+SIGNUP_LEDGER = T.StructType(
+    [
+        T.StructField("signup_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("client_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "live_clients": LIVE_CLIENTS,
     "live_invoices": LIVE_INVOICES,
@@ -106,6 +118,9 @@ TABLES = {
     "report_requests": REPORT_REQUESTS,
     "intake_accepted": INTAKE_ACCEPTED,
     "intake_quarantine": INTAKE_QUARANTINE,
+    "client_signups": CLIENT_SIGNUPS,
+    "signup_ledger": SIGNUP_LEDGER,
+    "signup_quarantine": SIGNUP_QUARANTINE,
 }
 
 STATE_TABLES = ("live_clients", "live_invoices", "archived_clients", "archived_invoices")

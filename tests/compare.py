@@ -14,6 +14,7 @@ TABLES = (
     "archived_clients",
     "archived_invoices",
     "invoice_intake",
+    "client_signups",
     "report_requests",
     "customer",
     "orders",
