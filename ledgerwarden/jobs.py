@@ -17,7 +17,7 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, integrity, intake, reports, retention, signups
+from ledgerwarden.plans import analytics, erasure, integrity, intake, reports, retention, signups
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import read_state, read_table, table_paths, unchanged_paths
 from ledgerwarden.streaming import intake as intake_stream
@@ -224,6 +224,15 @@ def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir:
     return purged
 
 
+def erase_superseded_data(spark: SparkSession, tables: str, as_of: str = AS_OF) -> DataFrame:
+    """Retention on a copy of the tables, then deletion of every stored copy the result does not use.
+
+    Returns the archived clients with the invoices removed and the live rows left, always 0.
+    """
+    _, removed = erasure.retain_and_erase(spark, tables, as_of)
+    return removed
+
+
 def revenue_conservation_audit(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Monthly revenue over both tiers before and after a retention run, month by month."""
 

@@ -47,6 +47,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the running job wrote itself."""
+    fs, hpath = _path(spark, path)
+    if fs.exists(hpath) and not fs.delete(hpath, True):
+        raise OSError(f"{path} could not be deleted")
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stored intermediate results: ``spark.checkpoint.dir``.
 
