@@ -5,8 +5,9 @@ are normalised and hashed, the distinct documents holding each line are
 counted per host, lines above the limit are removed, and a document left
 with too few of its words is rejected. Copies must not turn their own content
 into boilerplate: equal texts count once, and a line is left alone when most
-of its documents are near copies of one another (they share the smallest hash
-of their three-word windows, whose probability is their resemblance).
+of its documents are near copies of one another. Near copies have a resemblance
+of ``near_copy`` at least, estimated from the smallest hashes of their three-word
+windows. One equal hash is not enough: pages that are mostly footer often have that.
 
 All steps are built-in Spark functions. The per-document measures are stored
 once, without the texts; what is shuffled afterwards are line hashes, counted
@@ -29,6 +30,7 @@ from ledgerwarden.llm import tables
 from ledgerwarden.llm.words import BLANKS, triples, words, words_in_repeated_triples
 
 SYMBOLS = "#*$%&|<>"
+SKETCH = 64
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class Limits:
     max_repeat_percent: int = 50
     max_documents_per_line: int = 10
     min_share_left: float = 0.2
+    near_copy: float = 0.8
 
 
 def line_hashes(text: Column) -> Column:
@@ -72,6 +75,7 @@ def measure(documents: DataFrame, text: str = "text", host: str = "source", key:
             line_hashes(body).alias("lines"),
         )
         .withColumn("triples", triples(F.col("words")))
+        .withColumn("smallest", F.slice(F.sort_array(F.array_distinct("triples")), 1, SKETCH))
         .select(
             F.monotonically_increasing_id().alias("row"),
             "key",
@@ -82,17 +86,42 @@ def measure(documents: DataFrame, text: str = "text", host: str = "source", key:
             "n_symbols",
             (F.size("raw_lines") - F.size(F.array_distinct("raw_lines"))).cast("bigint").alias("n_dup_lines"),
             words_in_repeated_triples(F.col("triples")).alias("n_repeat_words"),
-            F.coalesce(F.array_min("triples"), F.col("text_hash")).alias("sketch"),
+            F.coalesce(F.get("smallest", F.lit(0)), F.col("text_hash")).alias("least"),
+            F.transform("smallest", lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"),
             "lines",
         )
     )
 
 
+def with_copy_group(measures: DataFrame, limits: Limits) -> DataFrame:
+    """Adds ``copies``, equal for near copies of one host if they are enough to protect a line.
+
+    Documents with the same smallest window hash are compared with one of them, which
+    has the first few hashes that most of them have.
+    """
+    start = F.xxhash64(F.slice("sketch", 1, 4)).alias("start")
+    texts = measures.select("host", "least", start, "text_hash").distinct()
+    starts = texts.groupBy("host", "least", "start").agg(F.count("*").alias("n"), F.min("text_hash").alias("text_hash"))
+    groups = starts.groupBy("host", "least").agg(F.sum("n").alias("n"), F.max(F.struct("n", "text_hash")).alias("most"))
+    groups = groups.where(2 * F.col("n") > limits.max_documents_per_line)
+    # Stored, the few groups have a known size and are broadcast; the measures stay where they are.
+    models = tables.stored(groups.select(F.col("host").alias("at"), F.col("most.text_hash").alias("model")), "copy-models")
+    found = measures.join(models, F.col("host").eqNullSafe(F.col("at")) & (F.col("text_hash") == F.col("model")))
+    found = found.groupBy("at", F.col("least").alias("shared")).agg(F.min("sketch").alias("model sketch"))
+    near = measures.join(
+        tables.stored(found, "copy-sketches"), F.col("host").eqNullSafe(F.col("at")) & (F.col("least") == F.col("shared")), "left"
+    )
+    both, either = F.array_intersect("sketch", "model sketch"), F.array_union("sketch", "model sketch")
+    alike = F.size(both) >= limits.near_copy * F.size(either)
+    return near.withColumn("copies", F.when(alike, F.col("least")).otherwise(F.col("text_hash")))
+
+
 def common_lines(measures: DataFrame, limits: Limits) -> DataFrame:
     """Lines per host found in more distinct documents than allowed."""
-    seen = measures.select("host", "sketch", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
+    grouped = with_copy_group(measures, limits)
+    seen = grouped.select("host", "copies", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
     texts = seen.distinct()
-    alike = texts.groupBy("host", "line", "sketch").agg(F.count("*").alias("n"))
+    alike = texts.groupBy("host", "line", "copies").agg(F.count("*").alias("n"))
     per_line = alike.groupBy("host", "line").agg(F.sum("n").alias("n_documents"), F.max("n").alias("n_alike"))
     return per_line.where(
         (F.col("n_documents") > limits.max_documents_per_line) & (2 * F.col("n_alike") <= F.col("n_documents"))
@@ -113,7 +142,7 @@ def judge(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     return (
-        measures.drop("lines")
+        measures.drop("lines", "least", "sketch")
         .join(removed, "row", "left")
         .withColumn("n_left", left)
         .withColumn("base_failed", base_failed)

@@ -77,6 +77,17 @@ def test_common_lines_go_and_copies_stay(make):
     assert all(row.text == copies[0] for row in cleaned if row.doc_id >= 15)
 
 
+def test_pages_that_are_mostly_footer_are_rejected(make):
+    # Made-up pages of one host: 85 % of each is the same footer, the rest is its own.
+    footer = "\n".join(prose(1000 + i, 17) for i in range(12))
+    pages = [f"{prose(i, 36)}\n{footer}" for i in range(30)]
+    # Near copies of one text, each with one word of its own, keep their lines.
+    body = [prose(2000 + i, 20) for i in range(12)]
+    near = ["\n".join([*body[:6], f"{prose(3000 + i, 1)}{i} {body[6]}", *body[7:]]) for i in range(30)]
+    cleaned = line_quality.clean(make([*pages, *near])).collect()
+    assert {row.doc_id: row.text for row in cleaned} == {30 + i: text for i, text in enumerate(near)}
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     alphabets = {"aa": "abcdef", "bb": "mnopqr"}
     rows = [(prose(i, 60, alphabet), lang) for i in range(40) for lang, alphabet in alphabets.items()]
