@@ -1,7 +1,8 @@
 """Document fingerprints after I-Match, on random subsets of a lexicon.
 
 The lexicon holds the terms found in between ``rarest`` and ``commonest`` of all
-documents, which is a band of inverse document frequency. A document's lexicon
+different texts, which is a band of inverse document frequency; copies count once,
+or the terms of a much copied text would be too common. A document's lexicon
 terms are made distinct and sorted; random subsets of the lexicon are
 intersected with them and each intersection is hashed. An edit changes only
 the subsets whose terms it touches, so the share of equal subset hashes tells
@@ -44,8 +45,15 @@ def terms(text: Column) -> Column:
 
 def lexicon(documents: DataFrame, text: str = "text", rarest: float = 0.001, commonest: float = 0.05) -> DataFrame:
     """One row with ``lexicon``, the bitmap of the slots of all terms within the band."""
-    total = documents.count()
-    found = documents.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    body = F.coalesce(F.col(text), F.lit(""))
+    hashed = documents.select(body.alias("text"), F.xxhash64(body).alias("hash"))
+    copies = tables.stored(hashed.groupBy("hash").count(), "text-copies")
+    total = copies.count()
+    # Stored, the repeated hashes have a known size; while they are few, only repeated texts are shuffled.
+    repeated = tables.stored(copies.where("count > 1").select("hash"), "repeated-texts")
+    first = hashed.join(repeated, "hash", "left_semi").dropDuplicates(["hash"])
+    different = hashed.join(repeated, "hash", "left_anti").unionByName(first)
+    found = different.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = found.where((F.col("count") >= rarest * total) & (F.col("count") <= max(1.0, commonest * total)))
     slot = F.col("term").bitwiseAND((1 << SLOT_BITS) - 1)
     bit = F.expr("shiftleft(1L, cast(term & 63 as int))")

@@ -109,6 +109,16 @@ def test_fingerprints_tell_edits_from_other_texts(make, odd_texts):
     assert found.count() == len(odd_texts) + 4
 
 
+def test_a_text_that_makes_up_a_third_keeps_its_terms(make):
+    base = prose(1, 300)
+    documents = make([base] * 20 + [prose(i, 300) for i in range(2, 42)])
+    edited = make([base, " ".join([*base.split()[:225], *prose(2, 75).split()])])
+    found = fingerprints.with_fingerprint(edited, fingerprints.lexicon(documents)).orderBy("doc_id").collect()
+    assert not any(row.fingerprint.startswith(fingerprints.WHOLE_TEXT) for row in found)
+    pair = edited.sparkSession.createDataFrame([(found[0].fingerprint, found[1].fingerprint)], "a string, b string")
+    assert pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
+
+
 def test_shards_are_even_and_keep_equal_texts_together(make, odd_texts):
     texts = [*odd_texts, *[prose(i // 3, 5) for i in range(60)], *["big group"] * 50]
     rows = sharding.assign(make(texts), 4).collect()
