@@ -4,8 +4,10 @@ Balanced label propagation: linked documents start spread over the shards.
 In each round every document looks at where those linked to it lie and wants to
 move to the shard with most of them. Moves are granted within quotas: as many
 from one shard to another as go the opposite way, and beyond that what the
-target has room for. So no shard ever exceeds its size. Documents without links
-then fill the shards up, and the row counts differ by one at most.
+target has room for. So no shard ever exceeds its size. Groups that are still cut
+when no move is left, because the shard they want is full, are then placed whole,
+the largest first, where there is room. Documents without links fill the shards
+up, and the row counts differ by one at most.
 
 Documents are linked when their texts are equal. Links are never listed:
 a group is counted per shard, at most one row for each, which also keeps a
@@ -88,6 +90,37 @@ def propagate(linked: DataFrame, sizes: list[int]) -> DataFrame:
     return linked
 
 
+def berths(groups: dict[int, int], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Places for whole groups, given how many there are of each size: size, first and last number, shard."""
+    room, found = list(room), []
+    for size, count in sorted(groups.items(), reverse=True):
+        first = 0
+        for shard in sorted(range(len(room)), key=lambda shard: -room[shard]):
+            fitting = min(count - first, room[shard] // size)
+            if fitting > 0:
+                found.append((size, first, first + fitting - 1, shard))
+                room[shard] -= fitting * size
+                first += fitting
+    return found
+
+
+def settle(linked: DataFrame, sizes: list[int]) -> DataFrame:
+    """Places groups of up to half a shard that are cut; rows of a group that fits nowhere are left out."""
+    chunks = linked.groupBy("group", "shard").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
+    groups = chunks.groupBy("group").agg(F.count("*").alias("parts"), F.sum("rows").alias("rows"), F.min("row").alias("row"))
+    cut = tables.stored(groups.where((F.col("parts") > 1) & (F.col("rows") <= min(sizes) // 2)).drop("parts"), "cut-groups")
+    counts = {r["rows"]: r["count"] for r in cut.groupBy("rows").count().collect()}
+    if not counts:
+        return linked
+    whole = linked.join(cut, "group", "left_anti").select("row", "group", "shard")
+    loads = {r["shard"]: r["count"] for r in whole.groupBy("shard").count().collect()}
+    places = berths(counts, [size - loads.get(shard, 0) for shard, size in enumerate(sizes)])
+    berth = linked.sparkSession.createDataFrame(places, "rows bigint, first bigint, last bigint, shard int")
+    placed = numbered(cut, sum(counts.values()), "rows").join(F.broadcast(berth), "rows").where("n between first and last")
+    moved = linked.select("row", "group").join(placed.select("group", "shard"), "group")
+    return tables.stored(whole.unionByName(moved), "shards")
+
+
 def assign(documents: DataFrame, shards: int = 8) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every document."""
     body = F.coalesce("text", F.lit(""))
@@ -107,7 +140,7 @@ def assign(documents: DataFrame, shards: int = 8) -> DataFrame:
     several = own.groupBy(group.alias("group")).count().where("count > 1").drop("count")
     linked = own.select("row", group.alias("group")).join(several, "group")
     spread = numbered(linked, total).select("row", "group", (F.col("n") % shards).cast("int").alias("shard"))
-    linked = propagate(tables.stored(spread, "shards"), sizes)
+    linked = settle(propagate(tables.stored(spread, "shards"), sizes), sizes)
 
     loads = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
     ends, filled = [], 0

@@ -119,6 +119,20 @@ def test_a_text_that_makes_up_a_third_keeps_its_terms(make):
     assert pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
 
 
+def test_pairs_stay_whole_beside_a_group_of_a_third(make):
+    texts = ["big group"] * 540 + [f"pair {i // 2}" for i in range(400)] + [f"single {i}" for i in range(660)]
+    rows = sharding.assign(make(texts)).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {200}
+    at = {}
+    for row in rows:
+        at.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert [text for text, shards in at.items() if len(shards) > 1] == ["big group"]
+
+
+def test_groups_get_places_where_they_fit_whole():
+    assert sharding.berths({2: 3, 5: 1}, [4, 6, 1]) == [(5, 0, 0, 1), (2, 0, 1, 0)]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(make, odd_texts):
     texts = [*odd_texts, *[prose(i // 3, 5) for i in range(60)], *["big group"] * 50]
     rows = sharding.assign(make(texts), 4).collect()
