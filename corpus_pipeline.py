@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerwarden.llm import language_mixture, line_quality, packing, simhash, tables
 
-MIN_LANGUAGE_SHARE = 0.4
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without lines common to many documents."""
@@ -22,10 +20,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a main language, which becomes their ``lang``."""
-    found = language_mixture.detect(docs, language_mixture.fit(docs))
-    main = F.get("languages", F.lit(0))
-    return found.where(main["share"] >= MIN_LANGUAGE_SHARE).withColumn("lang", main["lang"]).select(*docs.columns)
+    """Documents with a letter; their main language becomes ``lang``, which stays as given if no text is labelled."""
+    found = language_mixture.detect(docs.where(F.col("text").rlike(r"\p{L}")), language_mixture.fit(docs))
+    main = F.get("languages.lang", F.lit(0))
+    return found.withColumn("lang", F.coalesce(main, "lang")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerwarden.llm import (
@@ -62,3 +63,17 @@ def test_stages_keep_columns_and_drop_what_they_reject(spark, make, tmp_path):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {row.doc_id for row in packed.collect()} == {0, 1, 2}
+
+
+def test_documents_without_any_label_pass_the_language_stage(spark, make):
+    documents = make(["some plain words", "12 !", None, "日本語"])
+    kept = corpus_pipeline.identify_language(spark, documents, "")
+    assert sorted((row.doc_id, row.lang) for row in kept.collect()) == [(0, None), (3, None)]
+
+
+def test_a_text_in_several_languages_passes_the_language_stage(spark, make):
+    # Made-up languages, each with letters of its own, and one text with equal parts of all four.
+    words = ["abc cab bca ", "mno nom omn ", "rst str tsr ", "xyz zyx yxz "]
+    documents = make([*[word * 20 for word in words], "".join(word * 20 for word in words)])
+    labelled = documents.withColumn("lang", F.element_at(F.array(*map(F.lit, ["aa", "bb", "cc", "dd", None])), F.col("doc_id").cast("int") + 1))
+    assert corpus_pipeline.identify_language(spark, labelled, "").count() == 5
