@@ -82,27 +82,30 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 
 def near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Every document with its fingerprint and ``component_id``, the smallest doc_id it reaches."""
+    """Every document with its fingerprint, ``component_id``, the smallest doc_id it reaches, and ``root``.
+
+    The root is a fingerprint and tells components apart even if ids are null or repeated.
+    """
     own = tables.stored(fingerprints(documents, shingle), "simhash")
     smallest = own.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     roots = components(near_pairs(own, max_bits)).withColumnRenamed("node", "fingerprint")
     placed = smallest.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = placed.select("fingerprint", "root").join(least, "root").drop("root")
+    groups = placed.select("fingerprint", "root").join(least, "root")
     return own.join(groups, "fingerprint")
 
 
 def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id."""
     groups = near_copies(documents, shingle, max_bits)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "component_id").agg(
         F.min("text_hash").alias("kept_hash")
     )
     given = documents.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     kept = given.join(
         first, F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))
     )
-    return kept.dropDuplicates(["component_id"]).select(*documents.columns)
+    return kept.dropDuplicates(["root"]).select(*documents.columns)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,12 @@ def test_a_text_that_makes_up_a_third_keeps_its_terms(make):
     assert pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).first()[0] > 0.3
 
 
+def test_one_document_is_kept_of_each_text_under_null_and_equal_ids(make):
+    texts = [prose(i, 60) for i in range(6)]
+    documents = make([*texts, texts[0], texts[5]]).withColumn("doc_id", F.when(F.col("doc_id") % 6 > 2, 7))
+    assert sorted(row.text for row in simhash.drop_near_copies(documents).collect()) == sorted(texts)
+
+
 def test_pairs_stay_whole_beside_a_group_of_a_third(make):
     texts = ["big group"] * 540 + [f"pair {i // 2}" for i in range(400)] + [f"single {i}" for i in range(660)]
     rows = sharding.assign(make(texts)).collect()
