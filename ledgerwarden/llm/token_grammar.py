@@ -37,34 +37,53 @@ SLOTS = 1 << 18
 SHARD_IDS = 1 << 20
 
 
-def frequent_pairs(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def without_overlaps(at: np.ndarray, number: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of pairs that overlap the more frequent one, so that copies of a passage are folded alike."""
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    chosen = []
+    while len(at):
+        gain, touching = np.diff(rank[number]), np.diff(at) == 1
+        wins = np.ones(len(at), bool)
+        wins[:-1] &= ~(touching & (gain > 0))
+        wins[1:] &= ~(touching & (gain < 0))
+        chosen.append((at[wins], number[wins]))
+        near = wins.copy()
+        near[:-1] |= touching & wins[1:]
+        near[1:] |= touching & wins[:-1]
+        at, number = at[~near], number[~near]
+    return np.concatenate([c[0] for c in chosen]), np.concatenate([c[1] for c in chosen])
+
+
+def frequent_pairs(symbols: np.ndarray, least: int, by_count: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of frequent pairs without overlaps, the pair's number at each, and the pairs.
 
-    Pairs are counted in a table of slots; a slot counts the one pair that owns it.
+    A table of slots first rules out most rare pairs; the others are counted exactly.
     """
     left, right = symbols[:-1], symbols[1:]
-    codes = left.astype(np.uint64) << np.uint64(32) | right
     slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(14)
-    owners = np.zeros(SLOTS, np.uint64)
-    owners[slots] = codes
-    own = np.flatnonzero(owners[slots] == codes)
-    chosen = np.bincount(slots[own], minlength=SLOTS) >= least
-    at = own[chosen[slots[own]]]
-    if len(at):  # of neighbouring places every other one, from the left
-        fresh = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    at = np.flatnonzero(np.bincount(slots, minlength=SLOTS)[slots] >= least)
+    codes = left[at].astype(np.uint64) << np.uint64(32) | right[at]
+    pairs, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    often = counts[number] >= least
+    at, number = at[often], number[often]
+    if len(at):  # of neighbouring places every other one, from the left; by count, only where one pair repeats
+        fresh = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (by_count & (np.diff(number, prepend=-1) != 0)))
         run = np.arange(len(at)) - np.repeat(fresh, np.diff(fresh, append=len(at)))
-        at = at[run % 2 == 0]
-    used, number = np.unique(slots[at], return_inverse=True)
-    return at, number, owners[used]
+        at, number = at[run % 2 == 0], number[run % 2 == 0]
+        if by_count:
+            at, number = without_overlaps(at, number, counts)
+    used, number = np.unique(number, return_inverse=True)
+    return at, number, pairs[used]
 
 
-def compress(ids: np.ndarray, first_rule: int, least: int = 12, rounds: int = 8) -> tuple[np.ndarray, ...]:
-    """The remaining symbols, the rules (n, 2) and the ids each rule stands for."""
+def fold(ids: np.ndarray, first_rule: int, least: int, by_count: bool) -> tuple[np.ndarray, ...]:
+    """Replaces frequent pairs until none is left."""
     symbols, next_rule = ids.astype(np.uint32), first_rule
     rules, spans = [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
-    for _ in range(rounds):
-        at, number, pairs = frequent_pairs(symbols, least) if len(symbols) > 1 else ((), (), ())
-        if len(at) * 100 < len(symbols) or not len(at):
+    while len(symbols) > 1:
+        at, number, pairs = frequent_pairs(symbols, least, by_count)
+        if not len(at):
             break
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = np.concatenate([np.ones(1, np.uint32), spans])
@@ -78,6 +97,15 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 12, rounds: int = 8)
     return symbols, np.concatenate(rules), spans
 
 
+def compress(ids: np.ndarray, first_rule: int, least: int = 12) -> tuple[np.ndarray, ...]:
+    """The remaining symbols, the rules (n, 2) and the ids each rule stands for.
+
+    Taking every other pair suits short repeats, taking the more frequent one long
+    passages; the result with fewer symbols is kept.
+    """
+    return min((fold(ids, first_rule, least, by_count) for by_count in (False, True)), key=lambda found: len(found[0]))
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids behind a run of symbols."""
     while (deep := symbols >= first_rule).any():

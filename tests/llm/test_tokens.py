@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -70,3 +71,12 @@ def test_long_texts_are_encoded_and_decoded_exactly(make, tokenizers_dir, odd_te
     rows = tree_encoding.decode(tree_encoding.encode(make(odd_texts), path, leaf_chars=1000), path).collect()
     whole = tokens.encoder(path).whole([text or "" for text in odd_texts])
     assert {r.doc_id: (bytes(r.ids), r.text) for r in rows} == {i: (whole[i], t or "") for i, t in enumerate(odd_texts)}
+
+
+def test_long_repeats_are_folded_until_no_pair_is_frequent():
+    chance = np.random.default_rng(1)
+    ids = np.concatenate([np.tile(chance.integers(0, 5000, 3000), 40), chance.integers(0, 300, 200_000)]).astype(np.uint32)
+    symbols, rules, spans = token_grammar.compress(ids, 5000)
+    assert (token_grammar.expand(symbols, rules, 5000) == ids).all()
+    assert spans.max() > 256
+    assert max(Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist())).values()) < 12
