@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwarden.llm import tables
+from ledgerwarden.llm.words import triples, words
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
@@ -58,30 +59,37 @@ def labelled_sample(labels: DataFrame, max_labelled: int = 10_000) -> DataFrame:
     return tables.stored(sides[0].unionByName(sides[1]), "labelled-sample")
 
 
-def lexicon(documents: DataFrame, sample: DataFrame, max_terms: int = 20_000, least: float = 20.0) -> list[str]:
-    """The terms that are more common in toxic examples by a log-likelihood ratio of ``least``, the clearest first."""
+def lexicon(documents: DataFrame, sample: DataFrame, max_terms: int = 20_000, least: float = 20.0, lift: float = 3.0) -> list[str]:
+    """The terms at least ``lift`` times as common in toxic examples as in others, the clearest first.
+
+    Their log-likelihood ratio must reach ``least``, so chance finds among rare terms stay out. Texts that
+    agree in their smallest hash of three words are mostly copies and count once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: tuple[Counter, Counter] = (Counter(), Counter())
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = set(WORD.findall((text.as_py() or "").lower()))
-                found[toxic].update({term for word in words for term in terms(word)})
+                own = set(WORD.findall((text.as_py() or "").lower()))
+                found[toxic].update({term for word in own for term in terms(word)})
             names = list(found[0] | found[1])
             counts = [pa.array([side[name] for name in names], pa.int64()) for side in found]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *counts], ["term", "clean", "toxic"])
 
-    chosen = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id").dropDuplicates(["doc_id"])
-    rows = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    labelled = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
+    smallest = F.array_min(triples(words(F.lower("text"))))
+    alike = labelled.withColumn("alike", F.coalesce(smallest, F.xxhash64("text"))).dropDuplicates(["alike", "toxic"])
+    chosen = tables.stored(alike.select("toxic", "text"), "labelled-texts")
+    rows = {row["toxic"]: row["count"] for row in chosen.groupBy("toxic").count().collect()}
     if len(rows) < 2:
         return []
     share = rows[1] / (rows[0] + rows[1])
     both = F.col("clean") + F.col("toxic")
     part = lambda seen, expected: F.when(seen == 0, 0.0).otherwise(seen * F.log(seen / (both * expected)))
     ratio = 2 * (part(F.col("toxic"), share) + part(F.col("clean"), 1 - share))
-    counted = chosen.select("toxic", "text").mapInArrow(count, "term string, clean bigint, toxic bigint")
+    counted = chosen.mapInArrow(count, "term string, clean bigint, toxic bigint")
     totals = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = totals.where((F.col("toxic") > both * share) & (ratio >= least)).orderBy(ratio.desc(), "term").limit(max_terms)
+    telling = totals.where((F.col("toxic") * (1 - share) >= lift * F.col("clean") * share) & (ratio >= least)).orderBy(ratio.desc(), "term").limit(max_terms)
     return [row["term"] for row in telling.select("term").collect()]
 
 
