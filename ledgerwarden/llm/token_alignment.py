@@ -10,8 +10,9 @@ ends bound the range of those it shares a byte with.
 * tokenizer A is byte-level (``tokenizers`` library) and reads a space before the text;
 * tokenizer B is made of pieces (``sentencepiece``), which adds that space itself.
 
-Strings of special tokens within a text are ordinary text to both. Token pairs are
-then counted over the whole collection. The most frequent pairs go to every task:
+Neither merges across the border between a character and a following space, so a token
+of both ends there: each different word is aligned once by a worker and texts are put together
+from their words. Strings of special tokens are ordinary text to both. Token pairs are then counted over the whole collection. The most frequent pairs go to every task:
 at most ``COMMON_PAIRS`` pairs can hold that share of all links each, however
 large the collection. The others are joined by their pair, so none is a hot key.
 
@@ -24,10 +25,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +41,18 @@ from ledgerwarden.llm import tables, tokens
 
 SPACE = "▁"
 COMMON_PAIRS = 50_000
+KNOWN_WORDS = 400_000
+LONG_WORD = 1 << 16
 SLICE_CHARS = 1 << 21
+SLICE_TOKENS = 1 << 19
+ID_BITS = 20
 ARRAYS = ("a_ids", "b_ids", "overlaps", "closes")
 
 
 @lru_cache(maxsize=2)
 def byte_level(path: str):
-    """Tokenizer A, its special strings, and the bytes behind each id."""
+    """Tokenizer A and the bytes behind each id."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -57,7 +65,7 @@ def byte_level(path: str):
     own = [b""] * tokenizer.get_vocab_size(with_added_tokens=True)
     for text, number in tokenizer.get_vocab(with_added_tokens=True).items():
         own[number] = text.encode() if text in special else bytes(letters[c] for c in text)
-    return tokenizer, special, own
+    return tokenizer, own
 
 
 @lru_cache(maxsize=2)
@@ -70,6 +78,8 @@ def pieces(path: str):
     for number in range(model.get_piece_size()):
         piece = model.id_to_piece(number)
         own.append(bytes([int(piece[1:-1], 16)]) if model.is_byte(number) else piece.replace(SPACE, " ").encode())
+        if re.search(f"[^{SPACE}]{SPACE}", piece):
+            raise ValueError(f"{path} has pieces of several words")
     return model, own
 
 
@@ -102,28 +112,85 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return last - first + 1, closes
 
 
+class Words:
+    """Aligns words, each with the space before it, and keeps the results of up to ``KNOWN_WORDS`` words."""
+
+    def __init__(self, a_path: str, b_path: str):
+        (self.a, self.a_bytes), (self.b, self.b_bytes) = byte_level(a_path), pieces(b_path)
+        self.lone_space = [self.b.piece_to_id(SPACE)]
+        self.clear()
+
+    def clear(self) -> None:
+        self.known: dict[str, int] = {}
+        #: Where each known word's tokens of A and B start, the columns of all known words, and which words differ in bytes.
+        self.starts = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
+        self.columns = [np.empty(0, kind) for kind in (np.int32, np.int32, np.int32, bool)]
+        self.differs = np.empty(0, bool)
+
+    def align(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The columns of ``ARRAYS`` for all texts: where each text's values start and end, and the values."""
+        split = [tokens.BORDER.split(t) if tokens.BLANK_BEFORE_SPACE.search(f" {t}") else t.split(" ") for t in texts]
+        unknown = set().union(*split).difference(self.known)
+        if len(self.known) + len(unknown) > KNOWN_WORDS:
+            self.clear()
+            unknown = set().union(*split)
+        self._learn(list(unknown))
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        left_out = np.array([not t for t in texts])
+        left_out[text[self.differs[words]]] = True
+        words, text = words[~left_out[text]], text[~left_out[text]]
+        found = []
+        for column, starts in zip(self.columns, (self.starts[side] for side in (0, 1, 0, 0))):
+            sizes = starts[words + 1] - starts[words]
+            places = np.repeat(starts[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+            ends = np.cumsum(np.bincount(text, sizes, len(texts))).astype(np.int64)
+            found.append((np.concatenate([[0], ends]), column[places]))
+        if len(max(unknown, key=len, default="")) > LONG_WORD:
+            self.clear()
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        ids = (
+            [found.ids for found in self.a.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)],
+            [found or self.lone_space for found in self.b.encode(words, num_threads=1)],
+        )
+        flat, ends, word_ends = [], [], []
+        for own, rows in zip((self.a_bytes, self.b_bytes), ids):
+            flat.append(list(chain.from_iterable(rows)))
+            ends.append(np.cumsum(np.fromiter(map(len, map(own.__getitem__, flat[-1])), np.int64, len(flat[-1]))))
+            word_ends.append(np.cumsum(np.fromiter(map(len, rows), np.int64, len(rows))))
+        # All new words at once: their ends ascend as in one long text, if every word has the same bytes in both.
+        whole = "".join(f" {word}" for word in words).encode()
+        differs = np.zeros(len(words), bool)
+        if not all(b"".join(map(own.__getitem__, numbers)) == whole for own, numbers in zip((self.a_bytes, self.b_bytes), flat)):
+            for place, (word, *both) in enumerate(zip(words, *ids)):
+                raw = f" {word}".encode()
+                differs[place] = any(b"".join(map(own.__getitem__, i)) != raw for own, i in zip((self.a_bytes, self.b_bytes), both))
+            same = [word for word, other in zip(words, differs) if not other]
+            self._learn(same)
+            words = [word for word, other in zip(words, differs) if other]
+            flat, ends, word_ends = [[], []], [], [np.zeros(len(words), np.int64)] * 2
+            differs = np.ones(len(words), bool)
+        count, closes = overlaps(*ends) if flat[0] else ((), ())
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.differs = np.concatenate([self.differs, differs])
+        self.starts = [np.concatenate([old, old[-1] + new]) for old, new in zip(self.starts, word_ends)]
+        self.columns = [np.concatenate([old, np.asarray(new, old.dtype)]) for old, new in zip(self.columns, (*flat, count, closes))]
+
+
+@lru_cache(maxsize=1)
+def aligner(a_path: str, b_path: str) -> Words:
+    """One aligner for all tasks of a Python worker."""
+    return Words(a_path, b_path)
+
+
 def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """The tokens of every text under both tokenizers and how they overlap.
 
     ``doc_id``, ``a_ids`` and ``b_ids``; for each token of A, ``overlaps``, the number of
     tokens of B it shares a byte with, and ``closes``, true where a group ends.
     """
-    kinds = [np.int32, np.int32, np.int32, bool]
-
-    def aligned(texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        (tokenizer, special, a_bytes), (model, b_bytes) = byte_level(a_path), pieces(b_path)
-        quick = tokens.encoder(a_path).encode([f" {t}" if not any(s in t for s in special) else "" for t in texts])
-        for text, ids, b in zip(texts, quick, model.encode(texts, num_threads=1)):
-            a = np.frombuffer(ids, "<u4").tolist()
-            if text and not a:
-                a = tokenizer.encode(f" {text}", add_special_tokens=False).ids
-            a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-            whole = f" {text}".encode()
-            if not text or b"".join(a_parts) != whole or b"".join(b_parts) != whole:
-                yield tuple(np.empty(0, kind) for kind in kinds)
-                continue
-            ends = [np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) for parts in (a_parts, b_parts)]
-            yield np.array(a, np.int32), np.array(b, np.int32), *overlaps(*ends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,9 +200,8 @@ def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
                 size += len(held[-1])
                 if size >= SLICE_CHARS or place == batch.num_rows:
                     columns = []
-                    for rows, kind in zip(zip(*aligned(held)), kinds):
-                        offsets = np.cumsum([0, *map(len, rows)])
-                        columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(rows).astype(kind))))
+                    for offsets, values in aligner(a_path, b_path).align(held):
+                        columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(held)), *columns], ["doc_id", *ARRAYS])
                     first, held, size = place, [], 0
 
@@ -144,6 +210,15 @@ def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE_TOKENS`` tokens; a text stays whole."""
+    for batch in batches:
+        part = np.diff(batch.column("a_ids").offsets.to_numpy()).cumsum() // SLICE_TOKENS
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()] if batch.num_rows else []
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 class Links:
     """All overlapping token pairs of a batch of aligned texts, as one array over all its texts."""
 
@@ -155,23 +230,22 @@ class Links:
         last = np.cumsum(count - 1) + np.concatenate([[0], np.cumsum(closes)[:-1]]) if len(count) else count
         self.closes, owner = closes, np.repeat(np.arange(len(self.n_a)), self.n_a)
         within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-        self.doc = np.repeat(owner, count)
-        self.codes = self.a[np.repeat(np.arange(len(count)), count)].astype(np.int64) << 32 | self.b[np.repeat(last - count + 1, count) + within]
+        self.n_links = np.bincount(owner, count, len(self.n_a)).astype(np.int64)
         self.n_groups = np.bincount(owner, closes, len(self.n_a)).astype(np.int64)
+        b = self.b[np.repeat(last - count + 1, count) + within]
+        self.keys = np.repeat(owner << 2 * ID_BITS | self.a.astype(np.int64) << ID_BITS, count) | b
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, pair and number of links for every different pair of each text."""
-        order = np.lexsort((self.codes, self.doc))
-        doc, codes = self.doc[order], self.codes[order]
-        fresh = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(codes) != 0)])[: len(doc)])
-        return doc[fresh], codes[fresh], np.diff(fresh, append=len(doc))
+        keys, times = np.unique(self.keys, return_counts=True)
+        return keys >> 2 * ID_BITS, keys & (1 << 2 * ID_BITS) - 1, times
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``pair`` (id of A, id of B), the number of ``documents`` that link it, and whether no other pair of that id of A has more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             codes, documents = np.unique(Links(batch).distinct()[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(documents)], ["pair", "documents"])
 
@@ -179,11 +253,17 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
         aligned.select(*ARRAYS).mapInArrow(run, "pair bigint, documents bigint").groupBy("pair").agg(F.sum("documents").alias("documents")),
         "pair-counts",
     )
-    a = F.shiftright("pair", 32)
+    a = F.shiftright("pair", ID_BITS)
     highest = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("highest"))
     return counts.withColumn("a", a).join(highest, "a").select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best"))
 
 
+@lru_cache(maxsize=1)
+def marked_ids(count: int) -> list[str]:
+    """Every id in decimal with each of the marks that may follow it."""
+    return [f"{number}{mark}" for number in range(count) for mark in ",|;"]
+
+
 def group_texts(links: Links, batch: pa.RecordBatch) -> Iterator[str]:
     """The groups of each text as ``a1,a2|b1;a3|b2,b3``, the ids of A before those of B."""
     a_group = np.concatenate([[0], np.cumsum(links.closes)[:-1]]) if len(links.a) else links.a
@@ -193,14 +273,12 @@ def group_texts(links: Links, batch: pa.RecordBatch) -> Iterator[str]:
     b_group = np.repeat(np.arange(len(sizes)), sizes)
     group, ids = np.concatenate([a_group, b_group]), np.concatenate([links.a, links.b])
     order = np.argsort(group, kind="stable")
-    side = np.repeat([0, 1], [len(links.a), len(links.b)])[order]
-    group, text = group[order], list(map(str, ids[order].tolist()))
-    marks = np.where(np.diff(group, append=-1) != 0, ";", np.where(np.diff(side, append=0) > 0, "|", ",")).tolist()
-    start = 0
+    side, group = (order >= len(links.a)).astype(np.int8), group[order]
+    mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=0) > 0)
+    labels = marked_ids(1 << int(ids.max(initial=0)).bit_length())
+    start, codes = 0, (ids[order] * 3 + mark).tolist()
     for size in (links.n_a + links.n_b).tolist():
-        parts = [""] * (2 * size)
-        parts[::2], parts[1::2] = text[start : start + size], marks[start : start + size]
-        yield "".join(parts[:-1])
+        yield "".join(map(labels.__getitem__, codes[start : start + size]))[:-1]
         start += size
 
 
@@ -220,7 +298,7 @@ def summaries(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = known.value
-        for batch in batches:
+        for batch in slices(batches):
             links = Links(batch)
             doc, codes, times = links.distinct()
             at = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
@@ -231,7 +309,7 @@ def summaries(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=rows))])
             lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v[rare])) for v in (codes, times)]
             digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in group_texts(links, batch)]
-            numbers = (links.n_a, links.n_b, links.n_groups, np.bincount(links.doc, minlength=rows), add(best), add(documents))
+            numbers = (links.n_a, links.n_b, links.n_groups, links.n_links, add(best), add(documents))
             columns = [pa.array(np.asarray(values, np.int64)) for values in numbers]
             names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "pairs", "times"]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns, pa.array(digests, pa.string()), *lists], names)

@@ -26,7 +26,7 @@ def test_galloping_matches_a_plain_search():
 def plain_alignment(texts, folder):
     """The same digest by comparing all pairs of tokens of a text."""
     a_path, b_path = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
-    (tokenizer, _, a_bytes), (model, b_bytes) = token_alignment.byte_level(a_path), token_alignment.pieces(b_path)
+    (tokenizer, a_bytes), (model, b_bytes) = token_alignment.byte_level(a_path), token_alignment.pieces(b_path)
     found, documents = [], Counter()
     for text in texts:
         whole, sides = f" {text}".encode(), []
@@ -61,7 +61,7 @@ def plain_alignment(texts, folder):
 
 def test_alignments_match_a_comparison_of_all_tokens(spark, make, odd_texts, tokenizers_dir, tmp_path, monkeypatch):
     # Made-up texts with special strings, the mark of a space, split characters and repeated rows.
-    texts = [*odd_texts, "an <|endoftext|> <s> <0x0A> <unk>", "a▁b", "ﬁne ½ � 𝄞𝄞", "the cat  sat\n\n\ton the mat's", "the cat", "the cat"]
+    texts = [*odd_texts, "an <|endoftext|> <s> <0x0A> <unk>", "a▁b", "ﬁne ½ � 𝄞𝄞", "the cat  sat\n\n\ton the mat's", "the cat", "the cat", "end ", "a  b \n c"]
     chance = random.Random(4)
     texts += ["".join(chance.choices("ab é\n<Ω日1", k=200)) for _ in range(20)]
     monkeypatch.setattr(token_alignment, "COMMON_PAIRS", 40)  # so both ways of looking up counts are taken
