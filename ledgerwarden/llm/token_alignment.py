@@ -41,10 +41,9 @@ from ledgerwarden.llm import tables, tokens
 
 SPACE = "▁"
 COMMON_PAIRS = 50_000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 300_000
 LONG_WORD = 1 << 16
-SLICE_CHARS = 1 << 21
-SLICE_TOKENS = 1 << 19
+SLICE_CHARS = 1 << 20
 ID_BITS = 20
 ARRAYS = ("a_ids", "b_ids", "overlaps", "closes")
 
@@ -185,38 +184,29 @@ def aligner(a_path: str, b_path: str) -> Words:
     return Words(a_path, b_path)
 
 
+def aligned_slices(batches: Iterator[pa.RecordBatch], a_path: str, b_path: str) -> Iterator[pa.RecordBatch]:
+    """Keys and texts in, keys and the columns of ``ARRAYS`` out, in slices of about ``SLICE_CHARS`` characters."""
+    for batch in batches:
+        first, held, size = 0, [], 0
+        for place, text in enumerate(batch.column(1), 1):
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size >= SLICE_CHARS or place == batch.num_rows:
+                found = aligner(a_path, b_path).align(held)
+                columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)) for ends, values in found]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(held)), *columns], ["doc_id", *ARRAYS])
+                first, held, size = place, [], 0
+
+
 def align(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """The tokens of every text under both tokenizers and how they overlap.
 
     ``doc_id``, ``a_ids`` and ``b_ids``; for each token of A, ``overlaps``, the number of
     tokens of B it shares a byte with, and ``closes``, true where a group ends.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, held, size = 0, [], 0
-            for place, text in enumerate(batch.column(1), 1):
-                held.append(text.as_py() or "")
-                size += len(held[-1])
-                if size >= SLICE_CHARS or place == batch.num_rows:
-                    columns = []
-                    for offsets, values in aligner(a_path, b_path).align(held):
-                        columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)))
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(held)), *columns], ["doc_id", *ARRAYS])
-                    first, held, size = place, [], 0
-
     key = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, a_ids array<int>, b_ids array<int>, overlaps array<int>, closes array<boolean>"
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
-
-
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of about ``SLICE_TOKENS`` tokens; a text stays whole."""
-    for batch in batches:
-        part = np.diff(batch.column("a_ids").offsets.to_numpy()).cumsum() // SLICE_TOKENS
-        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist()] if batch.num_rows else []
-        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, stop - start)
+    return documents.select("doc_id", "text").mapInArrow(lambda batches: aligned_slices(batches, a_path, b_path), schema)
 
 
 class Links:
@@ -241,102 +231,101 @@ class Links:
         return keys >> 2 * ID_BITS, keys & (1 << 2 * ID_BITS) - 1, times
 
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """``pair`` (id of A, id of B), the number of ``documents`` that link it, and whether no other pair of that id of A has more."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            codes, documents = np.unique(Links(batch).distinct()[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(documents)], ["pair", "documents"])
-
-    counts = tables.stored(
-        aligned.select(*ARRAYS).mapInArrow(run, "pair bigint, documents bigint").groupBy("pair").agg(F.sum("documents").alias("documents")),
-        "pair-counts",
-    )
-    a = F.shiftright("pair", ID_BITS)
-    highest = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("highest"))
-    return counts.withColumn("a", a).join(highest, "a").select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best"))
-
-
 @lru_cache(maxsize=1)
 def marked_ids(count: int) -> list[str]:
     """Every id in decimal with each of the marks that may follow it."""
     return [f"{number}{mark}" for number in range(count) for mark in ",|;"]
 
 
-def group_texts(links: Links, batch: pa.RecordBatch) -> Iterator[str]:
+def group_texts(own: Links, batch: pa.RecordBatch) -> Iterator[str]:
     """The groups of each text as ``a1,a2|b1;a3|b2,b3``, the ids of A before those of B."""
-    a_group = np.concatenate([[0], np.cumsum(links.closes)[:-1]]) if len(links.a) else links.a
+    a_group = np.concatenate([[0], np.cumsum(own.closes)[:-1]]) if len(own.a) else own.a
     counts = batch.column("overlaps").flatten().to_numpy()
     # Groups hold as many tokens of B as their overlaps, less those counted twice because two tokens of A share them.
-    sizes = np.bincount(a_group, counts - ~links.closes, int(links.closes.sum())).astype(np.int64)
+    sizes = np.bincount(a_group, counts - ~own.closes, int(own.closes.sum())).astype(np.int64)
     b_group = np.repeat(np.arange(len(sizes)), sizes)
-    group, ids = np.concatenate([a_group, b_group]), np.concatenate([links.a, links.b])
+    group, ids = np.concatenate([a_group, b_group]), np.concatenate([own.a, own.b])
     order = np.argsort(group, kind="stable")
-    side, group = (order >= len(links.a)).astype(np.int8), group[order]
+    side, group = (order >= len(own.a)).astype(np.int8), group[order]
     mark = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=0) > 0)
     labels = marked_ids(1 << int(ids.max(initial=0)).bit_length())
     start, codes = 0, (ids[order] * 3 + mark).tolist()
-    for size in (links.n_a + links.n_b).tolist():
+    for size in (own.n_a + own.n_b).tolist():
         yield "".join(map(labels.__getitem__, codes[start : start + size]))[:-1]
         start += size
 
 
-def summaries(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per text: tokens, groups, links, links of the best pairs, and the counts of all links added up.
+def links(documents: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """The linked token pairs of every text: pairs of tokens that share a byte.
 
-    ``aligned`` must be stored; ``counts`` come from :func:`pair_counts`.
+    ``doc_id``; the numbers of tokens, groups and links; ``groups_sha256``, a digest of the groups
+    as written by :func:`group_texts`; ``pairs``, the different pairs (id of A times 2**20, plus id of B),
+    and ``times``, how often each is linked. Texts are aligned and linked slice by slice, so the
+    token arrays never leave the worker.
     """
-    aligned = aligned.withColumn("row", F.monotonically_increasing_id())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in aligned_slices(batches, a_path, b_path):
+            own = Links(batch)
+            doc, pairs, times = own.distinct()
+            ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=batch.num_rows))])
+            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in group_texts(own, batch)]
+            numbers = [pa.array(n, pa.int64()) for n in (own.n_a, own.n_b, own.n_groups, own.n_links)]
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)) for values in (pairs, times)]
+            names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *numbers, pa.array(digests, pa.string()), *lists], names)
+
+    key = documents.schema["doc_id"].dataType.simpleString()
+    numbers = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
+    schema = f"doc_id {key}, {numbers}, groups_sha256 string, pairs array<bigint>, times array<bigint>"
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """``pair``, the number of ``documents`` that link it, and ``best``: no other pair of its id of A is in more."""
+    counts = tables.stored(linked.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("documents")), "pair-counts")
+    a = F.shiftright("pair", ID_BITS)
+    highest = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("highest"))
+    return counts.withColumn("a", a).join(highest, "a").select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best"))
+
+
+def with_counts(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``linked`` (stored) with ``n_best``, its links of best pairs, and ``count_sum``, the documents of all links added up."""
+    given = linked.columns
+    linked = linked.withColumn("row", F.monotonically_increasing_id())
     counts = tables.stored(counts, "pair-counts")
     total = counts.agg(F.sum("documents")).first()[0] or 0
     is_common = F.col("documents") >= max(1, -(-total // COMMON_PAIRS))
     common = sorted(counts.where(is_common).collect())
-    known = aligned.sparkSession.sparkContext.broadcast(
-        tuple(np.array([row[name] for row in common], np.int64) for name in ("pair", "documents", "best"))
-    )
+    known = linked.sparkSession.sparkContext.broadcast([np.array([row[i] for row in common], np.int64) for i in range(3)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = known.value
-        for batch in slices(batches):
-            links = Links(batch)
-            doc, codes, times = links.distinct()
-            at = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
-            hit = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
-            rows = len(links.n_a)
-            add = lambda values: np.bincount(doc[hit], times[hit] * values[at[hit]], rows).astype(np.int64)
+        for batch in batches:
+            rows, (own, times) = batch.num_rows, (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
+            doc = np.repeat(np.arange(rows), np.diff(batch.column("pairs").offsets.to_numpy()))
+            at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+            hit = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
+            sums = [np.bincount(doc[hit], times[hit] * values[at[hit]], rows).astype(np.int64) for values in (best, documents)]
             rare = np.flatnonzero(~hit)
             ends = np.concatenate([[0], np.cumsum(np.bincount(doc[rare], minlength=rows))])
-            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v[rare])) for v in (codes, times)]
-            digests = [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in group_texts(links, batch)]
-            numbers = (links.n_a, links.n_b, links.n_groups, links.n_links, add(best), add(documents))
-            columns = [pa.array(np.asarray(values, np.int64)) for values in numbers]
-            names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "pairs", "times"]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *columns, pa.array(digests, pa.string()), *lists], names)
-
-    key = aligned.schema["doc_id"].dataType.simpleString()
-    numbers = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint"
-    found = tables.stored(
-        aligned.select("row", "doc_id", *ARRAYS).mapInArrow(
-            run, f"row bigint, doc_id {key}, {numbers}, groups_sha256 string, pairs array<bigint>, times array<bigint>"
-        ),
-        "alignments",
-    )
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[rare])) for values in (own, times)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, sums), *lists], ["row", "n_best", "count_sum", "pairs", "times"])
+
+    schema = "row bigint, n_best bigint, count_sum bigint, pairs array<bigint>, times array<bigint>"
+    found = tables.stored(linked.select("row", "pairs", "times").mapInArrow(run, schema), "counted-links")
     rare = found.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
-    added = (
-        rare.join(counts.where(~is_common), "pair")
-        .groupBy("row")
-        .agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("documents")).alias("more_sum"))
-    )
-    more = lambda name, extra: (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
-    return found.join(added, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", more("n_best", "more_best"), more("count_sum", "more_sum"), "groups_sha256"
+    joined = rare.join(counts.where(~is_common), "pair").select(
+        "row", F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best"), (F.col("times") * F.col("documents")).alias("count_sum")
     )
+    sums = found.select("row", "n_best", "count_sum").unionByName(joined).groupBy("row").agg(*(F.sum(n).alias(n) for n in ("n_best", "count_sum")))
+    return linked.join(sums, "row").select(*given, "n_best", "count_sum")
 
 
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public tokenizers align in every document."""
     tokenizers = os.environ["TOKENIZER_DIR"]
     paths = [os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    aligned = tables.stored(align(tables.read(spark, folder, "documents"), *paths), "aligned-tokens")
-    return summaries(aligned, pair_counts(aligned))
+    linked = tables.stored(links(tables.read(spark, folder, "documents"), *paths), "linked-tokens")
+    found = with_counts(linked, pair_counts(linked))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
