@@ -17,7 +17,7 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, erasure, integrity, intake, reports, retention, signups
+from ledgerwarden.plans import analytics, erasure, integrity, intake, reports, retention, schedule, signups
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import read_state, read_table, table_paths, unchanged_paths
 from ledgerwarden.streaming import intake as intake_stream
@@ -208,16 +208,47 @@ def retention_replay_daily(
     spark: SparkSession, tables: str, first: str = "2026-04-01", last: str = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Run retention on each day from ``first`` to ``last``; return the final rows."""
-    result = retention.replay_daily(spark, read_state(spark, tables), first, last, _out(spark, out_dir, "replay"))
+    result = schedule.replay_daily(spark, read_state(spark, tables), first, last, _out(spark, out_dir, "replay"))
     return retention.state_rows(result)
 
 
 def catch_up_retention(spark: SparkSession, tables: str, today: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Replay every run day missed since the last recorded run, through ``today``."""
-    result = retention.catch_up(spark, read_state(spark, tables), today, _out(spark, out_dir, "catch-up"))
+    result = schedule.catch_up(spark, read_state(spark, tables), today, _out(spark, out_dir, "catch-up"))
     return retention.state_rows(result)
 
 
+def tier_history(
+    spark: SparkSession, tables: str, first: str = "2026-04-01", last: str = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The day each row entered and left its table over daily runs from ``first`` to ``last``.
+
+    The four tables of any day ``d`` are at ``out_dir/day=<d>``.
+    """
+    root = _out(spark, out_dir, "history")
+    schedule.run_days(spark, read_state(spark, tables), first, last, root)
+    return schedule.tier_history(spark, root)
+
+
+def run_schedule(
+    spark: SparkSession,
+    tables: str,
+    first: str = AS_OF,
+    last: str = "2026-10-01",
+    out_dir: str | None = None,
+    feed: str | None = None,
+) -> DataFrame:
+    """Intake, retention and monthly reports on every day from ``first`` to ``last``; one row per day.
+
+    The tables of a day ``d`` are at ``out_dir/day=<d>``, the reports at ``out_dir/reports``.
+    ``feed`` is the folder of the order feed, by default ``tables``.
+    """
+    root = _out(spark, out_dir, "schedule")
+    messages = read_table(spark, feed or tables, "invoice_intake")
+    schedule.run_days(spark, read_state(spark, tables), first, last, root, feed=messages, source=tables)
+    return schedule.run_summary(spark, root, first, last)
+
+
 def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Opt-in purge of archive rows past total retention; returns the purged rows."""
     _, purged = retention.purge_archive(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "purge"), source=tables)

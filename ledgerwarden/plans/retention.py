@@ -178,7 +178,8 @@ def classify_invoices(
 ) -> DataFrame:
     """Every distinct live invoice with its ``fate`` and its owner's ``anon_id``.
 
-    fate: 'leftover' (already archived: dropped), 'inactive' (moves with its
+    fate: 'leftover' (already archived: dropped; with phase A alone, only if its
+    client is inactive), 'inactive' (moves with its
     inactive client), 'deleted' (an undated or unpriced invoice of an
     inactive client, deleted with it), 'expired' (an old invoice that moves
     on its own) or 'live'. With ``require_pseudonyms`` a moving invoice
@@ -196,6 +197,8 @@ def classify_invoices(
     )
     leftover = F.coalesce(F.col("_leftover"), F.lit(False))
     owner_inactive = F.coalesce(F.col("_owner_inactive"), F.lit(False))
+    if policy.invoice_years is None:  # phase A touches nothing but the invoices of inactive clients
+        leftover = leftover & owner_inactive
     fate = (
         F.when(leftover, "leftover")
         .when(owner_inactive & _complete(), "inactive")
@@ -493,8 +496,8 @@ def replay_daily_stepwise(
 
     Every day rewrites all four tables to ``root/day=<d>``; a stopped replay
     started again on the same ``root`` skips committed days. Simple, but its
-    cost grows with days times table size: ``replay_daily`` gives the same
-    tables from one pass.
+    cost grows with days times table size: ``schedule.replay_daily`` gives the
+    same tables from one pass.
     """
     base = root.rstrip("/")
     current = state
@@ -513,245 +516,6 @@ def replay_daily_stepwise(
     return current
 
 
-def _first_day_from(day_col, first: _dt.date, months: int):
-    """The first run day on or after ``first`` with ``day_col`` older than ``months``."""
-    older_at_first = day_col < F.add_months(F.lit(first), -months)
-    return F.when(older_at_first, F.lit(first)).otherwise(first_day_older_than(day_col, months))
-
-
-def replay_plan(state: State, first: _dt.date, last: _dt.date, policy: Policy = Policy()) -> tuple[DataFrame, DataFrame]:
-    """When each client and invoice would leave the live tier over daily runs.
-
-    Returns ``(clients, invoices)``. ``clients``: ``client_id, lapse_day,
-    subject_day`` for every retention subject of the range - the first run
-    day it is inactive, and the first run day it is a subject (inactive, or
-    owner of a moving old invoice). ``invoices``: every distinct live
-    invoice with ``fate`` ('leftover', 'inactive', 'deleted', 'expired' or
-    'live') and ``move_day``.
-
-    Daily runs only remove rows, and an invoice old enough to expire is
-    older than any active client's last invoice, so each client's lapse day
-    follows from its last invoice date alone, computed once. Leftovers are
-    dropped by the first run; later runs see the client's other invoices
-    only, which the second activity column accounts for.
-    """
-    leftover_ids = state.archived_invoices.select("invoice_id", F.lit(True).alias("_leftover"))
-    invoices = distinct_invoices(state.live_invoices).join(leftover_ids, "invoice_id", "left").withColumn(
-        "_leftover", F.coalesce("_leftover", F.lit(False))
-    )
-    dated = F.col("client_id").isNotNull() & F.col("invoice_date").isNotNull()
-    activity = state.live_invoices.where(dated).join(leftover_ids, "invoice_id", "left").groupBy("client_id").agg(
-        F.max("invoice_date").alias("_last_all"),
-        F.max(F.when(F.col("_leftover").isNull(), F.col("invoice_date"))).alias("_last_kept"),
-    )
-    live_clients = state.live_clients.select("client_id").join(activity, "client_id", "left")
-    if policy.inactive_years is None:
-        lapse = F.lit(None).cast("date")
-    else:
-        months = 12 * policy.inactive_years
-        inactive_first = F.col("_last_all").isNull() | (F.col("_last_all") < F.add_months(F.lit(first), -months))
-        later = F.when(F.col("_last_kept").isNull(), F.date_add(F.lit(first), 1)).otherwise(
-            F.greatest(first_day_older_than(F.col("_last_kept"), months), F.date_add(F.lit(first), 1))
-        )
-        lapse = F.when(inactive_first, F.lit(first)).otherwise(later)
-    lapsing = (
-        live_clients.select("client_id", lapse.alias("lapse_day"))
-        .where(F.col("lapse_day") <= F.lit(last))
-    )
-    complete = F.col("amount").isNotNull() & F.col("invoice_date").isNotNull()
-    if policy.invoice_years is None:
-        expiry = F.lit(None).cast("date")
-    else:
-        expiry = _first_day_from(F.col("invoice_date"), first, 12 * policy.invoice_years)
-    invoices = invoices.withColumn(
-        "_expiry",
-        F.when(complete & F.col("client_id").isNotNull() & ~F.col("_leftover") & (expiry <= F.lit(last)), expiry),
-    )
-    expiring_owners = (
-        invoices.where(F.col("_expiry").isNotNull())
-        .groupBy("client_id")
-        .agg(F.min("_expiry").alias("_first_expiry"))
-    )
-    subjects_ = lapsing.join(expiring_owners, "client_id", "full_outer").select(
-        "client_id",
-        "lapse_day",
-        F.least("lapse_day", "_first_expiry").alias("subject_day"),
-    )
-    return subjects_, invoices
-
-
-def _classify_replay(invoices: DataFrame, subject_map: DataFrame) -> DataFrame:
-    owners = subject_map.select("client_id", "lapse_day", "anon_id")
-    joined = invoices.join(owners, "client_id", "left")
-    complete = F.col("amount").isNotNull() & F.col("invoice_date").isNotNull()
-    fate = (
-        F.when(F.col("_leftover"), "leftover")
-        .when(F.col("lapse_day").isNotNull() & complete & (F.coalesce("_expiry", "lapse_day") >= F.col("lapse_day")), "inactive")
-        .when(F.col("lapse_day").isNotNull() & complete, "expired")
-        .when(F.col("lapse_day").isNotNull(), "deleted")
-        .when(F.col("_expiry").isNotNull(), "expired")
-        .otherwise("live")
-    )
-    day = F.when(F.col("fate") == "expired", F.col("_expiry")).when(
-        F.col("fate").isin("inactive", "deleted"), F.col("lapse_day")
-    )
-    checked_anon = F.when(
-        F.col("fate").isin(*MOVING) & F.col("anon_id").isNull(),
-        F.raise_error(F.lit("a moving invoice has no pseudonym")).cast("string"),
-    ).otherwise(F.col("anon_id"))
-    return (
-        joined.withColumn("fate", fate)
-        .withColumn("move_day", day)
-        .select("invoice_id", "amount", "invoice_date", "client_id", checked_anon.alias("anon_id"), "fate", "move_day")
-    )
-
-
-def replay_daily(
-    spark: SparkSession,
-    state: State,
-    first: str | _dt.date,
-    last: str | _dt.date,
-    root: str,
-    policy: Policy = Policy(),
-) -> State:
-    """The tables after the daily job has run on every day from ``first`` to ``last``.
-
-    The final tables equal one run at ``last``, except that each new
-    archive row carries the midnight of the first run day that archived it.
-    The plan of the whole range is computed in one pass and stored once with
-    the new pseudonyms, so each subject keeps one UUID throughout. Each
-    day's changes (new pseudonyms, moved invoices, removed rows) are written
-    once, partitioned by day, and then committed in day order: the marker
-    ``root/day=<d>`` names the folder of that day's changes. The final
-    tables are written to ``root/final``. A replay stopped midway, started
-    again on the same ``root`` for the same days, reuses the stored plan and changes and
-    resumes at the first uncommitted day.
-    """
-    base = root.rstrip("/")
-    first_day, last_day = as_date(first), as_date(last)
-    final_dir = f"{base}/final"
-    if first_day <= last_day:
-        store.claim(spark, base, f"daily retention from {first_day} to {last_day} with {policy}")
-    if store.read_manifest(spark, final_dir) is not None:
-        return read_state(spark, final_dir)
-    if first_day > last_day:
-        return state
-    subject_rows, invoices = replay_plan(state, first_day, last_day, policy)
-    existing = state.archived_clients.select(
-        "client_id", F.col("anon_id").alias("_old_anon"), F.col("archived_at").alias("_old_at")
-    )
-    is_new = F.col("_old_anon").isNull()
-    resolved = subject_rows.join(existing, "client_id", "left").select(
-        "client_id",
-        "lapse_day",
-        "subject_day",
-        F.when(is_new, random_uuid()).otherwise(F.col("_old_anon")).alias("anon_id"),
-        F.when(is_new, utc_midnight(F.col("subject_day"))).otherwise(F.col("_old_at")).alias("archived_at"),
-        is_new.alias("is_new"),
-    )
-    subject_map = spark.read.parquet(store.store_once(spark, resolved, f"{base}/_work/subjects"))
-    classified_path = store.store_once(spark, _classify_replay(invoices, subject_map), f"{base}/_work/invoices")
-    classified = spark.read.parquet(classified_path)
-
-    null = F.lit(None)
-    changes = (
-        subject_map.select(
-            F.col("subject_day").alias("day"),
-            F.lit("archived_clients").alias("table_name"),
-            F.col("client_id").alias("row_id"),
-            "client_id",
-            "anon_id",
-            F.lit("new_pseudonym").alias("action"),
-        )
-        .where("is_new")
-        .unionByName(
-            subject_map.where(F.col("lapse_day").isNotNull()).select(
-                F.col("lapse_day").alias("day"),
-                F.lit("live_clients").alias("table_name"),
-                F.col("client_id").alias("row_id"),
-                "client_id",
-                null.cast("string").alias("anon_id"),
-                F.lit("archive").alias("action"),
-            )
-        )
-        .unionByName(
-            classified.where(F.col("fate") != "live").select(
-                F.coalesce("move_day", F.lit(first_day)).alias("day"),
-                F.lit("live_invoices").alias("table_name"),
-                F.col("invoice_id").alias("row_id"),
-                "client_id",
-                "anon_id",
-                F.when(F.col("fate").isin(*MOVING), "archive").otherwise("drop").alias("action"),
-            )
-        )
-    )
-    changes_path = store.committed_attempt(spark, f"{base}/_work/changes")
-    if changes_path is None:
-        changes_path = f"{base}/_work/changes/{store.attempt_name()}"
-        changes.write.mode("errorifexists").partitionBy("day").parquet(changes_path)
-    for day in _days(first_day, last_day):
-        marker = f"{base}/day={day.isoformat()}"
-        if not store.exists(spark, marker):
-            store.write_text(spark, marker, f"{changes_path}/day={day.isoformat()}\n")
-
-    moved = classified.where(F.col("fate").isin(*MOVING)).select(
-        "invoice_id", "anon_id", "amount", "invoice_date", utc_midnight(F.col("move_day")).alias("archived_at")
-    )
-    new_clients = subject_map.where("is_new").select("client_id", "anon_id", "archived_at")
-    tables = {
-        "live_invoices": classified.where(F.col("fate") == "live").select(
-            "invoice_id", "amount", "invoice_date", "client_id"
-        ),
-        "archived_clients": state.archived_clients.unionByName(new_clients),
-        "archived_invoices": state.archived_invoices.unionByName(moved),
-        "live_clients": state.live_clients.join(
-            subject_map.where(F.col("lapse_day").isNotNull()).select("client_id"), "client_id", "left_anti"
-        ),
-    }
-    write_state(spark, final_dir, tables)
-    return read_state(spark, final_dir)
-
-
-def day_changes(spark: SparkSession, root: str, day: str | _dt.date) -> DataFrame | None:
-    """The committed changes of one replayed day, or None if it is not committed.
-
-    ``table_name, row_id, client_id, anon_id, action``: new pseudonyms,
-    clients and invoices archived, and invoices dropped on that day.
-    """
-    folder = store.read_text(spark, f"{root.rstrip('/')}/day={as_date(day).isoformat()}")
-    if folder is None:
-        return None
-    folder = folder.strip()
-    schema = "table_name string, row_id bigint, client_id bigint, anon_id string, action string"
-    if not store.exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
-
-
-def last_run_day(state: State) -> _dt.date | None:
-    """The latest UTC day of a recorded ``archived_at`` in the archive."""
-    days = (
-        state.archived_clients.select(utc_date(F.col("archived_at")).alias("d"))
-        .unionByName(state.archived_invoices.select(utc_date(F.col("archived_at")).alias("d")))
-        .agg(F.max("d"))
-        .first()[0]
-    )
-    return days
-
-
-def catch_up(spark: SparkSession, state: State, today: str | _dt.date, root: str, policy: Policy = Policy()) -> State:
-    """Replay every missed run day from the day after the last recorded run through ``today``.
-
-    The last recorded run is read from the archive; if no day is missing,
-    the tables are returned unchanged.
-    """
-    last = last_run_day(state)
-    first = (last + _dt.timedelta(days=1)) if last is not None else as_date(today)
-    if first > as_date(today):
-        return state
-    return replay_daily(spark, state, first, today, root, policy)
-
-
 def client_tier_status(state: State, as_of: str | _dt.date, years: int = schemas.INACTIVE_YEARS) -> DataFrame:
     """Where each known client stands at ``as_of``: active, inactive or archived."""
     live = last_activity(state.live_clients, state.live_invoices).select(

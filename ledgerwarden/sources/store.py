@@ -84,9 +84,9 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/ledgerwarden/{label}-{attempt_name()}"
 
 
-def write_parquet_once(df: DataFrame, path: str) -> None:
+def write_parquet_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to a path that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
 def committed_attempt(spark: SparkSession, base: str) -> str | None:
@@ -98,7 +98,7 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def store_once(spark: SparkSession, df: DataFrame, base: str) -> str:
+def store_once(spark: SparkSession, df: DataFrame, base: str, partition_by: tuple[str, ...] = ()) -> str:
     """Store ``df`` under ``base`` unless an earlier attempt already did.
 
     Returns the folder holding the stored rows. A restarted job therefore
@@ -109,7 +109,7 @@ def store_once(spark: SparkSession, df: DataFrame, base: str) -> str:
     if done is not None:
         return done
     target = f"{base.rstrip('/')}/{attempt_name()}"
-    write_parquet_once(df, target)
+    write_parquet_once(df, target, partition_by)
     return target
 
 

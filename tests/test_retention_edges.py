@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwarden import schemas
 from ledgerwarden.functions.dates import first_day_older_than
 from ledgerwarden.operators.activity import inactive_clients
-from ledgerwarden.plans import retention
+from ledgerwarden.plans import retention, schedule
 from ledgerwarden.sources import store
+from ledgerwarden.sources.tables import read_state
 
 from seed import AS_OF, client_rows, seed_state
 
@@ -99,7 +100,7 @@ def test_closed_form_replay_equals_day_by_day_runs(spark):
         (8, 99, D(2016, 1, 16), "8.00"),
     ]
     state = seed_state(spark, invoices=rows, clients=client_rows([1, 2, 3, 4, 5]))
-    fast = retention.replay_daily(spark, state, "2026-01-15", "2026-01-21", store.new_work_dir(spark, "replay"))
+    fast = schedule.replay_daily(spark, state, "2026-01-15", "2026-01-21", store.new_work_dir(spark, "replay"))
     slow = retention.replay_daily_stepwise(spark, state, "2026-01-15", "2026-01-21", store.new_work_dir(spark, "replay-step"))
     columns = ["table_name", "row_id", "client_id", "amount", "invoice_date", "archived_at"]
     a = sorted(map(tuple, retention.state_rows(fast).select(columns).collect()), key=repr)
@@ -112,15 +113,24 @@ def test_closed_form_replay_equals_day_by_day_runs(spark):
 def test_replay_started_again_returns_committed_result(spark):
     state = seed_state(spark)
     root = store.new_work_dir(spark, "replay-again")
-    first = retention.replay_daily(spark, state, "2026-01-10", "2026-01-15", root)
-    again = retention.replay_daily(spark, state, "2026-01-10", "2026-01-15", root)
+    first = schedule.replay_daily(spark, state, "2026-01-10", "2026-01-15", root)
+    again = schedule.replay_daily(spark, state, "2026-01-10", "2026-01-15", root)
     assert sorted(map(tuple, first.archived_clients.collect())) == sorted(map(tuple, again.archived_clients.collect()))
     days = [n for n in store.list_children(spark, root) if n.startswith("day=")]
     assert len(days) == 6
-    changed = retention.day_changes(spark, root, "2026-01-10")
-    assert {(r.table_name, r.action) for r in changed.collect()} >= {("live_clients", "archive"), ("archived_clients", "new_pseudonym")}
-    assert retention.day_changes(spark, root, "2026-01-11").count() == 0
-    assert retention.day_changes(spark, root, "2026-02-01") is None
+    tables = read_state(spark, f"{root}/day=2026-01-10")
+    assert tables.archived_clients.count() == first.archived_clients.count() > 0
+
+
+def test_phase_a_alone_leaves_other_invoices_even_if_archived(spark):
+    rows = [(10, 1, D(2025, 5, 1), "1.00"), (11, 1, D(2025, 5, 2), "2.00"), (12, 2, D(2020, 5, 1), "3.00"), (13, 2, D(2020, 5, 2), "4.00")]
+    archived = [(11, "a", Decimal("2.00"), D(2025, 5, 2), None), (13, "b", Decimal("4.00"), D(2020, 5, 2), None)]
+    state = seed_state(spark, invoices=rows, clients=client_rows((1, 2)), archived_invoices=archived)
+    after = retention.retain(spark, state, AS_OF, store.new_work_dir(spark, "phase-a"), retention.PHASE_A)
+    assert sorted(r.invoice_id for r in after.live_invoices.collect()) == [10, 11]
+    assert sorted(r.invoice_id for r in after.archived_invoices.collect()) == [11, 12, 13]
+    both = retention.retain(spark, state, AS_OF, store.new_work_dir(spark, "both-phases"))
+    assert [r.invoice_id for r in both.live_invoices.collect()] == [10]
 
 
 def test_phase_b_policy_guard():
