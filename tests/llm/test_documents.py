@@ -161,11 +161,28 @@ def test_chat_examples_train_each_reply_once(spark):
 
 
 def test_damage_is_found_where_it_is(spark, tmp_path):
-    pages = spark.createDataFrame([(i, f"http://x/{i}", prose(i, 30)) for i in range(60)] + [(None, None, None)], "page_id bigint, url string, html string").coalesce(1)
-    broken = F.when(F.col("page_id") == 41, F.overlay("html", F.lit("~"), F.lit(9))).otherwise(F.col("html"))
-    trees = []
-    for name, rows in (("a", pages), ("b", pages.withColumn("html", broken)), ("c", pages)):
-        warc_fixity.write_archive(rows, f"{tmp_path}/{name}", records_per_file=25)
-        trees.append(warc_fixity.merkle_tree(spark, f"{tmp_path}/{name}"))
-    assert [r.status for r in warc_fixity.damage(trees[0], trees[1]).collect()] == ["changed"]
-    assert warc_fixity.damage(trees[0], trees[2]).count() == 0
+    # Made-up pages and made-up damage: a longer, a shorter and a lost record, one added, one with another id.
+    rows = [(i, f"http://x/{i}", prose(i, 30)) for i in range(300)] + [(None, None, None)] * 2
+    altered = {41: prose(41, 33), 200: "short"}
+    replicas = {
+        "same": rows,
+        "changed": [(i, url, altered.get(i, html)) for i, url, html in rows],
+        "lost": [row for row in rows if row[0] != 7],
+        "added": [*rows[:150], (999, "http://x/999", "new"), *rows[150:]],
+        "renamed": [(1234 if i == 66 else i, url, html) for i, url, html in rows],
+    }
+    trees, starts = {}, {}
+    for name, pages in {"original": rows, **replicas}.items():
+        frame = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+        warc_fixity.write_archive(frame, f"{tmp_path}/{name}", records_per_file=1000)
+        trees[name] = warc_fixity.merkle_tree(spark, f"{tmp_path}/{name}")
+        starts[name] = {r.record: r.start for r in trees[name].where("level = 0").collect()}
+    place = lambda name, page: starts[name][f"<urn:page:{page}> 1"]
+    found = {name: sorted((r.status, r.offset) for r in warc_fixity.damage(trees["original"], trees[name]).collect()) for name in replicas}
+    assert found == {
+        "same": [],
+        "changed": [("changed", place("original", 41)), ("changed", place("original", 200))],
+        "lost": [("missing", place("original", 7))],
+        "added": [("added", place("added", 999))],
+        "renamed": [("changed", place("original", 66))],
+    }
