@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from ledgerwarden.llm import tables, tokens
 from ledgerwarden.sources import store
 
-SLOTS = 1 << 18
+SLOT_BITS = 20
 SHARD_IDS = 1 << 20
 
 
@@ -55,57 +55,72 @@ def without_overlaps(at: np.ndarray, number: np.ndarray, counts: np.ndarray) ->
     return np.concatenate([c[0] for c in chosen]), np.concatenate([c[1] for c in chosen])
 
 
-def frequent_pairs(symbols: np.ndarray, least: int, by_count: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of frequent pairs without overlaps, the pair's number at each, and the pairs.
+def frequent_pairs(symbols: np.ndarray, open_at: np.ndarray, least: int, by_count: bool) -> tuple[np.ndarray, ...]:
+    """All places of frequent pairs; those without overlaps, the pair's number at each, and the pairs (n, 2).
 
-    A table of slots first rules out most rare pairs; the others are counted exactly.
+    Only the places ``open_at`` are looked at.
+
+    A table of slots first rules out most rare pairs. The others are counted exactly by
+    sorting pair and place as one number.
     """
-    left, right = symbols[:-1], symbols[1:]
-    slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(14)
-    at = np.flatnonzero(np.bincount(slots, minlength=SLOTS)[slots] >= least)
-    codes = left[at].astype(np.uint64) << np.uint64(32) | right[at]
-    pairs, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    often = counts[number] >= least
-    at, number = at[often], number[often]
+    left, right = symbols[open_at], symbols[open_at + 1]
+    slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(32 - SLOT_BITS)
+    some = np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= least
+    left, right, at = left[some].astype(np.uint64), right[some].astype(np.uint64), open_at[some].astype(np.uint64)
+    width, bits = np.uint64(int(symbols.max()).bit_length()), np.uint64(len(symbols).bit_length())
+    if 2 * width + bits > 64:
+        raise ValueError("a shard holds too many ids for its vocabulary")
+    placed = np.sort((left << width | right) << bits | at)
+    pairs, at = placed >> bits, placed & ((np.uint64(1) << bits) - np.uint64(1))
+    starts = np.flatnonzero(np.diff(pairs, prepend=np.uint64(2**64 - 1)))
+    counts = np.diff(starts, append=len(pairs))
+    often = counts >= least
+    pairs, at = pairs[starts[often]], at[np.repeat(often, counts)]
+    counts = counts[often]
+    number = np.repeat(np.arange(len(pairs), dtype=np.uint64), counts)
+    placed = np.sort(at << bits | number)
+    at, number = (placed >> bits).astype(np.int64), (placed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    everywhere = at
     if len(at):  # of neighbouring places every other one, from the left; by count, only where one pair repeats
         fresh = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (by_count & (np.diff(number, prepend=-1) != 0)))
         run = np.arange(len(at)) - np.repeat(fresh, np.diff(fresh, append=len(at)))
         at, number = at[run % 2 == 0], number[run % 2 == 0]
         if by_count:
             at, number = without_overlaps(at, number, counts)
-    used, number = np.unique(number, return_inverse=True)
-    return at, number, pairs[used]
+    used = np.bincount(number, minlength=len(pairs)) > 0
+    pairs = pairs[used]
+    return everywhere, at, (np.cumsum(used) - 1)[number], np.stack([pairs >> width, pairs & ((np.uint64(1) << width) - np.uint64(1))], axis=1).astype(np.uint32)
+
 
+def compress(ids: np.ndarray, first_rule: int, least: int = 12) -> tuple[np.ndarray, ...]:
+    """Replaces frequent pairs until none is left: the remaining symbols, the rules (n, 2) and the ids each stands for.
 
-def fold(ids: np.ndarray, first_rule: int, least: int, by_count: bool) -> tuple[np.ndarray, ...]:
-    """Replaces frequent pairs until none is left."""
+    After the first round only pairs with a new symbol or that were frequent before are
+    counted again; all others can but have become rarer. The first round takes every other
+    pair of a run, which suits short repeats, the later ones the more frequent pair, which suits long ones.
+    """
     symbols, next_rule = ids.astype(np.uint32), first_rule
     rules, spans = [np.empty((0, 2), np.uint32)], np.empty(0, np.uint32)
-    while len(symbols) > 1:
-        at, number, pairs = frequent_pairs(symbols, least, by_count)
+    open_at = np.arange(len(symbols) - 1)
+    while len(open_at):
+        everywhere, at, number, new = frequent_pairs(symbols, open_at, least, by_count=len(rules) > 1)
         if not len(at):
             break
-        new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = np.concatenate([np.ones(1, np.uint32), spans])
         spans = np.concatenate([spans, known[np.maximum(new.astype(np.int64) - first_rule + 1, 0)].sum(1, dtype=np.uint32)])
         rules.append(new)
         symbols[at] = next_rule + number
-        keep = np.ones(len(symbols), bool)
+        keep, again = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
         keep[at + 1] = False
-        symbols = symbols[keep]
+        again[everywhere] = True
+        # The symbol before a new one may itself be new: then its second half is gone, and its first half is open anyway.
+        again[at] = again[np.maximum(at - 1, 0)] = True
+        symbols, again = symbols[keep], again[keep]
+        open_at = np.flatnonzero(again[:-1])
         next_rule += len(new)
     return symbols, np.concatenate(rules), spans
 
 
-def compress(ids: np.ndarray, first_rule: int, least: int = 12) -> tuple[np.ndarray, ...]:
-    """The remaining symbols, the rules (n, 2) and the ids each rule stands for.
-
-    Taking every other pair suits short repeats, taking the more frequent one long
-    passages; the result with fewer symbols is kept.
-    """
-    return min((fold(ids, first_rule, least, by_count) for by_count in (False, True)), key=lambda found: len(found[0]))
-
-
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The ids behind a run of symbols."""
     while (deep := symbols >= first_rule).any():

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from ledgerwarden.llm import tables, tokens
 
 LEAF_CHARS = 1 << 14
+#: Words a worker keeps; it also holds the texts it joins and decodes.
+KNOWN_WORDS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -41,7 +43,7 @@ def id_widths(path: str) -> np.ndarray:
 
 def join(left: np.ndarray, right: np.ndarray, text: bytes, path: str, width: int = 16) -> np.ndarray:
     """The ids of ``text`` from those of its two halves."""
-    widths, encoder = id_widths(path), tokens.encoder(path)
+    widths, encoder = id_widths(path), tokens.encoder(path, KNOWN_WORDS)
     middle = int(widths[left].sum())
     while True:
         before, after = left[max(0, len(left) - width) :], right[:width]
@@ -71,17 +73,27 @@ def join_leaves(texts: list[str], ids: list[bytes], path: str) -> bytes:
     return nodes[0][1].astype("<u4").tobytes()
 
 
-def encode(documents: DataFrame, path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each whole text."""
+def decoded(ids: pa.Array, path: str) -> pa.Array:
+    """The texts that runs of ids stand for."""
+    numbers = [np.frombuffer(own.as_buffer(), "<u4").tolist() for own in ids]
+    return pa.array(tokens.load(path).decode_batch(numbers, skip_special_tokens=False), pa.string())
+
+
+def encode(documents: DataFrame, path: str, leaf_chars: int = LEAF_CHARS, with_text: bool = False) -> DataFrame:
+    """``doc_id`` and the ``ids`` of each whole text; ``with_text`` adds the ``text`` decoded from them."""
     given = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     key = given.schema["doc_id"].dataType.simpleString()
     is_long = F.length("text") > leaf_chars
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array(list(tokens.encoder(path).encode(batch.column("text").to_pylist())), pa.binary())
-            names = [name for name in batch.schema.names if name != "text" or "leaf" in batch.schema.names]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), ids], [*names, "ids"])
+        for batch in tokens.slices(batches, "text"):
+            columns = {name: batch.column(name) for name in batch.schema.names}
+            columns["ids"] = pa.array(list(tokens.encoder(path, KNOWN_WORDS).encode(columns["text"].to_pylist())), pa.binary())
+            if "leaf" not in columns:
+                del columns["text"]
+                if with_text:
+                    columns["text"] = decoded(columns["ids"], path)
+            yield pa.RecordBatch.from_pydict(columns)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -93,7 +105,7 @@ def encode(documents: DataFrame, path: str, leaf_chars: int = LEAF_CHARS) -> Dat
         frame = frame.sort_values("leaf")
         return pd.DataFrame({"row": frame["row"].iloc[:1], "ids": [join_leaves(list(frame["text"]), list(frame["ids"]), path)]})
 
-    short = given.where(~is_long).mapInArrow(encoded, f"doc_id {key}, ids binary")
+    short = given.where(~is_long).mapInArrow(encoded, f"doc_id {key}, ids binary" + ", text string" * with_text)
     long = tables.stored(given.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
     pieces = long.select("row", "text").mapInPandas(leaves, "row bigint, leaf bigint, text string")
     trees = (
@@ -102,18 +114,16 @@ def encode(documents: DataFrame, path: str, leaf_chars: int = LEAF_CHARS) -> Dat
         .groupBy("row")
         .applyInPandas(joined, "row bigint, ids binary")
     )
-    return short.unionByName(long.select("row", "doc_id").join(trees, "row").select("doc_id", "ids"))
+    whole = long.select("row", "doc_id").join(trees, "row").select("doc_id", "ids")
+    return short.unionByName(decode(whole, path) if with_text else whole)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
     """``encoded`` with the ``text`` its ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokens.load(path)
-        for batch in batches:
-            ids = [np.frombuffer(own, "<u4").tolist() for own in batch.column("ids").to_pylist()]
-            texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+        for batch in tokens.slices(batches, "ids"):
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded(batch.column("ids"), path)], [*batch.schema.names, "text"])
 
     key = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {key}, ids binary, text string")
@@ -122,7 +132,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and decoded text of every document, as counts and digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode(encode(tables.read(spark, folder, "documents"), path), path).select(
+    return encode(tables.read(spark, folder, "documents"), path, with_text=True).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
