@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from ledgerwarden.llm import tables, tokens
 from ledgerwarden.sources import store
 
-SLOT_BITS = 20
 SHARD_IDS = 1 << 20
 
 
@@ -58,19 +57,13 @@ def without_overlaps(at: np.ndarray, number: np.ndarray, counts: np.ndarray) ->
 def frequent_pairs(symbols: np.ndarray, open_at: np.ndarray, least: int, by_count: bool) -> tuple[np.ndarray, ...]:
     """All places of frequent pairs; those without overlaps, the pair's number at each, and the pairs (n, 2).
 
-    Only the places ``open_at`` are looked at.
-
-    A table of slots first rules out most rare pairs. The others are counted exactly by
-    sorting pair and place as one number.
+    Only the places ``open_at`` are looked at. Pair and place are sorted as one number.
     """
-    left, right = symbols[open_at], symbols[open_at + 1]
-    slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(32 - SLOT_BITS)
-    some = np.bincount(slots, minlength=1 << SLOT_BITS)[slots] >= least
-    left, right, at = left[some].astype(np.uint64), right[some].astype(np.uint64), open_at[some].astype(np.uint64)
     width, bits = np.uint64(int(symbols.max()).bit_length()), np.uint64(len(symbols).bit_length())
     if 2 * width + bits > 64:
         raise ValueError("a shard holds too many ids for its vocabulary")
-    placed = np.sort((left << width | right) << bits | at)
+    placed = (symbols[open_at].astype(np.uint64) << width | symbols[open_at + 1]) << bits | open_at.astype(np.uint64)
+    placed.sort()
     pairs, at = placed >> bits, placed & ((np.uint64(1) << bits) - np.uint64(1))
     starts = np.flatnonzero(np.diff(pairs, prepend=np.uint64(2**64 - 1)))
     counts = np.diff(starts, append=len(pairs))
