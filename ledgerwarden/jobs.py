@@ -579,6 +579,7 @@ def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) ->
         state.archived_invoices,
         base,
         f"{base}/_checkpoint",
+        tables=tables,
     )
     query.awaitTermination()
     intake_stream.publish(spark, tables, base, f"{base}/tables/{store.attempt_name()}")

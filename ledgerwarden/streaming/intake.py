@@ -14,6 +14,11 @@ reads new files in arrival order. Two queries are provided:
   message ids (ids grow with time, so Parquet statistics skip the other
   batches' files), and the highest id assigned so far is kept in a one-line
   marker per batch.
+  Ten batches are merged into one folder sorted by message id, ten such folders
+  into a larger one, and so on: however long the stream has run, a batch opens
+  at most nine folders of each size.
+* with the location of the tables given, every batch also commits a result set
+  in which the live invoices include all accepted so far, before the next batch starts.
 * running monthly revenue: every batch also commits the monthly totals of
   the invoices it accepted, so the current revenue is the totals of both
   tiers plus the sum of the committed batch totals, and a restart resumes
@@ -35,6 +40,8 @@ from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import table_paths
 
 FEED_FILES = "invoice_intake*.parquet"
+TOTALS = "month_day date, revenue decimal(20,2), invoices bigint"
+MERGED = 10
 
 
 def read_feed(spark: SparkSession, feed_dir: str, pattern: str = FEED_FILES, files_per_batch: int = 1) -> DataFrame:
@@ -47,16 +54,43 @@ def read_feed(spark: SparkSession, feed_dir: str, pattern: str = FEED_FILES, fil
     )
 
 
+def _span(name: str) -> tuple[int, int]:
+    """First and last batch of a folder named ``batch=<id>`` or, if merged, ``batch=<first>-<last>``."""
+    first, _, last = name.removeprefix("batch=").partition("-")
+    return int(first), int(last or first)
+
+
+def committed_folders(spark: SparkSession, base: str) -> list[str]:
+    """The folders that hold every committed batch under ``base`` once: merged ones in place of their parts."""
+    spans = sorted((_span(name) + (name,) for name in store.list_children(spark, base) if name.startswith("batch=")), key=lambda s: (s[0], -s[1]))
+    found, covered = [], -1
+    for first, last, name in spans:
+        path = store.committed_attempt(spark, f"{base}/{name}") if first > covered else None
+        if path is not None:
+            found.append(path)
+            covered = last
+    return found
+
+
 def _committed(spark: SparkSession, base: str, schema) -> DataFrame:
     """Union of the committed batch outputs under ``base``."""
-    paths = [
-        f"{base}/{name}"
-        for name in store.list_children(spark, base)
-        if name.startswith("batch=") and store.committed_attempt(spark, f"{base}/{name}") is not None
-    ]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[store.committed_attempt(spark, p) for p in paths])
+    paths = committed_folders(spark, base)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_batches(spark: SparkSession, base: str, schema, order: str, batch_id: int) -> None:
+    """Merge the batches before ``batch_id`` that fill a folder of the next size.
+
+    Runs before a batch is handled, so a merge cut short by a failure is made up for; what was merged stays where it is.
+    """
+    size = MERGED
+    while batch_id and batch_id % size == 0:
+        first = batch_id - size
+        parts = [path for path in committed_folders(spark, base) if _span(path.split("/")[-2])[0] >= first]
+        if len(parts) > 1:
+            rows = spark.read.schema(schema).parquet(*parts)
+            store.store_once(spark, rows.repartitionByRange(order).sortWithinPartitions(order), f"{base}/batch={first:012d}-{batch_id - 1:012d}")
+        size *= MERGED
 
 
 def accepted_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,13 +112,15 @@ def stream_ingest(
     out_dir: str,
     checkpoint: str,
     available_now: bool = True,
+    tables: str | None = None,
 ):
     """Start the intake stream; returns the running query.
 
     Accepted invoices land in ``out_dir/accepted/batch=<id>`` (live invoice
     columns plus ``intake_id`` and ``received_at``), refused messages in
     ``out_dir/quarantine/batch=<id>`` with their reason. Progress is kept in
-    ``checkpoint``.
+    ``checkpoint``. With ``tables``, the location of the given tables, each batch commits
+    the result set ``out_dir/published/batch=<id>`` as its last step.
     """
     base = out_dir.rstrip("/")
     table_max = highest_invoice_id(spark, live_invoices, archived_invoices)
@@ -94,9 +130,18 @@ def stream_ingest(
         refused_dir = f"{base}/quarantine/batch={batch_id:012d}"
         totals_dir = f"{base}/totals/batch={batch_id:012d}"
         high_water = f"{base}/ids/batch={batch_id:012d}"
+        published = f"{base}/published/batch={batch_id:012d}"
+        for folder, schema, order in (
+            ("accepted", schemas.INTAKE_ACCEPTED, "intake_id"),
+            ("quarantine", schemas.INTAKE_QUARANTINE, "intake_id"),
+            ("totals", TOTALS, "month_day"),
+        ):
+            merge_batches(spark, f"{base}/{folder}", schema, order, batch_id)
         if all(store.committed_attempt(spark, d) for d in (accepted_dir, refused_dir, totals_dir)) and store.exists(
             spark, high_water
         ):
+            if tables is not None and store.read_manifest(spark, published) is None:
+                publish(spark, tables, base, published)
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         low, high = batch.agg(F.min("intake_id"), F.max("intake_id")).first()
@@ -128,6 +173,8 @@ def stream_ingest(
         if not store.exists(spark, high_water):
             store.write_text(spark, high_water, f"{max(after, int(top) if top is not None else 0)}\n")
         batch.unpersist()
+        if tables is not None and store.read_manifest(spark, published) is None:
+            publish(spark, tables, base, published)
 
     writer = feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -139,9 +186,7 @@ def publish(spark: SparkSession, tables: str, out_dir: str, location: str) -> No
     base = out_dir.rstrip("/")
     manifest = {name: table_paths(spark, tables, name) for name in schemas.STATE_TABLES}
     for name, folder in (("live_invoices", "accepted"), ("intake_accepted", "accepted"), ("intake_quarantine", "quarantine")):
-        batches = [n for n in store.list_children(spark, f"{base}/{folder}") if n.startswith("batch=")]
-        done = [store.committed_attempt(spark, f"{base}/{folder}/{batch}") for batch in batches]
-        manifest.setdefault(name, []).extend(path for path in done if path)
+        manifest.setdefault(name, []).extend(committed_folders(spark, f"{base}/{folder}"))
     store.write_manifest(spark, location, manifest)
 
 
@@ -166,7 +211,7 @@ def month_totals(accepted: DataFrame) -> DataFrame:
 
 def streamed_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running monthly totals: the sum of every committed batch's totals."""
-    committed = _committed(spark, f"{out_dir.rstrip('/')}/totals", "month_day date, revenue decimal(20,2), invoices bigint")
+    committed = _committed(spark, f"{out_dir.rstrip('/')}/totals", TOTALS)
     return committed.groupBy("month_day").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("invoices").cast("long").alias("invoices")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerwarden import jobs, schemas
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_table
+from ledgerwarden.sources.tables import read_state, read_table, write_state
+from ledgerwarden.streaming import intake as intake_stream
 from ledgerwarden.streaming.intake import accepted_so_far, read_feed, stream_ingest
 
 from seed import seed_state
@@ -115,3 +116,32 @@ def test_stream_batch_replayed_after_a_crash_appends_nothing_twice(spark, tmp_pa
     run()
     after = sorted((r.intake_id, r.invoice_id) for r in accepted_so_far(spark, out).collect())
     assert before == after and [i for i, _ in after] == [10, 11]
+
+
+def test_many_batches_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    # Made-up messages, one file and so one batch each; every third is sent again in the next file.
+    monkeypatch.setattr(intake_stream, "MERGED", 3)
+    feed_dir, tables, out = (str(tmp_path / name) for name in ("feed", "tables", "out"))
+    os.makedirs(feed_dir)
+    write_state(spark, tables, {name: seed_state(spark).table(name) for name in schemas.STATE_TABLES})
+    rows = [(i, T(2026, 7, 1, i), 1 + i % 5, "1,00" if i % 4 else "junk", "2026-06-30") for i in range(14)]
+    opened = []
+    folders = intake_stream.committed_folders
+    monkeypatch.setattr(intake_stream, "committed_folders", lambda *a: opened.append(len(folders(*a))) or folders(*a))
+
+    def live_rows(batch):
+        return read_table(spark, f"{out}/published/batch={batch:012d}", "live_invoices").count()
+
+    state = read_state(spark, tables)
+    for part in (range(8), range(8, 14)):  # the stream is stopped and started again in between
+        for i in part:
+            _write_feed(spark, feed_dir, f"invoice_intake-{i:02d}.parquet", [rows[i], *rows[i - 1 : i] * (i % 3 == 1)])
+        stream_ingest(
+            spark, read_feed(spark, feed_dir), state.live_clients, state.live_invoices, state.archived_invoices, out, f"{out}/_checkpoint", tables=tables
+        ).awaitTermination()
+    good = [i for i in range(14) if i % 4]
+    assert sorted(r.intake_id for r in accepted_so_far(spark, out).collect()) == good
+    assert len({r.invoice_id for r in accepted_so_far(spark, out).collect()}) == len(good)
+    assert [live_rows(i) - 21 for i in range(14)] == [len([g for g in good if g <= i]) for i in range(14)]
+    assert len(folders(spark, f"{out}/accepted")) == 4 and max(opened) <= 6
+    assert intake_stream.streamed_totals(spark, out).first()["invoices"] == len(good)
