@@ -17,9 +17,10 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, erasure, integrity, intake, reports, retention, schedule, signups
+from ledgerwarden.plans import analytics, databases, erasure, integrity, intake, reports, retention, schedule, signups
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, read_table, table_paths, unchanged_paths
+from ledgerwarden.sources.tables import create_tables as create_databases
+from ledgerwarden.sources.tables import described_tables, read_state, read_table, table_paths, unchanged_paths
 from ledgerwarden.streaming import intake as intake_stream
 
 AS_OF = "2026-07-01"
@@ -249,6 +250,22 @@ def run_schedule(
     return schedule.run_summary(spark, root, first, last)
 
 
+def create_tables(spark: SparkSession, tables: str, live_db: str | None = None, archive_db: str | None = None) -> DataFrame:
+    """Both tiers as databases with their typed tables, loaded from ``tables``; returns their columns and row counts.
+
+    Without names, two new databases are made.
+    """
+    fresh = store.attempt_name().replace("-", "_").lower()
+    live_db, archive_db = live_db or f"live_{fresh}", archive_db or f"archive_{fresh}"
+    create_databases(spark, live_db, archive_db, rows=read_state(spark, tables))
+    return described_tables(spark, f"{store.DATABASES}{live_db},{archive_db}")
+
+
+def retention_on_databases(spark: SparkSession, live_db: str, archive_db: str, as_of: str = AS_OF) -> DataFrame:
+    """The daily retention run on two databases, whose tables then hold the result; returns their rows."""
+    return retention.state_rows(read_state(spark, databases.retain_databases(spark, live_db, archive_db, as_of)))
+
+
 def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Opt-in purge of archive rows past total retention; returns the purged rows."""
     _, purged = retention.purge_archive(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "purge"), source=tables)

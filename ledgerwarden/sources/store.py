@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "_tables"
+#: A location of this form names the live and the archive database: ``databases:shop,shop_archive``.
+DATABASES = "databases:"
 
 
 def _path(spark: SparkSession, path: str):
@@ -167,7 +169,9 @@ def write_manifest(spark: SparkSession, location: str, tables: dict[str, list[st
 
 
 def read_manifest(spark: SparkSession, location: str) -> dict[str, list[str]] | None:
-    """The committed manifest of a result set, or None if it has none."""
+    """The committed manifest of a result set, or None if it has none, as databases do."""
+    if location.startswith(DATABASES):
+        return None
     text = read_text(spark, f"{location.rstrip('/')}/{MANIFEST}")
     if text is None:
         return None

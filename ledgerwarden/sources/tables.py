@@ -1,11 +1,13 @@
 """Reading and writing the tables of both tiers.
 
-Two layouts are understood:
+Three kinds of location are understood:
 
 * a *landed* folder, as exported from the production database: one Parquet
   dataset per table, named ``<table>.parquet``;
 * a *result set* written by a job of this package: a ``_tables`` manifest
-  naming the committed folders of each table.
+  naming the committed folders of each table;
+* two *databases* of the session catalog, ``databases:<live>,<archive>``, whose
+  tables are addressed by name.
 
 Every read applies the declared schema of the table.
 """
@@ -27,6 +29,8 @@ def read_table(
 ) -> DataFrame:
     """Scan one table of a landed folder or of a result set."""
     schema = schemas.TABLES[table]
+    if location.startswith(store.DATABASES):
+        return conform(spark.table(named_table(location, table)), table)
     manifest = manifest if manifest is not None else store.read_manifest(spark, location)
     if manifest is not None:
         paths = manifest.get(table)
@@ -42,8 +46,17 @@ def read_state(spark: SparkSession, location: str) -> State:
     return State(**{name: read_table(spark, location, name, manifest) for name in schemas.STATE_TABLES})
 
 
+def named_table(location: str, table: str) -> str:
+    """The quoted name of a table in the databases of ``location``."""
+    live, archive = location.removeprefix(store.DATABASES).split(",")
+    return f"`{archive if table.startswith('archived_') else live}`.`{table}`"
+
+
 def table_paths(spark: SparkSession, location: str, table: str) -> list[str]:
     """The storage folders holding ``table`` at ``location``."""
+    if location.startswith(store.DATABASES):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {named_table(location, table)}")
+        return [described.where("col_name = 'Location'").first()["data_type"]]
     manifest = store.read_manifest(spark, location)
     if manifest is not None:
         return list(manifest.get(table, []))
@@ -80,27 +93,42 @@ def append_rows(existing: DataFrame, rows: DataFrame, table: str, now: _dt.datet
     return conform(existing, table).unionByName(rows.select(columns))
 
 
-def create_tables(spark: SparkSession, live_db: str, archive_db: str, location: str) -> None:
-    """Create both tiers and their four typed tables if they are absent.
+def create_tables(spark: SparkSession, live_db: str, archive_db: str, location: str | None = None, rows: State | None = None) -> None:
+    """Create both tiers and their four typed tables where they are absent, each filled with its ``rows``.
 
-    The tables are Parquet tables of the session catalog, stored under
-    ``location``; running it again changes nothing.
+    The tables are Parquet tables of the session catalog, stored under ``location`` or else in the
+    warehouse. What exists is left as it is, so running it again changes nothing. A table appears
+    in the catalog once its rows are written, in a folder of its own.
     """
-    base = location.rstrip("/")
-    tiers = {
-        live_db: ("live_clients", "live_invoices"),
-        archive_db: ("archived_clients", "archived_invoices"),
-    }
-    for database, tables in tiers.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{base}/{database}.db'")
-        for table in tables:
-            columns = ", ".join(
-                f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.TABLES[table].fields
-            )
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({columns}) USING parquet "
-                f"LOCATION '{base}/{database}.db/{table}'"
-            )
+    for database in dict.fromkeys((live_db, archive_db)):
+        at = f" LOCATION '{location.rstrip('/')}/{database}.db'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{at}")
+    for table in schemas.STATE_TABLES:
+        name = named_table(f"{store.DATABASES}{live_db},{archive_db}", table)
+        if spark.catalog.tableExists(name):
+            continue
+        given = rows.table(table) if rows is not None else spark.createDataFrame([], schemas.TABLES[table])
+        database = spark.sql(f"DESCRIBE DATABASE {name.split('.')[0]}").where("info_name = 'Location'").first()["info_value"]
+        folder = f"{database.rstrip('/')}/{table}-{store.attempt_name()}"
+        conform(given, table).write.format("parquet").option("path", folder).saveAsTable(name)
+
+
+def described_tables(spark: SparkSession, location: str) -> DataFrame:
+    """One row per column of the four tables in the databases of ``location``, with the rows its table holds."""
+    parts = []
+    for table in schemas.STATE_TABLES:
+        held = spark.table(named_table(location, table))
+        tier = "archived" if table.startswith("archived_") else "live"
+        columns = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(n).alias("position"), F.lit(f.dataType.simpleString()).alias("column_type"))
+            for n, f in enumerate(held.schema.fields, 1)
+        ]
+        counted = held.agg(F.count("*").alias("row_count")).select(F.explode(F.array(*columns)).alias("column"), "row_count")
+        parts.append(counted.select(F.lit(tier).alias("tier"), F.lit(table).alias("table_name"), "column.*", "row_count"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
 
 
 def write_state(
