@@ -17,10 +17,10 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, databases, erasure, integrity, intake, reports, retention, schedule, signups
+from ledgerwarden.plans import analytics, databases, erasure, integrity, intake, reports, retention, schedule, signups, subjects
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import create_tables as create_databases
-from ledgerwarden.sources.tables import described_tables, read_state, read_table, table_paths, unchanged_paths
+from ledgerwarden.sources.tables import described_tables, read_state, read_table, table_paths, unchanged_paths, write_state
 from ledgerwarden.streaming import intake as intake_stream
 
 AS_OF = "2026-07-01"
@@ -266,6 +266,22 @@ def retention_on_databases(spark: SparkSession, live_db: str, archive_db: str, a
     return retention.state_rows(read_state(spark, databases.retain_databases(spark, live_db, archive_db, as_of)))
 
 
+def answer_access_request(spark: SparkSession, tables: str, emails: list[str] | str = "achats@courriel.test") -> DataFrame:
+    """Everything both tiers still hold about the clients behind ``emails`` (a list, or one text with commas)."""
+    return subjects.access_report(read_state(spark, tables), emails.split(",") if isinstance(emails, str) else emails)
+
+
+def merge_duplicate_clients(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Live clients that share an email become the first of them; returns those that leave."""
+    return subjects.merge_accounts(spark, tables, _out(spark, out_dir, "merged-accounts"))
+
+
+def rotate_pseudonyms(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Every pseudonym of the archive replaced by a new random one; returns old and new per row, for checking."""
+    after = subjects.rotate_pseudonyms(spark, tables, _out(spark, out_dir, "new-pseudonyms"))
+    return subjects.rotation(read_state(spark, tables), after)
+
+
 def purge_archive(spark: SparkSession, tables: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Opt-in purge of archive rows past total retention; returns the purged rows."""
     _, purged = retention.purge_archive(spark, read_state(spark, tables), as_of, _out(spark, out_dir, "purge"), source=tables)
@@ -302,14 +318,42 @@ def revenue_conservation_audit(spark: SparkSession, tables: str, as_of: str = AS
     )
 
 
+def _activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest live invoice per live client, from the stored aggregate if ``tables`` has one."""
+    clients = read_table(spark, tables, "live_clients")
+    if "client_activity" in (store.read_manifest(spark, tables) or {}):
+        return clients.select("client_id").join(read_table(spark, tables, "client_activity"), "client_id", "left")
+    return activity.last_activity(clients, read_table(spark, tables, "live_invoices"))
+
+
 def last_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Latest live invoice date of every live client."""
-    return activity.last_activity(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"))
+    return _activity(spark, tables)
 
 
 def inactive_clients(spark: SparkSession, tables: str, as_of: str = AS_OF, years: int = 3) -> DataFrame:
     """Live clients with no live invoice in the last ``years`` years at ``as_of``."""
-    return activity.inactive_clients(read_table(spark, tables, "live_clients"), read_table(spark, tables, "live_invoices"), as_of, years)
+    return _activity(spark, tables).where(activity.is_inactive("last_invoice_date", as_of, years))
+
+
+def track_activity(spark: SparkSession, tables: str, out_dir: str | None = None) -> str:
+    """Store the latest invoice of every client beside the tables, once; returns the new location.
+
+    Intake then updates it from the new invoices alone, and ``last_activity`` and
+    ``inactive_clients`` read it instead of all invoices.
+    """
+    base = _out(spark, out_dir, "activity").rstrip("/")
+    stored = activity.last_invoice_dates(read_table(spark, tables, "live_invoices"))
+    write_state(spark, base, {"client_activity": stored}, extra_paths=unchanged_paths(spark, tables, {"client_activity"}))
+    return base
+
+
+def last_activity_after_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Latest live invoice of every client once the order feed is taken in, without reading older invoices again."""
+    base = _out(spark, out_dir, "activity-after-intake").rstrip("/")
+    tracked = track_activity(spark, tables, f"{base}/before")
+    ingest_invoice_intake(spark, tracked, f"{base}/after", feed=tables)
+    return last_activity(spark, f"{base}/after")
 
 
 def expired_invoices(spark: SparkSession, tables: str, as_of: str = AS_OF, years: int = 10) -> DataFrame:

@@ -25,6 +25,13 @@ def last_invoice_dates(invoices: DataFrame) -> DataFrame:
     )
 
 
+def with_new_invoices(activity: DataFrame, added: DataFrame) -> DataFrame:
+    """Stored ``client_id, last_invoice_date`` rows brought up to date with ``added`` invoices alone."""
+    return last_invoice_dates(activity.select("client_id", F.col("last_invoice_date").alias("invoice_date")).unionByName(
+        added.select("client_id", "invoice_date")
+    ))
+
+
 def last_activity(clients: DataFrame, invoices: DataFrame) -> DataFrame:
     """Latest live invoice date of every live client; NULL when it has none.
 

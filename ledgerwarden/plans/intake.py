@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerwarden.functions.dates import month_start, month_text, utc_midnight, year_text
 from ledgerwarden.functions.text import parse_amount, parse_invoice_date
+from ledgerwarden.operators.activity import with_new_invoices
 from ledgerwarden.schemas import MONEY_SUM
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import table_paths, write_state
+from ledgerwarden.sources.tables import read_table, table_paths, write_state
 
 CONTENT = ("client_id", "amount_text", "invoice_date_text")
 
@@ -138,7 +139,8 @@ def ingest(
 
     ``out_dir`` becomes a result set whose ``live_invoices`` are the tables'
     live invoices plus the accepted ones, with the ``intake_accepted`` and
-    ``intake_quarantine`` ledgers extended. Ids already in a ledger
+    ``intake_quarantine`` ledgers extended. Stored client activity is updated from
+    the accepted invoices alone. Ids already in a ledger
     (``handled``) are skipped - the ledger is read only within the range of
     the intake's message ids - and the numbered rows are stored once before
     anything else reads them, so restarting gives the same ids.
@@ -166,14 +168,17 @@ def ingest(
     refused = screened.where(F.col("reason").isNotNull()).select(
         "intake_id", "received_at", "client_id", "amount_text", "invoice_date_text", "reason"
     )
+    changed = {
+        "live_invoices": accepted.select("invoice_id", "amount", "invoice_date", "client_id"),
+        "intake_accepted": accepted,
+        "intake_quarantine": refused,
+    }
+    if "client_activity" in (store.read_manifest(spark, tables) or {}):
+        changed["client_activity"] = with_new_invoices(read_table(spark, tables, "client_activity"), accepted)
     write_state(
         spark,
         base,
-        {
-            "live_invoices": accepted.select("invoice_id", "amount", "invoice_date", "client_id"),
-            "intake_accepted": accepted,
-            "intake_quarantine": refused,
-        },
+        changed,
         extra_paths={
             "live_clients": table_paths(spark, tables, "live_clients"),
             "live_invoices": table_paths(spark, tables, "live_invoices"),

@@ -41,11 +41,11 @@ from pyspark.sql import functions as F
 from ledgerwarden import schemas
 from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight, years_before
 from ledgerwarden.functions.text import random_uuid
-from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity
+from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity, last_invoice_dates
 from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, table_paths, unchanged_paths, write_state
+from ledgerwarden.sources.tables import conform, read_state, table_paths, unchanged_paths, write_state
 
 MOVING = ("inactive", "expired")
 
@@ -75,7 +75,7 @@ UNION ALL SELECT 'live_invoices', invoice_id, client_id, amount, invoice_date, N
 UNION ALL SELECT 'archived_clients', client_id, client_id, NULL, NULL, archived_at AT TIME ZONE 'UTC' FROM archived_clients
 UNION ALL SELECT 'archived_clients', client_id, client_id, NULL, NULL, TIMESTAMP '2026-07-01 00:00:00' FROM new_subjects
 UNION ALL SELECT 'archived_invoices', a.invoice_id, c.client_id, a.amount, a.invoice_date, a.archived_at AT TIME ZONE 'UTC'
-FROM archived_invoices a LEFT JOIN archived_clients c ON c.anon_id = a.anon_id
+FROM archived_invoices a LEFT JOIN (SELECT anon_id, min(client_id) AS client_id FROM archived_clients GROUP BY anon_id) c ON c.anon_id = a.anon_id
 UNION ALL SELECT 'archived_invoices', invoice_id, client_id, amount, invoice_date, TIMESTAMP '2026-07-01 00:00:00'
 FROM fate WHERE fate IN ('inactive', 'expired')
 """
@@ -315,6 +315,9 @@ def retain(
         tables["live_clients"] = state.live_clients
     if source is not None:
         shared |= unchanged_paths(spark, source, {*tables, *shared})
+        if "client_activity" in (store.read_manifest(spark, source) or {}):
+            left = store.store_once(spark, conform(live_invoices, "live_invoices"), f"{base}/live_invoices")
+            tables["client_activity"] = last_invoice_dates(spark.read.parquet(left))
     write_state(spark, base, tables, extra_paths=shared)
     return read_state(spark, base)
 
@@ -323,12 +326,10 @@ def state_rows(state: State, include_live_clients: bool = True) -> DataFrame:
     """The tables of a state as one row-level union, tagged with the table.
 
     An archived invoice's ``client_id`` is the client of its pseudonym
-    (matched exactly), else NULL; live rows have no pseudonym.
+    (matched exactly; the first if several hold it), else NULL; live rows have no pseudonym.
     """
     null = F.lit(None)
-    owners = state.archived_clients.select(
-        F.col("anon_id").alias("_anon"), F.col("client_id").alias("_owner")
-    )
+    owners = state.archived_clients.groupBy(F.col("anon_id").alias("_anon")).agg(F.min("client_id").alias("_owner"))
     parts = []
     if include_live_clients:
         parts.append(

@@ -97,6 +97,9 @@ INTAKE_QUARANTINE = T.StructType(
     ]
 )
 
+# Latest live invoice per owner, kept up to date by the jobs that add invoices.
+CLIENT_ACTIVITY = T.StructType([T.StructField("client_id", T.LongType()), T.StructField("last_invoice_date", T.DateType())])
+
 _SIGNUP_FORM = [field for field in LIVE_CLIENTS.fields if field.name != "client_id"]
 CLIENT_SIGNUPS = T.StructType([T.StructField("signup_id", T.LongType()), *_SIGNUP_FORM])
 SIGNUP_QUARANTINE = T.StructType([*CLIENT_SIGNUPS.fields, T.StructField("status", T.StringType())])
@@ -118,6 +121,7 @@ TABLES = {
     "report_requests": REPORT_REQUESTS,
     "intake_accepted": INTAKE_ACCEPTED,
     "intake_quarantine": INTAKE_QUARANTINE,
+    "client_activity": CLIENT_ACTIVITY,
     "client_signups": CLIENT_SIGNUPS,
     "signup_ledger": SIGNUP_LEDGER,
     "signup_quarantine": SIGNUP_QUARANTINE,

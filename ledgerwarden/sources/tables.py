@@ -64,7 +64,12 @@ def table_paths(spark: SparkSession, location: str, table: str) -> list[str]:
 
 
 def unchanged_paths(spark: SparkSession, location: str, replaced: set[str]) -> dict[str, list[str]]:
-    """Folders of every table at ``location`` that a job does not replace, ledgers included."""
+    """Folders of every table at ``location`` that a job does not replace, ledgers included.
+
+    The stored client activity holds only for the live invoices it was taken from.
+    """
+    if "live_invoices" in replaced:
+        replaced = {*replaced, "client_activity"}
     names = {*schemas.STATE_TABLES, *(store.read_manifest(spark, location) or {})}
     return {name: table_paths(spark, location, name) for name in sorted(names - replaced)}
 
