@@ -16,19 +16,19 @@ taken in alphabetical order; extra columns are kept by :func:`detect`.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwarden.llm import tables
 
 SLOTS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 BLOCK_BYTES = 1 << 20
 

@@ -105,10 +105,10 @@ def berths(groups: dict[int, int], room: list[int]) -> list[tuple[int, int, int,
 
 
 def settle(linked: DataFrame, sizes: list[int]) -> DataFrame:
-    """Places groups of up to half a shard that are cut; rows of a group that fits nowhere are left out."""
+    """Places cut groups whole that a shard can hold; rows of a group that fits nowhere are left out."""
     chunks = linked.groupBy("group", "shard").agg(F.count("*").alias("rows"), F.min("row").alias("row"))
     groups = chunks.groupBy("group").agg(F.count("*").alias("parts"), F.sum("rows").alias("rows"), F.min("row").alias("row"))
-    cut = tables.stored(groups.where((F.col("parts") > 1) & (F.col("rows") <= min(sizes) // 2)).drop("parts"), "cut-groups")
+    cut = tables.stored(groups.where((F.col("parts") > 1) & (F.col("rows") <= min(sizes))).drop("parts"), "cut-groups")
     counts = {r["rows"]: r["count"] for r in cut.groupBy("rows").count().collect()}
     if not counts:
         return linked

@@ -101,11 +101,10 @@ def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", "component_id").agg(
         F.min("text_hash").alias("kept_hash")
     )
-    given = documents.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    kept = given.join(
-        first, F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("kept_hash"))
-    )
-    return kept.dropDuplicates(["root"]).select(*documents.columns)
+    # The given columns travel as one, so none of them can clash with those used here.
+    given = documents.select(F.struct("*").alias("given"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    kept = given.join(first, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("hash") == F.col("kept_hash")))
+    return kept.dropDuplicates(["root"]).select("given.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

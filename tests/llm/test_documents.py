@@ -93,7 +93,7 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     rows = [(prose(i, 60, alphabet), lang) for i in range(40) for lang, alphabet in alphabets.items()]
     model = language_mixture.fit(spark.createDataFrame(rows, "text string, lang string"))
     mixed = prose(500, 90, "abcdef") + " " + prose(501, 30, "mnopqr")
-    asked = spark.createDataFrame([(prose(600, 50, "mnopqr"),), (mixed,), (None,), ("12 !",)], "text string")
+    asked = spark.createDataFrame([(prose(600, 50, "mnopqr"),), (mixed,), (None,), ("12 ½² Ⅷ!",)], "text string")
     one, two, *none = [row.languages for row in language_mixture.detect(asked, model).collect()]
     assert [x.lang for x in one] == ["bb"] and none == [[], []]
     assert [x.lang for x in two] == ["aa", "bb"] and abs(two[0].share - 0.75) < 0.1
@@ -135,6 +135,23 @@ def test_pairs_stay_whole_beside_a_group_of_a_third(make):
     assert [text for text, shards in at.items() if len(shards) > 1] == ["big group"]
 
 
+def test_groups_of_most_of_a_shard_stay_whole(make):
+    texts = [f"group {i // 70}" for i in range(210)] + [f"single {i}" for i in range(190)]
+    at = {}
+    for row in sharding.assign(make(texts), 4).collect():
+        at.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert all(len(shards) == 1 for shards in at.values())
+
+
+def test_given_columns_with_names_used_inside_are_kept(make):
+    base = prose(1, 60)
+    names = ["text_hash", "root", "component_id", "hash", "id", "given", "fingerprint"]
+    documents = make([base, base, prose(2, 60)]).select("*", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names))
+    kept = simhash.drop_near_copies(documents)
+    assert kept.columns == documents.columns
+    assert sorted(tuple(row[name] for name in names) for row in kept.collect()) == [tuple(f"{name}{i}" for name in names) for i in (0, 2)]
+
+
 def test_groups_get_places_where_they_fit_whole():
     assert sharding.berths({2: 3, 5: 1}, [4, 6, 1]) == [(5, 0, 0, 1), (2, 0, 1, 0)]
 

@@ -71,6 +71,12 @@ def test_documents_without_any_label_pass_the_language_stage(spark, make):
     assert sorted((row.doc_id, row.lang) for row in kept.collect()) == [(0, None), (3, None)]
 
 
+def test_given_columns_pass_the_language_stage(spark, make):
+    documents = make(["some plain words"]).withColumn("languages", F.lit("as given")).withColumn("given", F.lit(1))
+    kept = corpus_pipeline.identify_language(spark, documents, "")
+    assert kept.columns == documents.columns and kept.collect() == documents.collect()
+
+
 def test_a_text_in_several_languages_passes_the_language_stage(spark, make):
     # Made-up languages, each with letters of its own, and one text with equal parts of all four.
     words = ["abc cab bca ", "mno nom omn ", "rst str tsr ", "xyz zyx yxz "]
