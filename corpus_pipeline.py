@@ -2,6 +2,11 @@
 
 Each stage works on all documents its predecessor kept. ``run`` stores every
 result and reads it back, so a lost executor never repeats an earlier stage.
+
+All stages keep columns they do not know, whatever their names, and take an empty table.
+A null text has no words and is rejected by the quality rules. Of repeated rows, and of texts
+that tie as copies of each other, one document is kept, by the smallest ``doc_id``; rows with a
+null or repeated ``doc_id`` are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a letter; their main language becomes ``lang``, which stays as given if no text is labelled."""
-    found = language_mixture.detect(docs.where(F.col("text").rlike(r"\p{L}")), language_mixture.fit(docs))
-    main = F.get("languages.lang", F.lit(0))
-    return found.withColumn("lang", F.coalesce(main, "lang")).select(*docs.columns)
+    # The given columns travel as one, so none of them can clash with the result.
+    given = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("given"))
+    found = language_mixture.detect(given, language_mixture.fit(docs), text="given.text")
+    main = F.coalesce(F.get("languages.lang", F.lit(0)), "given.lang").alias("lang")
+    return found.select(*(main if name == "lang" else F.col("given").getField(name).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
