@@ -17,7 +17,7 @@ from ledgerwarden import schemas
 from ledgerwarden.functions import periods
 from ledgerwarden.operators import activity, checks, privacy, pseudonyms, revenue
 from ledgerwarden.operators import invoices as inv
-from ledgerwarden.plans import analytics, databases, erasure, integrity, intake, reports, retention, schedule, signups, subjects
+from ledgerwarden.plans import analytics, erasure, integrity, intake, reports, retention, schedule, signups, subjects
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import create_tables as create_databases
 from ledgerwarden.sources.tables import described_tables, read_state, read_table, table_paths, unchanged_paths, write_state
@@ -261,11 +261,6 @@ def create_tables(spark: SparkSession, tables: str, live_db: str | None = None,
     return described_tables(spark, f"{store.DATABASES}{live_db},{archive_db}")
 
 
-def retention_on_databases(spark: SparkSession, live_db: str, archive_db: str, as_of: str = AS_OF) -> DataFrame:
-    """The daily retention run on two databases, whose tables then hold the result; returns their rows."""
-    return retention.state_rows(read_state(spark, databases.retain_databases(spark, live_db, archive_db, as_of)))
-
-
 def answer_access_request(spark: SparkSession, tables: str, emails: list[str] | str = "achats@courriel.test") -> DataFrame:
     """Everything both tiers still hold about the clients behind ``emails`` (a list, or one text with commas)."""
     return subjects.access_report(read_state(spark, tables), emails.split(",") if isinstance(emails, str) else emails)
@@ -336,8 +331,8 @@ def inactive_clients(spark: SparkSession, tables: str, as_of: str = AS_OF, years
     return _activity(spark, tables).where(activity.is_inactive("last_invoice_date", as_of, years))
 
 
-def track_activity(spark: SparkSession, tables: str, out_dir: str | None = None) -> str:
-    """Store the latest invoice of every client beside the tables, once; returns the new location.
+def track_activity(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Store the latest invoice of every client beside the tables at ``out_dir``, once; returns what is stored.
 
     Intake then updates it from the new invoices alone, and ``last_activity`` and
     ``inactive_clients`` read it instead of all invoices.
@@ -345,14 +340,14 @@ def track_activity(spark: SparkSession, tables: str, out_dir: str | None = None)
     base = _out(spark, out_dir, "activity").rstrip("/")
     stored = activity.last_invoice_dates(read_table(spark, tables, "live_invoices"))
     write_state(spark, base, {"client_activity": stored}, extra_paths=unchanged_paths(spark, tables, {"client_activity"}))
-    return base
+    return read_table(spark, base, "client_activity")
 
 
 def last_activity_after_intake(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Latest live invoice of every client once the order feed is taken in, without reading older invoices again."""
     base = _out(spark, out_dir, "activity-after-intake").rstrip("/")
-    tracked = track_activity(spark, tables, f"{base}/before")
-    ingest_invoice_intake(spark, tracked, f"{base}/after", feed=tables)
+    track_activity(spark, tables, f"{base}/before")
+    ingest_invoice_intake(spark, f"{base}/before", f"{base}/after", feed=tables)
     return last_activity(spark, f"{base}/after")
 
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwarden import schemas
-from ledgerwarden.plans.retention import retain
+from ledgerwarden.plans.retention import retain, state_rows
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import conform, named_table, read_state
 
@@ -48,3 +48,8 @@ def retain_databases(spark: SparkSession, live_db: str, archive_db: str, as_of:
     _overwrite(spark, location, result)
     store.remove(spark, result)
     return location
+
+
+def retention_on_databases(spark: SparkSession, live_db: str, archive_db: str, as_of: str | _dt.date = "2026-07-01") -> DataFrame:
+    """The daily retention run on two databases, whose tables then hold the result; returns their rows."""
+    return state_rows(read_state(spark, retain_databases(spark, live_db, archive_db, as_of)))

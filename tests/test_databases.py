@@ -45,11 +45,11 @@ def test_retention_on_databases_survives_a_stop(spark, sf0001, monkeypatch):
 
     monkeypatch.setattr(type(spark.catalog), "refreshTable", lambda self, name: stop(name))
     with pytest.raises(RuntimeError):
-        jobs.retention_on_databases(spark, "stopped", "stopped_archive")
+        databases.retention_on_databases(spark, "stopped", "stopped_archive")
     monkeypatch.undo()
     location = "databases:stopped,stopped_archive"
     assert databases.pending_result(spark, location) is not None
-    assert rows(jobs.retention_on_databases(spark, "stopped", "stopped_archive")) == expected
+    assert rows(databases.retention_on_databases(spark, "stopped", "stopped_archive")) == expected
     assert databases.pending_result(spark, location) is None
     left = read_state(spark, sf0001).live_clients.join(read_state(spark, location).live_clients, "client_id", "left_anti")
     stored = spark.read.schema(schemas.LIVE_CLIENTS).parquet(*table_paths(spark, location, "live_clients"))
