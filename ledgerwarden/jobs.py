@@ -170,9 +170,10 @@ def report_requests_batch(spark: SparkSession, tables: str, out_dir: str | None
         read_table(spark, tables, "live_invoices"),
         read_table(spark, tables, "archived_invoices"),
     )
-    target = _out(spark, out_dir, "report-requests")
-    reports.write_request_reports(lines, target)
-    return lines
+    # Stored once, the lines returned are those in the files, and revenue is summed once for both.
+    stored = spark.read.schema(lines.schema).parquet(store.store_once(spark, lines, store.new_work_dir(spark, "report-lines")))
+    reports.write_request_reports(stored, _out(spark, out_dir, "report-requests"))
+    return stored
 
 
 def rejected_report_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -250,14 +251,16 @@ def run_schedule(
     return schedule.run_summary(spark, root, first, last)
 
 
-def create_tables(spark: SparkSession, tables: str, live_db: str | None = None, archive_db: str | None = None) -> DataFrame:
+def create_tables(
+    spark: SparkSession, tables: str, live_db: str | None = None, archive_db: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Both tiers as databases with their typed tables, loaded from ``tables``; returns their columns and row counts.
 
-    Without names, two new databases are made.
+    Without names, two new databases are made. With ``buckets``, each table is bucketed by its key.
     """
     fresh = store.attempt_name().replace("-", "_").lower()
     live_db, archive_db = live_db or f"live_{fresh}", archive_db or f"archive_{fresh}"
-    create_databases(spark, live_db, archive_db, rows=read_state(spark, tables))
+    create_databases(spark, live_db, archive_db, rows=read_state(spark, tables), buckets=int(buckets) if buckets else None)
     return described_tables(spark, f"{store.DATABASES}{live_db},{archive_db}")
 
 

@@ -61,9 +61,11 @@ def lapse_dates(clients: DataFrame, invoices: DataFrame, as_of: str | _dt.date,
 
     ``lapse_date`` is the earliest day ``d`` after ``as_of`` with the last
     invoice strictly before ``d`` minus ``years``, assuming no new invoice.
+    Older invoices keep nobody active, so they are not read.
     """
+    recent = invoices.where(F.col("invoice_date") >= years_before(F.lit(as_date(as_of)), years))
     return (
-        last_activity(clients, invoices)
+        last_activity(clients, recent)
         .where(~is_inactive("last_invoice_date", as_of, years))
         .withColumn("lapse_date", first_day_older_than(F.col("last_invoice_date"), 12 * years))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwarden import schemas
 from ledgerwarden.plans.retention import retain, state_rows
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import conform, named_table, read_state
+from ledgerwarden.sources.tables import named_table, read_state, replace_rows
 
 PENDING = "retention.pending"
 
@@ -30,9 +30,7 @@ def pending_result(spark: SparkSession, location: str) -> str | None:
 def _overwrite(spark: SparkSession, location: str, result: str) -> None:
     state = read_state(spark, result)
     for table in schemas.STATE_TABLES:
-        name = named_table(location, table)
-        conform(state.table(table), table).write.insertInto(name, overwrite=True)
-        spark.catalog.refreshTable(name)
+        replace_rows(spark, location, table, state.table(table))
     spark.sql(f"ALTER TABLE {named_table(location, 'live_clients')} UNSET TBLPROPERTIES ('{PENDING}')")
 
 

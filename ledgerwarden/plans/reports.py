@@ -165,14 +165,17 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
 def request_lines(requests: DataFrame, live_invoices: DataFrame, archived_invoices: DataFrame) -> DataFrame:
     """``request_id, line_no, line`` for every valid request, in one pass.
 
-    Revenue is aggregated once per month over the whole history; each
-    request is expanded to the months of its period (empty when reversed)
-    and equi-joined to those totals, which hold one row per month and are
-    therefore small. Line numbers are counted within each request.
+    Revenue is aggregated once per month, from the first to the last month
+    that any request asks for; each request is expanded to the months of its
+    period (empty when reversed) and equi-joined to those totals, which hold
+    one row per month and are therefore small. Line numbers are counted within
+    each request.
     """
     valid = request_periods(requests)
+    first, last = valid.where("first_day <= last_day").agg(F.min("first_day"), F.max("last_day")).first()
+    asked = periods.Period(first or _dt.date.max, last or _dt.date.min)
     months = (
-        countable_invoices(live_invoices, archived_invoices)
+        countable_invoices(live_invoices, archived_invoices, asked)
         .groupBy(month_start(F.col("invoice_date")).alias("month_day"))
         .agg(F.sum("amount").cast("decimal(20,2)").alias("revenue"))
     )

@@ -18,8 +18,9 @@ What one run at ``as_of`` means, as sets:
 The job is a handful of Spark jobs whatever the number of clients. The
 latest invoice per client is a partial aggregate; the invoice table is
 collapsed on ``invoice_id`` and flagged against the archive's ids on that
-same partitioning; one join on ``client_id`` with the subjects (split by AQE
-when one account is very large) decides each invoice's fate. The rows that
+same partitioning; one join of the invoices old enough to move with the
+subjects on ``client_id`` (split by AQE when one account is very large)
+decides their fate. The rows that
 move are found again from a scan filtered to old invoices and owners among
 the stored inactive subjects, instead of caching the whole table. New
 pseudonyms are written and read back before any invoice uses them, so both
@@ -42,12 +43,14 @@ from ledgerwarden import schemas
 from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight, years_before
 from ledgerwarden.functions.text import random_uuid
 from ledgerwarden.operators.activity import is_inactive, lapse_dates, last_activity, last_invoice_dates
-from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of
+from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of, live_not_archived
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import conform, read_state, table_paths, unchanged_paths, write_state
 
 MOVING = ("inactive", "expired")
+#: Folders of archived invoices laid out by year are named after this column.
+INVOICE_YEAR = "invoice_year"
 
 # The rows of a run at 2026-07-01 without the pseudonym column, whose new
 # values are random: DuckDB SQL over the four tables, used by the tests.
@@ -125,6 +128,12 @@ def _expired(as_of, policy: Policy):
     return F.col("invoice_date") < cutoff
 
 
+def _moving_before(as_of, policy: Policy):
+    """An inactive client has no invoice on or after this day, so nothing later can move."""
+    years = policy.invoice_years if policy.inactive_years is None else policy.inactive_years
+    return years_before(F.lit(as_date(as_of)), years)
+
+
 def subjects(state: State, as_of: str | _dt.date, policy: Policy, activity: DataFrame | None = None) -> DataFrame:
     """``client_id, reason``: who needs a pseudonym in this run.
 
@@ -230,13 +239,27 @@ def moving_candidates(state: State, subject_map: DataFrame, as_of: str | _dt.dat
     row, its owner and the archive.
     """
     inactive = subject_map.where(F.col("reason") == "inactive").select("client_id", F.lit(True).alias("_lapsed"))
-    years = policy.invoice_years if policy.inactive_years is None else policy.inactive_years
-    # An inactive client has no invoice on or after this day, so nothing later can move.
-    old = state.live_invoices.where(F.col("invoice_date") < years_before(F.lit(as_date(as_of)), years))
+    old = state.live_invoices.where(F.col("invoice_date") < _moving_before(as_of, policy))
     flagged = old.join(inactive, "client_id", "left")
     return flagged.where(F.coalesce("_lapsed", F.lit(False)) | _expired(as_of, policy)).drop("_lapsed")
 
 
+def staying_invoices(state: State, subject_map: DataFrame, as_of: str | _dt.date, policy: Policy) -> DataFrame:
+    """The distinct live invoices that a run leaves in place.
+
+    An owner with an invoice on or after the cutoff is active, so those invoices
+    cannot move: they never meet the subjects, only the ids already archived.
+    """
+    cutoff, dated = _moving_before(as_of, policy), F.col("invoice_date")
+    older = state.replace(live_invoices=state.live_invoices.where(dated.isNull() | (dated < cutoff)))
+    kept = classify_invoices(older, subject_map, as_of, policy).where(F.col("fate") == "live")
+    newer = state.live_invoices.where(dated >= cutoff)
+    # Phase A alone drops leftovers of inactive clients only.
+    newer = distinct_invoices(newer) if policy.invoice_years is None else live_not_archived(newer, state.archived_invoices)
+    columns = ["invoice_id", "amount", "invoice_date", "client_id"]
+    return kept.select(columns).unionByName(newer.select(columns))
+
+
 def retention_changes(state: State, as_of: str | _dt.date, policy: Policy = Policy()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What a run would change, without drawing pseudonyms or writing.
 
@@ -289,9 +312,7 @@ def retain(
     subject_map = spark.read.parquet(stored)
 
     stamp = as_of_timestamp(as_of)
-    live_invoices = classify_invoices(state, subject_map, as_of, policy).where(F.col("fate") == "live").select(
-        "invoice_id", "amount", "invoice_date", "client_id"
-    )
+    live_invoices = staying_invoices(state, subject_map, as_of, policy)
     moved = (
         classify_invoices(state.replace(live_invoices=moving_candidates(state, subject_map, as_of, policy)), subject_map, as_of, policy)
         .where(F.col("fate").isin(*MOVING))
@@ -452,27 +473,59 @@ def purge_plan(archived_clients: DataFrame, archived_invoices: DataFrame, as_of:
     return clients, invoices
 
 
+def purge_invoices(
+    spark: SparkSession, archived_invoices: DataFrame, folders: list[str], as_of: str | _dt.date, base: str, years: int
+) -> list[str]:
+    """The folders of the archived invoices a purge leaves, one or more per invoice year.
+
+    Of ``folders``, those of later years stay as they are and those of earlier years are
+    left out unread. Only the cutoff's year, and rows not yet laid out by year, are
+    written to ``base``; without ``folders`` that is all of ``archived_invoices``.
+    """
+    last_year = as_date(as_of).year - years
+    kept, mixed = [], []
+    for folder in folders:
+        name, _, year = folder.rstrip("/").rpartition("/")[2].partition("=")
+        if name != INVOICE_YEAR or year == str(last_year):
+            mixed.append(folder)
+        elif not year.isdigit() or int(year) > last_year:  # undated rows never end
+            kept.append(folder)
+    if folders and not mixed:
+        return kept
+    if folders:
+        archived_invoices = spark.read.schema(schemas.ARCHIVED_INVOICES).parquet(*mixed)
+    ended = F.coalesce(F.col("invoice_date") < years_before(F.lit(as_date(as_of)), years), F.lit(False))
+    # Rebalancing keeps files few and splits the years that are too large for one task.
+    left = archived_invoices.where(~ended).withColumn(INVOICE_YEAR, F.year("invoice_date")).hint("rebalance", INVOICE_YEAR)
+    stored = store.store_once(spark, left, f"{base}/archived_invoices", (INVOICE_YEAR,))
+    written = [f"{stored}/{name}" for name in store.list_children(spark, stored) if name.startswith(INVOICE_YEAR)]
+    return kept + written or [stored]
+
+
 def purge_archive(
     spark: SparkSession, state: State, as_of: str | _dt.date, out_dir: str, years: int = schemas.TOTAL_YEARS,
     source: str | None = None,
 ) -> tuple[State, DataFrame]:
     """Opt-in end of total retention; never part of the daily run.
 
-    Writes both remaining archive tables to ``out_dir`` and returns the new
+    Commits both remaining archive tables at ``out_dir`` and returns the new
     state and the purged rows, ``table_name, row_id, anon_id``, read from the
     given state: no purged row is in ``out_dir``. With ``source``, the location
-    ``state`` was read from, the live tables are referenced, not copied.
+    ``state`` was read from, the live tables are referenced, not copied, and so are
+    the archived invoices of later years once a purge has laid them out by year.
     """
     clients, invoices = purge_plan(state.archived_clients, state.archived_invoices, as_of, years)
     base = out_dir.rstrip("/")
     store.claim(spark, base, f"purge at {as_date(as_of)} after {years} years")
     tables = {
         "archived_clients": state.archived_clients.join(clients.select("client_id"), "client_id", "left_anti"),
-        "archived_invoices": state.archived_invoices.join(invoices.select("invoice_id"), "invoice_id", "left_anti"),
     }
+    shared = unchanged_paths(spark, source, {*tables, "archived_invoices"}) if source else {}
     if source is None:
         tables |= {"live_clients": state.live_clients, "live_invoices": state.live_invoices}
-    write_state(spark, base, tables, extra_paths=unchanged_paths(spark, source, {*tables}) if source else None)
+    folders = table_paths(spark, source, "archived_invoices") if source else []
+    shared["archived_invoices"] = purge_invoices(spark, state.archived_invoices, folders, as_of, base, years)
+    write_state(spark, base, tables, extra_paths=shared)
     purged = clients.select(
         F.lit("archived_clients").alias("table_name"), F.col("client_id").alias("row_id"), "anon_id"
     ).unionByName(
@@ -567,7 +620,8 @@ def upcoming_archival(
 
     One row for each day from ``as_of`` + 1 to ``as_of`` + ``days``, zeros
     included. The calendar is generated from the two bounds, and the counts
-    are grouped by their computed day and joined to it.
+    are grouped by their computed day and joined to it. Of the old invoices only
+    those dated around the same days ``invoice_years`` earlier are read.
     """
     start = as_date(as_of)
     spark = clients.sparkSession
@@ -577,8 +631,10 @@ def upcoming_archival(
         .groupBy(F.col("lapse_date").alias("run_date"))
         .agg(F.count(F.lit(1)).alias("clients_lapsing"))
     )
+    # Short months move the day an invoice turns old by up to four days.
+    first, last = (years_before(F.date_add(F.lit(start), n), policy.invoice_years) for n in (-4, days))
     expiring = (
-        distinct_invoices(invoices.where(F.col("invoice_date").isNotNull()))
+        distinct_invoices(invoices.where(F.col("invoice_date").between(first, last)))
         .groupBy(first_day_older_than(F.col("invoice_date"), 12 * policy.invoice_years).alias("run_date"))
         .agg(F.count(F.lit(1)).alias("invoices_expiring"))
     )

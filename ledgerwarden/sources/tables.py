@@ -52,6 +52,17 @@ def named_table(location: str, table: str) -> str:
     return f"`{archive if table.startswith('archived_') else live}`.`{table}`"
 
 
+def replace_rows(spark: SparkSession, location: str, table: str, rows: DataFrame) -> None:
+    """Overwrite a table of the databases of ``location``; a bucketed one gets one file per bucket."""
+    name = named_table(location, table)
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+    rows = conform(rows, table)
+    if described:
+        rows = rows.repartition(int(described["data_type"]), schemas.PRIMARY_KEYS[table])
+    rows.write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+
+
 def table_paths(spark: SparkSession, location: str, table: str) -> list[str]:
     """The storage folders holding ``table`` at ``location``."""
     if location.startswith(store.DATABASES):
@@ -98,12 +109,23 @@ def append_rows(existing: DataFrame, rows: DataFrame, table: str, now: _dt.datet
     return conform(existing, table).unionByName(rows.select(columns))
 
 
-def create_tables(spark: SparkSession, live_db: str, archive_db: str, location: str | None = None, rows: State | None = None) -> None:
+def create_tables(
+    spark: SparkSession,
+    live_db: str,
+    archive_db: str,
+    location: str | None = None,
+    rows: State | None = None,
+    buckets: int | None = None,
+) -> None:
     """Create both tiers and their four typed tables where they are absent, each filled with its ``rows``.
 
     The tables are Parquet tables of the session catalog, stored under ``location`` or else in the
     warehouse. What exists is left as it is, so running it again changes nothing. A table appears
     in the catalog once its rows are written, in a folder of its own.
+
+    With ``buckets``, every table is bucketed and sorted by its primary key. Invoices are then
+    collapsed, compared between the tiers and deleted by key without a shuffle. Choose a number
+    that keeps a bucket of the largest table within a task's memory.
     """
     for database in dict.fromkeys((live_db, archive_db)):
         at = f" LOCATION '{location.rstrip('/')}/{database}.db'" if location else ""
@@ -115,7 +137,13 @@ def create_tables(spark: SparkSession, live_db: str, archive_db: str, location:
         given = rows.table(table) if rows is not None else spark.createDataFrame([], schemas.TABLES[table])
         database = spark.sql(f"DESCRIBE DATABASE {name.split('.')[0]}").where("info_name = 'Location'").first()["info_value"]
         folder = f"{database.rstrip('/')}/{table}-{store.attempt_name()}"
-        conform(given, table).write.format("parquet").option("path", folder).saveAsTable(name)
+        given = conform(given, table)
+        if buckets is None:
+            given.write.format("parquet").option("path", folder).saveAsTable(name)
+            continue
+        key = schemas.PRIMARY_KEYS[table]
+        by_bucket = given.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        by_bucket.format("parquet").option("path", folder).saveAsTable(name)
 
 
 def described_tables(spark: SparkSession, location: str) -> DataFrame:

@@ -53,6 +53,28 @@ def test_purged_rows_are_in_no_new_file(spark, sf0001, tmp_path):
     assert sorted(store.list_children(spark, f"{tmp_path}/p")) == ["_request", "_tables", "archived_clients", "archived_invoices"]
 
 
+def test_a_second_purge_writes_only_the_year_of_its_cutoff(spark, sf0001, tmp_path):
+    jobs.purge_archive(spark, sf0001, "2029-07-01", f"{tmp_path}/first").count()
+    jobs.purge_archive(spark, f"{tmp_path}/first", "2031-03-01", f"{tmp_path}/second").count()
+    given = read_state(spark, sf0001).archived_invoices
+    left = read_state(spark, f"{tmp_path}/second").archived_invoices
+    expected = given.where("invoice_date >= '2021-03-01'")
+    assert expected.count() > 0
+    assert sorted(left.collect()) == sorted(expected.collect())
+
+    folders = store.read_manifest(spark, f"{tmp_path}/second")["archived_invoices"]
+    written = [folder for folder in folders if "/second/" in folder]
+    assert [folder.rpartition("/")[2] for folder in written] == ["invoice_year=2021"]
+    years = {folder.rpartition("=")[2] for folder in folders}
+    assert years == {str(row[0]) for row in expected.select(F.year("invoice_date")).distinct().collect()}
+
+
+def test_a_purge_of_everything_leaves_empty_tables(spark, sf0001, tmp_path):
+    jobs.purge_archive(spark, sf0001, "2060-01-01", f"{tmp_path}/all").count()
+    assert read_state(spark, f"{tmp_path}/all").archived_invoices.count() == 0
+    assert jobs.purge_archive(spark, f"{tmp_path}/all", "2060-01-02", f"{tmp_path}/again").count() == 0
+
+
 def test_old_months_influence_the_forecast(spark, sf0001):
     state = read_state(spark, sf0001)
     recent = state.replace(

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from ledgerwarden import jobs
-from ledgerwarden.plans import retention
-from ledgerwarden.sources.tables import read_state
+from ledgerwarden.plans import reports, retention
+from ledgerwarden.sources.tables import read_state, read_table
 
 
 def plan(df) -> str:
@@ -45,3 +45,30 @@ def test_report_reads_an_id_range_of_the_archive(spark, sf001):
     text = plan(jobs.revenue_report(spark, sf001))
     id_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "ReadSchema: struct<invoice_id:bigint>" in line]
     assert id_scans and all("GreaterThanOrEqual(invoice_id" in line for line in id_scans)
+
+
+def dates_read(df) -> list[str]:
+    """The pushed filters of every scan that reads invoice dates."""
+    scans = [line for line in plan(df).splitlines() if "FileScan parquet" in line and "invoice_date" in line.split("ReadSchema")[1]]
+    return [line.split("PushedFilters")[1].split("ReadSchema")[0] for line in scans]
+
+
+def test_forecast_reads_only_the_dates_it_counts(spark, sf001):
+    filters = dates_read(jobs.upcoming_archival_by_day(spark, sf001))
+    assert len(filters) == 2
+    assert {pushed.split("GreaterThanOrEqual(invoice_date,")[1][:7] for pushed in filters} == {"2023-07", "2016-06"}
+
+
+def test_requested_reports_read_only_the_months_asked_for(spark, sf001):
+    state, requests = read_state(spark, sf001), read_table(spark, sf001, "report_requests")
+    filters = dates_read(reports.request_lines(requests, state.live_invoices, state.archived_invoices))
+    assert filters and all("GreaterThanOrEqual(invoice_date" in pushed for pushed in filters)
+
+
+def test_recent_invoices_do_not_meet_the_subjects(spark, sf001):
+    state = read_state(spark, sf001)
+    subjects = state.archived_clients.selectExpr("client_id", "'inactive' AS reason", "anon_id")
+    staying = retention.staying_invoices(state, subjects, "2026-07-01", retention.Policy())
+    older, newer = dates_read(staying)
+    assert "LessThan(invoice_date,2023-07-01)" in older and "GreaterThanOrEqual(invoice_date,2023-07-01)" in newer
+    assert plan(staying).count("archived_clients.parquet") == 1
