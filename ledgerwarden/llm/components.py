@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwarden.llm import tables
 
 
+def with_smallest(edges: DataFrame) -> DataFrame:
+    """Every edge ``a, b`` with ``m``, the smallest neighbour of ``a``.
+
+    The minimum is aggregated before the shuffle and joined back, so a node with very
+    many neighbours is neither sorted nor kept in one task: Spark splits its edges.
+    """
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("m")), "a")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node reachable, for every linked node.
 
@@ -16,14 +25,13 @@ def components(links: DataFrame) -> DataFrame:
     neighbours, then the others, until nothing moves. Paths shrink by a factor
     each round, so long chains take few rounds.
     """
-    smallest = F.min("b").over(Window.partitionBy("a"))
     edges = tables.stored(links.where("a != b").select("a", "b").distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.withColumn("m", F.least("a", smallest)).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        down = large.distinct().where("a != b")
-        small = down.withColumn("m", smallest).select(
+        large = with_smallest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        down = tables.stored(large.where("a != b").distinct(), "links")
+        small = with_smallest(down).select(
             F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("e")
         )
         edges = tables.stored(small.select("e.a", F.col("e.m").alias("b")).where("a != b").distinct(), "links")

@@ -1,12 +1,13 @@
-"""Near copies by SimHash, found through an index of byte positions.
+"""Near copies by SimHash, found through an inverted index of byte positions.
 
 The fingerprint of a text is the bitwise majority of the hashes of its word
 shingles. Two fingerprints within three bits differ in at most three of
-their eight bytes, so at least five bytes are equal in place. The index lists
-fingerprints under every choice of five positional bytes: a pair meets there
-exactly when it shares that guaranteed minimum, and is then verified bit by
-bit. Equal fingerprints are collapsed before, so copies cost nothing, and
-five bytes keep unrelated fingerprints apart even in very large collections.
+their eight bytes, so at least five bytes are equal in place, four of them
+among the first seven. The index lists fingerprints under every choice of four
+of those positional bytes. Of each pair that meets, the shared positional bytes
+are tallied; pairs with the guaranteed five are then verified bit by bit. Equal
+fingerprints are collapsed before, so copies cost nothing, and four bytes to a
+list keep unrelated fingerprints apart even in very large collections.
 
 Defined results: a null text counts as empty, and texts without words all have
 fingerprint zero and are linked; texts with fewer words than a shingle use
@@ -16,12 +17,13 @@ all their words; repeated rows share a component; extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwarden.llm import tables
@@ -66,19 +68,19 @@ def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
 def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``a < b`` of different fingerprints at most ``max_bits`` apart."""
     shared = BYTES - max_bits
-    if not 0 < shared < BYTES:
-        raise ValueError("max_bits must lie between 1 and 7")
-    masks = [sum(0xFF << 8 * place for place in places) for places in combinations(range(BYTES), shared)]
-    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    if not 1 < shared < BYTES:
+        raise ValueError("max_bits must lie between 1 and 6")
+    byte = [F.lit(0xFF << 8 * place if place < BYTES - 1 else -1 << 8 * place) for place in range(BYTES)]
     lists = F.array(*[
-        F.struct(F.lit(i).alias("positions"), F.col("a").bitwiseAND(F.lit(mask)).alias("bytes"))
-        for i, mask in enumerate(signed)
+        F.struct(F.lit(i).alias("positions"), F.col("a").bitwiseAND(reduce(Column.bitwiseOR, [byte[p] for p in places])).alias("bytes"))
+        for i, places in enumerate(combinations(range(BYTES - 1), shared - 1))
     ])
     index = fingerprints.select(F.col("fingerprint").alias("a")).distinct().select("a", F.explode(lists).alias("e"))
     index = index.select("a", "e.*")
-    apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    met = index.join(index.withColumnRenamed("a", "b"), ["positions", "bytes"]).where((F.col("a") < F.col("b")) & (apart <= max_bits))
-    return met.select("a", "b").distinct()
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    tally = reduce(Column.__add__, [(differing.bitwiseAND(one) == 0).cast("int") for one in byte])
+    met = index.join(index.withColumnRenamed("a", "b"), ["positions", "bytes"]).where(F.col("a") < F.col("b"))
+    return met.where(tally >= shared).where(F.bit_count(differing) <= max_bits).select("a", "b").distinct()
 
 
 def near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

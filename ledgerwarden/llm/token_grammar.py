@@ -114,16 +114,24 @@ def compress(ids: np.ndarray, first_rule: int, least: int = 12) -> tuple[np.ndar
     return symbols, np.concatenate(rules), spans
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids behind a run of symbols."""
-    while (deep := symbols >= first_rule).any():
-        places = np.cumsum(deep + 1) - (deep + 1)
-        longer = np.empty(len(symbols) + int(deep.sum()), np.uint32)
-        pairs = rules[symbols[deep] - first_rule]
-        longer[places[~deep]] = symbols[~deep]
-        longer[places[deep]], longer[places[deep] + 1] = pairs[:, 0], pairs[:, 1]
-        symbols = longer
-    return symbols
+def lengths(symbols: np.ndarray, spans: np.ndarray, first_rule: int) -> np.ndarray:
+    """How many ids each symbol stands for."""
+    known = np.concatenate([np.ones(1, np.int64), spans.astype(np.int64)])
+    return known[np.maximum(symbols.astype(np.int64) - first_rule + 1, 0)]
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, spans: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids behind a run of symbols; the spans tell where each half of a rule goes."""
+    widths = lengths(symbols, spans, first_rule)
+    at = np.cumsum(widths) - widths
+    ids = np.empty(int(widths.sum()), np.uint32)
+    while len(symbols):
+        deep = symbols >= first_rule
+        ids[at[~deep]] = symbols[~deep]
+        left, right = rules[symbols[deep] - first_rule].T
+        at = np.concatenate([at[deep], at[deep] + lengths(left, spans, first_rule)])
+        symbols = np.concatenate([left, right])
+    return ids
 
 
 def id_range(shard: dict, start: int, stop: int) -> np.ndarray:
@@ -131,11 +139,10 @@ def id_range(shard: dict, start: int, stop: int) -> np.ndarray:
     symbols = np.frombuffer(shard["symbols"], "<u4")
     rules, spans = np.frombuffer(shard["rules"], "<u4").reshape(-1, 2), np.frombuffer(shard["spans"], "<u4")
     first_rule = shard["first_rule"]
-    known = np.concatenate([np.ones(1, np.uint32), spans])
-    ends = np.cumsum(known[np.maximum(symbols.astype(np.int64) - first_rule + 1, 0)])
+    ends = np.cumsum(lengths(symbols, spans, first_rule))
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     before = int(ends[first - 1]) if first else 0
-    return expand(symbols[first:last], rules, first_rule)[start - before : stop - before]
+    return expand(symbols[first:last], rules, spans, first_rule)[start - before : stop - before]
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int, shard_ids: int = SHARD_IDS) -> None:
@@ -202,8 +209,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 shard = {name: batch.column(name)[at] for name in batch.schema.names}
-                rules = np.frombuffer(shard["rules"].as_py(), "<u4").reshape(-1, 2)
-                ids = expand(np.frombuffer(shard["symbols"].as_py(), "<u4"), rules, shard["first_rule"].as_py())
+                symbols, rules, spans = (np.frombuffer(shard[name].as_py(), "<u4") for name in ("symbols", "rules", "spans"))
+                ids = expand(symbols, rules.reshape(-1, 2), spans, shard["first_rule"].as_py())
                 ends = np.cumsum(np.asarray(shard["lengths"].as_py(), np.int64))
                 starts = np.concatenate([np.zeros(1, np.int64), ends[:-1]])
                 raw = ids.astype("<u4").tobytes()

@@ -77,6 +77,6 @@ def test_long_repeats_are_folded_until_no_pair_is_frequent():
     chance = np.random.default_rng(1)
     ids = np.concatenate([np.tile(chance.integers(0, 5000, 3000), 40), chance.integers(0, 300, 200_000)]).astype(np.uint32)
     symbols, rules, spans = token_grammar.compress(ids, 5000)
-    assert (token_grammar.expand(symbols, rules, 5000) == ids).all()
+    assert (token_grammar.expand(symbols, rules, spans, 5000) == ids).all()
     assert spans.max() > 256
     assert max(Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist())).values()) < 12
