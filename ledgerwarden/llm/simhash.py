@@ -79,7 +79,8 @@ def near_pairs(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     index = index.select("a", "e.*")
     differing = F.col("a").bitwiseXOR(F.col("b"))
     tally = reduce(Column.__add__, [(differing.bitwiseAND(one) == 0).cast("int") for one in byte])
-    met = index.join(index.withColumnRenamed("a", "b"), ["positions", "bytes"]).where(F.col("a") < F.col("b"))
+    # Spark expects few rows of an exploded array and would broadcast the whole index.
+    met = index.join(index.withColumnRenamed("a", "b").hint("merge"), ["positions", "bytes"]).where(F.col("a") < F.col("b"))
     return met.where(tally >= shared).where(F.bit_count(differing) <= max_bits).select("a", "b").distinct()
 
 

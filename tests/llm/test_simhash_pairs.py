@@ -32,6 +32,12 @@ def test_pairs_equal_a_comparison_of_all(spark, max_bits):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_the_index_of_a_large_collection_is_not_broadcast(spark):
+    joined = near_pairs(spark.range(3000).selectExpr("xxhash64(id) AS fingerprint"))
+    text = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
 def test_components_of_a_hub_a_chain_and_a_ring(spark):
     hub = [(500, n) for n in range(501, 900)]
     chain = [(n + 1, n) for n in range(1000, 1040)]
