@@ -154,10 +154,10 @@ def subjects(state: State, as_of: str | _dt.date, policy: Policy, activity: Data
         expiring.join(ids_in_range_of(state.archived_invoices, expiring), "invoice_id", "left_anti")
         .select("client_id")
         .distinct()
-        .join(inactive.select("client_id"), "client_id", "left_anti")
-        .select("client_id", F.lit("expired").alias("reason"))
     )
-    return inactive.unionByName(expired_owners)
+    # Not a union: Spark can join one to a table with another number of partitions, which fails.
+    both = inactive.join(expired_owners, "client_id", "full_outer")
+    return both.select("client_id", F.coalesce("reason", F.lit("expired")).alias("reason"))
 
 
 def resolve_subjects(state: State, subject_rows: DataFrame, as_of: str | _dt.date) -> DataFrame:

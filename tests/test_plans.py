@@ -72,3 +72,13 @@ def test_recent_invoices_do_not_meet_the_subjects(spark, sf001):
     older, newer = dates_read(staying)
     assert "LessThan(invoice_date,2023-07-01)" in older and "GreaterThanOrEqual(invoice_date,2023-07-01)" in newer
     assert plan(staying).count("archived_clients.parquet") == 1
+
+
+def test_retention_summary_does_not_need_a_broadcast(spark, sf001):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    expected, before = jobs.retention_run_summary(spark, sf001).first(), spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        assert jobs.retention_run_summary(spark, sf001).first() == expected
+    finally:
+        spark.conf.set(setting, before)
