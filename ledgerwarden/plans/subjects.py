@@ -35,17 +35,18 @@ def access_report(state: State, emails: list[str]) -> DataFrame:
     """Everything both tiers hold about the live clients behind ``emails``, but for the password hash.
 
     Archived invoices are given only if no other archived client holds the same pseudonym.
+    One mailbox has few clients, so these are broadcast and the tables are only scanned.
     """
     meant = state.live_clients.where(is_mailbox_of(F.col("email"), emails)).drop("password_hash").distinct()
-    ids = meant.select("client_id").distinct()
+    ids = F.broadcast(meant.select("client_id").distinct())
     people = state.archived_clients.join(ids, "client_id", "left_semi").distinct()
-    holders = state.archived_clients.join(people.select("anon_id").distinct(), "anon_id", "left_semi").groupBy("anon_id")
+    holders = state.archived_clients.join(F.broadcast(people.select("anon_id").distinct()), "anon_id", "left_semi").groupBy("anon_id")
     own = holders.agg(F.count_distinct("client_id").alias("n"), F.min("client_id").alias("client_id")).where("n = 1").drop("n")
     parts = {
         ("live_clients", "client_id"): meant,
         ("live_invoices", "invoice_id"): state.live_invoices.join(ids, "client_id", "left_semi").distinct(),
         ("archived_clients", "client_id"): people,
-        ("archived_invoices", "invoice_id"): state.archived_invoices.join(own, "anon_id").distinct(),
+        ("archived_invoices", "invoice_id"): state.archived_invoices.join(F.broadcast(own), "anon_id").distinct(),
     }
     columns = {
         "last_name": "string", "first_name": "string", "email": "string", "address": "string", "created_at": "timestamp",

@@ -82,3 +82,14 @@ def test_retention_summary_does_not_need_a_broadcast(spark, sf001):
         assert jobs.retention_run_summary(spark, sf001).first() == expected
     finally:
         spark.conf.set(setting, before)
+
+
+def test_access_request_does_not_group_invoices_by_client(spark, sf001):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text = plan(jobs.answer_access_request(spark, sf001))
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        spark.conf.set(setting, before)
