@@ -632,7 +632,7 @@ def _run_intake_stream(spark: SparkSession, tables: str, out_dir: str | None) ->
     state = read_state(spark, tables)
     query = intake_stream.stream_ingest(
         spark,
-        intake_stream.read_feed(spark, tables),
+        intake_stream.read_feed(spark, tables, bytes_per_batch=intake_stream.BATCH_BYTES),
         state.live_clients,
         state.live_invoices,
         state.archived_invoices,

@@ -42,13 +42,22 @@ from ledgerwarden.sources.tables import table_paths
 FEED_FILES = "invoice_intake*.parquet"
 TOTALS = "month_day date, revenue decimal(20,2), invoices bigint"
 MERGED = 10
+#: Size of the waiting files that one batch takes when a feed is drained.
+BATCH_BYTES = 256 << 20
 
 
-def read_feed(spark: SparkSession, feed_dir: str, pattern: str = FEED_FILES, files_per_batch: int = 1) -> DataFrame:
-    """The intake feed as a stream, with its declared schema, oldest files first."""
+def read_feed(
+    spark: SparkSession, feed_dir: str, pattern: str = FEED_FILES, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The intake feed as a stream, with its declared schema, oldest files first.
+
+    Every batch looks its messages up in the client table. With ``bytes_per_batch`` a batch takes
+    all waiting files up to that size, so a backlog of many files does not read that table once for each.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     return (
         spark.readStream.schema(schemas.INVOICE_INTAKE)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .parquet(f"{feed_dir.rstrip('/')}/{pattern}")
     )
