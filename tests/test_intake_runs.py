@@ -145,3 +145,11 @@ def test_many_batches_are_merged_into_few_folders(spark, tmp_path, monkeypatch):
     assert [live_rows(i) - 21 for i in range(14)] == [len([g for g in good if g <= i]) for i in range(14)]
     assert len(folders(spark, f"{out}/accepted")) == 4 and max(opened) <= 6
     assert intake_stream.streamed_totals(spark, out).first()["invoices"] == len(good)
+
+
+def test_waiting_files_are_taken_in_one_batch(spark, sf0001, tmp_path):
+    for name in (*schemas.STATE_TABLES, "invoice_intake"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    found = jobs.stream_ingest_intake(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert found.count() == jobs.ingest_invoice_intake(spark, sf0001).count()
+    assert len(store.list_children(spark, f"{tmp_path}/out/accepted")) == 1
