@@ -93,10 +93,11 @@ def load_landed_exports(spark: SparkSession, state: State, out_dir: str) -> Data
     """Load the four landed tables into ``out_dir``; return per-table counts.
 
     ``table_name, rows_read, rows_loaded, rows_quarantined``. Quarantined
-    rows are written with their violations under ``out_dir/_quarantine``.
+    rows are written with their violations under ``out_dir/_quarantine``. The
+    violations are found once and stored, as every table is split by them twice.
     """
     base = out_dir.rstrip("/")
-    violations = _violations(state)
+    violations = spark.read.parquet(store.store_once(spark, _violations(state), f"{base}/_work/violations"))
     loaded_tables = {}
     counts = []
     for table in schemas.STATE_TABLES:

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerwarden import schemas
+from ledgerwarden import jobs, schemas
 from ledgerwarden.functions.text import parse_amount, parse_invoice_date
 from ledgerwarden.operators import checks
 from ledgerwarden.plans import intake
+from ledgerwarden.sources import store
 
 from seed import seed_state
 
@@ -147,3 +148,8 @@ def test_new_ids_are_dense_over_many_partitions(spark, tmp_path):
     again = {r.intake_id: r.invoice_id for r in plan.collect()}
     spark.conf.unset("spark.sql.files.minPartitionNum")
     assert again == {r.intake_id: r.invoice_id for r in numbered}
+
+
+def test_landed_tables_are_split_by_stored_violations(spark, sf0001, tmp_path):
+    jobs.load_landed_exports(spark, sf0001, f"{tmp_path}/loaded").collect()
+    assert store.committed_attempt(spark, f"{tmp_path}/loaded/_work/violations")
