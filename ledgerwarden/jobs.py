@@ -276,7 +276,7 @@ def merge_duplicate_clients(spark: SparkSession, tables: str, out_dir: str | Non
 
 def rotate_pseudonyms(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Every pseudonym of the archive replaced by a new random one; returns old and new per row, for checking."""
-    after = subjects.rotate_pseudonyms(spark, tables, _out(spark, out_dir, "new-pseudonyms"))
+    after = subjects.rotate_pseudonyms(spark, tables, _out(spark, out_dir, "rotated-archive"))
     return subjects.rotation(read_state(spark, tables), after)
 
 
