@@ -88,14 +88,15 @@ def near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     """Every document with its fingerprint, ``component_id``, the smallest doc_id it reaches, and ``root``.
 
     The root is a fingerprint and tells components apart even if ids are null or repeated.
+    Every side of these joins grows with the documents, so none is broadcast.
     """
     own = tables.stored(fingerprints(documents, shingle), "simhash")
     smallest = own.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
     roots = components(near_pairs(own, max_bits)).withColumnRenamed("node", "fingerprint")
-    placed = smallest.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    placed = smallest.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     least = placed.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = placed.select("fingerprint", "root").join(least, "root")
-    return own.join(groups, "fingerprint")
+    groups = placed.select("fingerprint", "root").join(least.hint("merge"), "root")
+    return own.join(groups.hint("merge"), "fingerprint")
 
 
 def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
@@ -106,7 +107,7 @@ def drop_near_copies(documents: DataFrame, shingle: int = 3, max_bits: int = 3)
     )
     # The given columns travel as one, so none of them can clash with those used here.
     given = documents.select(F.struct("*").alias("given"), F.col("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
-    kept = given.join(first, F.col("id").eqNullSafe(F.col("component_id")) & (F.col("hash") == F.col("kept_hash")))
+    kept = given.join(first.hint("merge"), F.col("id").eqNullSafe(F.col("component_id")) & (F.col("hash") == F.col("kept_hash")))
     return kept.dropDuplicates(["root"]).select("given.*")
 
 

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from ledgerwarden.llm.components import components
-from ledgerwarden.llm.simhash import near_pairs
+from ledgerwarden.llm.simhash import drop_near_copies, near_pairs
 
 
 def near_fingerprints() -> list[int]:
@@ -38,6 +38,12 @@ def test_the_index_of_a_large_collection_is_not_broadcast(spark):
     assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
 
 
+def test_tables_as_long_as_the_collection_are_not_broadcast(spark):
+    documents = spark.range(20).selectExpr("id AS doc_id", "concat('a few words of text ', id) AS text")
+    text = drop_near_copies(documents)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+
+
 def test_components_of_a_hub_a_chain_and_a_ring(spark):
     hub = [(500, n) for n in range(501, 900)]
     chain = [(n + 1, n) for n in range(1000, 1040)]
