@@ -4,21 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwarden.sources import store
+from ledgerwarden.sources.store import stored
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a corpus folder, ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the cluster's shared work folder and read back.
-
-    Cuts the lineage, so a lost executor costs a re-read and never a second
-    value for something random or numbered by partition.
-    """
-    spark = df.sparkSession
-    path = store.new_work_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -25,6 +25,7 @@ from ledgerwarden.operators.activity import last_activity
 from ledgerwarden.operators.invoices import countable_invoices, live_not_archived
 from ledgerwarden.operators.revenue import revenue_totals
 from ledgerwarden.schemas import MONEY_SUM, State
+from ledgerwarden.sources import store
 
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
@@ -228,10 +229,9 @@ def lapse_labels(invoices: DataFrame, at: _dt.date) -> DataFrame:
     )
 
 
-def lapse_training_set(state: State, as_of: str | _dt.date) -> DataFrame:
+def lapse_training_set(invoices: DataFrame, as_of: str | _dt.date) -> DataFrame:
     """Clients active one year before ``as_of``, with features then and the lapse label since."""
     train_at = _dt.date(as_date(as_of).year - 1, as_date(as_of).month, min(as_date(as_of).day, 28))
-    invoices = identity_invoices(state)
     return client_features(invoices, train_at).join(lapse_labels(invoices, train_at), "identity")
 
 
@@ -250,13 +250,17 @@ def lapse_risk(state: State, as_of: str | _dt.date, seed: int = 7) -> tuple[Data
     to measure the area under the ROC curve. Returns the scores -
     ``client_id, active, days_since_last, invoices_3y, lapse_probability`` -
     and that held-out AUC. Clients already inactive score 1.
+
+    The invoices by client and the training set are stored: fitting passes over the
+    training set many times, and each pass would join and aggregate both tiers again.
     """
-    training = lapse_training_set(state, as_of)
+    invoices = store.stored(identity_invoices(state), "client-invoices")
+    training = store.stored(lapse_training_set(invoices, as_of), "lapse-training")
     train, test = training.randomSplit([0.8, 0.2], seed=seed)
     model = lapse_pipeline().fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = float(evaluator.evaluate(model.transform(test)))
-    current = client_features(identity_invoices(state), as_date(as_of))
+    current = client_features(invoices, as_date(as_of))
     scored = model.transform(current).select(
         F.col("identity").alias("client_id"),
         "days_since_last",

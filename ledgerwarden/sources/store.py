@@ -91,6 +91,17 @@ def write_parquet_once(df: DataFrame, path: str, partition_by: tuple[str, ...] =
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the cluster's shared work folder and read back.
+
+    Cuts the lineage, so a lost executor costs a re-read and never a second
+    value for something random or numbered by partition.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    write_parquet_once(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def committed_attempt(spark: SparkSession, base: str) -> str | None:
     """The earliest completely written attempt folder under ``base``."""
     for name in list_children(spark, base):

@@ -63,6 +63,16 @@ def test_lapse_model_beats_chance_on_held_out_clients(spark, sf001):
     assert scores.where("lapse_probability < 0 OR lapse_probability > 1").count() == 0
 
 
+def test_lapse_model_is_fitted_on_stored_rows(spark, sf0001, monkeypatch):
+    pipeline, fitted = analytics.lapse_pipeline(), []
+    fit = pipeline.fit
+    monkeypatch.setattr(pipeline, "fit", lambda rows: fitted.append(rows) or fit(rows))
+    monkeypatch.setattr(analytics, "lapse_pipeline", lambda: pipeline)
+    analytics.lapse_risk(read_state(spark, sf0001), "2026-07-01")
+    plan = fitted[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_forecast_close_to_held_out_months(spark, sf001):
     state = read_state(spark, sf001)
     forecast = {(r.year, r.month): float(r.forecast) for r in analytics.forecast_revenue(state, "2025-07-01", 6).collect()}
