@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwarden import schemas
 from ledgerwarden.functions.text import UUID_PATTERN, with_email_key
 from ledgerwarden.schemas import State
+from ledgerwarden.sources import store
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -100,11 +101,13 @@ def check_references(state: State) -> DataFrame:
     The owners referenced are first reduced to distinct keys (a partial
     aggregate, however many invoices one owner has) and checked against
     the owner table; only the missing keys are joined back to the
-    invoices. They should be few, so AQE broadcasts them and the invoice
-    table is not shuffled by owner.
+    invoices. Stored, they have a known size: while they are few, Spark
+    broadcasts them and does not shuffle the invoice table by owner.
     """
     live_owners = state.live_invoices.where(F.col("client_id").isNotNull()).select("client_id").distinct()
-    missing_clients = live_owners.join(state.live_clients.select("client_id"), "client_id", "left_anti")
+    missing_clients = store.stored(
+        live_owners.join(state.live_clients.select("client_id"), "client_id", "left_anti"), "missing-clients"
+    )
     live = (
         state.live_invoices.select("invoice_id", "client_id")
         .join(missing_clients, "client_id", "left_semi")
@@ -115,7 +118,9 @@ def check_references(state: State) -> DataFrame:
         )
     )
     archive_owners = state.archived_invoices.where(F.col("anon_id").isNotNull()).select("anon_id").distinct()
-    missing_anons = archive_owners.join(state.archived_clients.select("anon_id"), "anon_id", "left_anti")
+    missing_anons = store.stored(
+        archive_owners.join(state.archived_clients.select("anon_id"), "anon_id", "left_anti"), "missing-pseudonyms"
+    )
     archived = (
         state.archived_invoices.select("invoice_id", "anon_id")
         .join(missing_anons, "anon_id", "left_semi")

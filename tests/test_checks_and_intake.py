@@ -153,3 +153,8 @@ def test_new_ids_are_dense_over_many_partitions(spark, tmp_path):
 def test_landed_tables_are_split_by_stored_violations(spark, sf0001, tmp_path):
     jobs.load_landed_exports(spark, sf0001, f"{tmp_path}/loaded").collect()
     assert store.committed_attempt(spark, f"{tmp_path}/loaded/_work/violations")
+
+
+def test_invoices_are_not_shuffled_by_owner_to_list_the_few_without_one(spark, sf0001):
+    plan = jobs.check_references(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(client_id" not in plan and "hashpartitioning(anon_id" not in plan
