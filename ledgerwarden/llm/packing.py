@@ -111,7 +111,7 @@ def pack(
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         for given in batches:
             types = [given.schema.field(0).type, *[pa.int64()] * 5, pa.binary()]
-            for key, ids in zip(given.column(0).to_pylist(), encoder.encode(given.column(1).to_pylist())):
+            for key, ids in zip(given.column(0).to_pylist(), encoder.encode(given.column(1))):
                 closed(packer.add(key, ids + end))
                 if len(rows) >= 5000:
                     yield batch()

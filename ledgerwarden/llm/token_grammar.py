@@ -180,7 +180,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int, s
 
         for batch in batches:
             key_type = batch.schema.field(0).type
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 parts.append((doc, ids + end))
                 held += len(ids) // 4 + 1
                 if held >= shard_ids:

@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from ledgerwarden.llm import tables, tokens
 
 LEAF_CHARS = 1 << 14
-#: Words a worker keeps; it also holds the texts it joins and decodes.
-KNOWN_WORDS = 300_000
 
 
 @lru_cache(maxsize=2)
@@ -43,7 +41,7 @@ def id_widths(path: str) -> np.ndarray:
 
 def join(left: np.ndarray, right: np.ndarray, text: bytes, path: str, width: int = 16) -> np.ndarray:
     """The ids of ``text`` from those of its two halves."""
-    widths, encoder = id_widths(path), tokens.encoder(path, KNOWN_WORDS)
+    widths, encoder = id_widths(path), tokens.encoder(path)
     middle = int(widths[left].sum())
     while True:
         before, after = left[max(0, len(left) - width) :], right[:width]
@@ -88,7 +86,7 @@ def encode(documents: DataFrame, path: str, leaf_chars: int = LEAF_CHARS, with_t
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.slices(batches, "text"):
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns["ids"] = pa.array(list(tokens.encoder(path, KNOWN_WORDS).encode(columns["text"].to_pylist())), pa.binary())
+            columns["ids"] = pa.array(list(tokens.encoder(path).encode(columns["text"])), pa.binary())
             if "leaf" not in columns:
                 del columns["text"]
                 if with_text:

@@ -22,6 +22,25 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizers_dir, odd_text
     assert list(encoder.encode(texts)) == encoder.whole(texts)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_borders_of_words_signs_and_blanks_do_not_change_ids(tokenizers_dir, file):
+    encoder, chance = tokens.Encoder(os.path.join(tokenizers_dir, file), max_words=50), random.Random(5)
+    parts = ["It", "'", "'s", "re", "é", "É", "\u0301", "×", "÷", "»", "日", "1", "²", "!", ".", " ", " ", "  ", "\n", "\r", "\t"]
+    parts += ["\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "Ω", "ß", "<|endoftext|>", "<|", "_"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(3000)]
+    assert list(encoder.encode(texts)) == encoder.whole(texts)
+
+
+@pytest.mark.parametrize("file", FILES)
+def test_pieces_that_repeat_in_many_texts_are_encoded_once(tokenizers_dir, file, monkeypatch):
+    encoder, given = tokens.Encoder(os.path.join(tokenizers_dir, file)), []
+    whole = encoder.whole
+    texts = [f"It's 7.\nThe end{'!' * (i % 3)}" for i in range(500)]
+    monkeypatch.setattr(encoder, "whole", lambda some: given.extend(some) or whole(some))
+    assert list(encoder.encode(texts)) == whole(texts)
+    assert len(given) < 20
+
+
 def test_packed_pieces_hold_every_id_once(make, tokenizers_dir, odd_texts):
     path = os.path.join(tokenizers_dir, FILES[0])
     rows = packing.pack(make(odd_texts), path, end_id=1, capacity=256).collect()
