load_landed_exports: compare only rows whose key is in doubt

Symptom: Loading landed exports shuffled 966 MB for 0.06 GB of input, because every row was moved several times to find the few that repeat or break a constraint.
Evidence: Each table was made distinct, counted by key and joined by key, and all of that ran twice, once for the quarantine and once for the loaded rows.
Fix: The keys that repeat or have violations are found from the key column alone and stored. Only their rows are compared; the others go from the scan to the tier table. When the stored keys are too many to broadcast, Spark joins by key as before.
Effect: at 1 GB of input CPU 1320 -> 752 s, shuffle 10.86 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.87 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 337 -> 168 MB; at 6 GB of input CPU 5514 -> 2023 s, shuffle 65.51 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 21.02 -> 17.21 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1246 -> 659 s, shuffle 10.31 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -65,26 +65,36 @@ def _violations(state: State) -> DataFrame:
 
 
 def split_landed(df: DataFrame, table: str, violations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows of one landed table, as (loaded, quarantined with violations)."""
+    """Distinct rows of one landed table, as (loaded, quarantined with violations).
+
+    Only rows whose key has violations or occurs more than once need to be
+    compared. Their keys are found from the key column alone and stored, so
+    their size is known: while they are few, Spark broadcasts them, and all
+    other rows are loaded straight from the scan, without a shuffle.
+    """
     key = schemas.PRIMARY_KEYS[table]
-    rows = df.distinct()
-    shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
     listed = (
         violations.where(F.col("table_name") == table)
         .groupBy(F.col("row_id").alias("_rid"))
         .agg(F.array_sort(F.collect_set("violation")).alias("violations"))
     )
-    tagged = (
-        rows.join(shared.select(key, F.lit("duplicate_key").alias("_dup")), key, "left")
-        .join(listed, F.col(key).eqNullSafe(F.col("_rid")), "left")
-        .drop("_rid")
+    repeated = df.groupBy(F.col(key).alias("_rid")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    doubtful = store.stored(
+        repeated.select("_rid").unionByName(listed.select("_rid")).distinct(), f"doubtful-keys-{table}"
     )
-    problems = F.concat(
-        F.coalesce("violations", F.array().cast("array<string>")),
-        F.when(F.col("_dup").isNotNull(), F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>")),
+    same_key = F.col(key).eqNullSafe(F.col("_rid"))
+    rows = df.join(doubtful, same_key, "left_semi").distinct()
+    shared = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1)
+    none = F.array().cast("array<string>")
+    is_shared = F.col("_rows").isNotNull() & F.col(key).isNotNull()
+    problems = F.concat(F.coalesce("violations", none), F.when(is_shared, F.array(F.lit("duplicate_key"))).otherwise(none))
+    tagged = (
+        rows.join(shared, F.col(key).eqNullSafe(F.col("_key")), "left")
+        .join(listed, same_key, "left")
+        .select(*df.columns, problems.alias("violations"))
     )
-    tagged = tagged.withColumn("violations", problems).drop("_dup")
-    loaded = tagged.where(F.size("violations") == 0).drop("violations")
+    undoubted = df.join(doubtful, same_key, "left_anti")
+    loaded = undoubted.unionByName(tagged.where(F.size("violations") == 0).drop("violations"))
     quarantined = tagged.where(F.size("violations") > 0)
     return loaded, quarantined
 

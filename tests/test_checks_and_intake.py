@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwarden import jobs, schemas
 from ledgerwarden.functions.text import parse_amount, parse_invoice_date
 from ledgerwarden.operators import checks
-from ledgerwarden.plans import intake
+from ledgerwarden.plans import intake, integrity
 from ledgerwarden.sources import store
 
 from seed import seed_state
@@ -155,6 +155,34 @@ def test_landed_tables_are_split_by_stored_violations(spark, sf0001, tmp_path):
     assert store.committed_attempt(spark, f"{tmp_path}/loaded/_work/violations")
 
 
+def test_landed_rows_are_told_apart_by_key(spark):
+    # Made-up invoices: 2 landed twice, 3 landed in two versions, 4 lacks a date, two have no id.
+    day = D(2025, 1, 1)
+    invoices = [(1, 1, day, "1.00"), (2, 1, day, "2.00"), (2, 1, day, "2.00"), (3, 1, day, "3.00"), (3, 1, day, "3.50")]
+    invoices += [(4, 1, None, "4.00"), (4, 1, None, "4.00"), (None, 1, day, "5.00"), (None, 1, day, None)]
+    listed = [(4, "null:invoice_date"), (None, "null:invoice_id"), (None, "null:amount")]
+    violations = spark.createDataFrame([("live_invoices", *v) for v in listed], "table_name string, row_id bigint, violation string")
+    landed = seed_state(spark, invoices=invoices).live_invoices
+    loaded, quarantined = integrity.split_landed(landed, "live_invoices", violations)
+    assert loaded.columns == landed.columns and quarantined.columns == [*landed.columns, "violations"]
+    assert sorted((r.invoice_id, str(r.amount)) for r in loaded.collect()) == [(1, "1.00"), (2, "2.00")]
+    assert sorted((str(r.invoice_id), str(r.amount), r.violations) for r in quarantined.collect()) == [
+        ("3", "3.00", ["duplicate_key"]),
+        ("3", "3.50", ["duplicate_key"]),
+        ("4", "4.00", ["null:invoice_date"]),
+        ("None", "5.00", ["null:amount", "null:invoice_id"]),
+        ("None", "None", ["null:amount", "null:invoice_id"]),
+    ]
+
+
+def test_landed_rows_without_doubt_are_loaded_without_a_shuffle(spark, sf0001):
+    violations = spark.createDataFrame([], "table_name string, row_id bigint, violation string")
+    loaded, _ = integrity.split_landed(jobs.read_table(spark, sf0001, "live_invoices"), "live_invoices", violations)
+    union = loaded._jdf.queryExecution().executedPlan().toString().split("Union\n")[1]
+    undoubted = union.split("\n   +- ")[0]
+    assert "LeftAnti" in undoubted and "hashpartitioning" not in undoubted
+
+
 def test_invoices_are_not_shuffled_by_owner_to_list_the_few_without_one(spark, sf0001):
     plan = jobs.check_references(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(client_id" not in plan and "hashpartitioning(anon_id" not in plan
