@@ -35,12 +35,12 @@ from ledgerwarden.functions import periods
 from ledgerwarden.functions.dates import as_date, first_day_older_than, utc_date, utc_midnight, years_before
 from ledgerwarden.functions.text import random_uuid
 from ledgerwarden.operators.activity import last_activity, last_invoice_dates
-from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of
+from ledgerwarden.operators.invoices import distinct_invoices, ids_in_range_of, in_period
 from ledgerwarden.plans import intake, reports
 from ledgerwarden.plans.retention import Policy
 from ledgerwarden.schemas import State
 from ledgerwarden.sources import store
-from ledgerwarden.sources.tables import read_state, table_paths
+from ledgerwarden.sources.tables import read_state, read_table, table_paths
 
 SPAN = ("entered_on", "left_on")
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -161,9 +161,7 @@ def run_days(
         }
         store.write_manifest(spark, f"{base}/day={day}", manifest)
     if feed is not None:
-        for day in days_of(first, last):
-            if day.day == 1:
-                _write_month(spark, base, day)
+        _write_reports(spark, base, [day for day in days_of(first, last) if day.day == 1])
 
 
 def _store_tables(spark, state, first, last, base, policy, feed, source) -> dict[str, tuple[list[str], list[tuple[str, str, str]]]]:
@@ -225,13 +223,30 @@ def _store_tables(spark, state, first, last, base, policy, feed, source) -> dict
     return {name: (always.get(name, []), list(_folders(spark, found[name])) if name in found else []) for name in {**always, **found}}
 
 
-def _write_month(spark: SparkSession, base: str, day: _dt.date) -> None:
-    """The report that is due on ``day``, from that day's tables, unless it is there."""
+def _write_reports(spark: SparkSession, base: str, due: list[_dt.date]) -> None:
+    """The reports that are due on the given days, unless they are there.
+
+    Most live invoices are the same on every day. Those dated in a reported month are
+    stored once, so that a long span does not read the whole tier again for each report.
+    """
+    if all(store.exists(spark, f"{base}/reports/{periods.previous_month(day).file_name()}") for day in due):
+        return
+    same = store.committed_attempt(spark, f"{base}/live_invoices/same")
+    reported = periods.Period(periods.previous_month(due[0]).first, periods.previous_month(due[-1]).last)
+    rows = in_period(read_table(spark, base, "live_invoices", {"live_invoices": [same]}), reported)
+    dated = store.store_once(spark, rows, f"{base}/_work/reported")
+    for day in due:
+        tables = store.read_manifest(spark, f"{base}/day={day}")
+        tables["live_invoices"] = [dated if path == same else path for path in tables["live_invoices"]]
+        _write_month(spark, base, day, *(read_table(spark, base, name, tables) for name in ("live_invoices", "archived_invoices")))
+
+
+def _write_month(spark: SparkSession, base: str, day: _dt.date, live_invoices: DataFrame, archived_invoices: DataFrame) -> None:
+    """The report that is due on ``day``, from that day's invoices, unless it is there."""
     period = periods.previous_month(day)
     if store.exists(spark, f"{base}/reports/{period.file_name()}"):
         return
-    state = read_state(spark, f"{base}/day={day}")
-    revenue = reports.revenue_for_period(state.live_invoices, state.archived_invoices, period)
+    revenue = reports.revenue_for_period(live_invoices, archived_invoices, period)
     stored = spark.read.parquet(store.store_once(spark, revenue, f"{base}/_work/revenue/day={day}"))
     reports.write_report(spark, reports.render_report(spark, stored, period, day), f"{base}/reports", period)
 

@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 
 from ledgerwarden import schemas
-from ledgerwarden.plans import schedule
+from ledgerwarden.functions import periods
+from ledgerwarden.plans import reports, schedule
 from ledgerwarden.sources import store
 from ledgerwarden.sources.tables import read_state
 
@@ -143,6 +144,20 @@ def test_no_personal_data_of_clients_that_left_is_stored(spark, run):
     assert {r.client_id for r in stored.where("email is not null").collect()} == days[-1][2][0]
 
 
+def test_reports_do_not_each_read_the_whole_live_tier(spark, run, monkeypatch):
+    state, feed, _, _ = run
+    if feed is None:
+        return
+    root, read, revenue = store.new_work_dir(spark, "schedule-test"), [], reports.revenue_for_period
+    monkeypatch.setattr(reports, "revenue_for_period", lambda live, *rest: read.append(live.inputFiles()) or revenue(live, *rest))
+    schedule.run_days(spark, state, FIRST, D(2026, 4, 1), root, feed=feed)
+    assert len(read) == 2 and not any("live_invoices/same" in path for paths in read for path in paths)
+    for day in (D(2026, 3, 1), D(2026, 4, 1)):
+        held = read_state(spark, f"{root}/day={day}")
+        expected = revenue(held.live_invoices, held.archived_invoices, periods.previous_month(day)).collect()
+        assert spark.read.parquet(store.committed_attempt(spark, f"{root}/_work/revenue/day={day}")).collect() == expected
+
+
 def test_a_stopped_run_goes_on_at_the_first_day_without_tables(spark, run, monkeypatch):
     state, feed, root, _ = run
     if feed is None:
